@@ -48,3 +48,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the checkpoint root for one job's own tables."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return not spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty()
+
+
+def materialize(df):
+    """Compute a DataFrame once for repeated reads, cutting its lineage.
+
+    Uses a reliable checkpoint in the cluster's checkpoint folder when one is
+    set, so a lost executor re-reads the checkpoint instead of recomputing
+    the whole upstream plan; otherwise the rows are persisted in memory and
+    on disk.
+    """
+    spark = df.sparkSession
+    if not has_checkpoint_dir(spark):
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            spark.sparkContext.setCheckpointDir(root)
+    if has_checkpoint_dir(spark):
+        return df.checkpoint(eager=True)
+    out = df.persist()
+    out.count()
+    return out

@@ -15,6 +15,9 @@ from reachplan import config
 # surrounded by optional white space.
 _DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
+# A whole number, optionally signed, surrounded by optional white space.
+_WHOLE = r"^\s*[+-]?[0-9]+\s*$"
+
 # The home city (either spelling), then the district: everything up to the
 # last 區 after the city, at least one character before that 區. (?s) lets the
 # match run over line breaks inside long address notes.
@@ -43,8 +46,9 @@ def district_of(address: Column | str) -> Column:
 
 
 def exam_year(exam_date: Column | str) -> Column:
-    """ROC year from the first three characters of a screening date."""
-    return F.substring(_col(exam_date), 1, 3).try_cast("int")
+    """ROC year from the first three characters of a screening date, when they are a whole number."""
+    text = F.substring(_col(exam_date), 1, 3)
+    return F.when(text.rlike(_WHOLE), F.trim(text).try_cast("int"))
 
 
 def call_year(trace_time: Column | str) -> Column:

@@ -65,7 +65,7 @@ def socio_per_person(socio_status: DataFrame) -> DataFrame:
     )
 
 
-def _socio_codes(edu: Column, eco: Column) -> list[Column]:
+def socio_codes(edu: Column, eco: Column) -> list[Column]:
     """Unknown as -1, then values outside the code domains become null."""
     edu = F.coalesce(edu, F.lit(-1))
     eco = F.coalesce(eco, F.lit(-1))
@@ -91,7 +91,7 @@ def prepare_screenings(screenings: DataFrame, socio: DataFrame) -> DataFrame:
     joined = rows.join(socio, "person_id", "left")
     return joined.select(
         "person_id", "age", "district", "exam_date", "exam_year", "result",
-        *_socio_codes(F.col("edu"), F.col("eco")),
+        *socio_codes(F.col("edu"), F.col("eco")),
     )
 
 
@@ -149,7 +149,7 @@ def person_screening_features(screenings: DataFrame, socio: DataFrame) -> DataFr
         F.col("k.v1").alias("district"),
         F.col("k.v2").alias("latest_result"),
         "first_exam_year",
-        *_socio_codes(F.col("edu"), F.col("eco")),
+        *socio_codes(F.col("edu"), F.col("eco")),
     )
 
 

@@ -12,14 +12,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from reachplan.functions.columns import district_of, exam_year
 from reachplan.operators import cleaning
 from reachplan.streaming.store import VersionedTable
 
+_TYPES = {"string": StringType(), "int": IntegerType(), "bigint": LongType()}
+
+
 def _schema(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+    """A struct type from "name type, ..." text, built without a session."""
+    fields = [part.split() for part in ddl.split(",")]
+    return StructType([StructField(name, _TYPES[dtype], True) for name, dtype in fields])
 
 
 SOCIO_SCHEMA = _schema("person_id string, edu int, eco int")

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from reachplan import config
 
-# A finite decimal number, optionally signed, with an optional exponent,
-# surrounded by optional white space.
-_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-
-# A whole number, optionally signed, surrounded by optional white space.
-_WHOLE = r"^\s*[+-]?[0-9]+\s*$"
+# Characters a decimal number may consist of: digits, point, signs, exponent
+# marks and surrounding spaces. Text made only of these that also parses as
+# a double is exactly a decimal number such as ' 7', '5.0', '-.5' or '1e3'.
+_DECIMAL_CHARS = "0123456789.+-eE "
+_WHOLE_CHARS = "0123456789+- "
 
 # The home city (either spelling), then the district: everything up to the
 # last 區 after the city, at least one character before that 區. (?s) lets the
@@ -34,10 +33,21 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | (F.trim(c) == "")
 
 
-def _finite_number(text: Column) -> Column:
-    """The decimal value of the text, null unless it reads as a finite number."""
-    value = F.when(text.rlike(_DECIMAL), F.trim(text).try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+def _only(text: Column, chars: str) -> Column:
+    """True when the text holds no character outside ``chars``."""
+    return F.translate(text, chars, "") == F.lit("")
+
+
+def _truncated_number(text: Column) -> Column:
+    """The decimal number in the text truncated toward zero to an int; null otherwise.
+
+    A character check plus a cast is much cheaper than a regular expression
+    and accepts the same texts: special values such as NaN, Infinity or hex
+    floats fail the character check, and a value too large for an int (an
+    infinite one included) fails the integer cast. Each step uses its input
+    once, so the generated code parses the text once.
+    """
+    return F.when(_only(text, _DECIMAL_CHARS), F.trim(text)).try_cast("double").try_cast("int")
 
 
 def district_of(address: Column | str) -> Column:
@@ -48,7 +58,7 @@ def district_of(address: Column | str) -> Column:
 def exam_year(exam_date: Column | str) -> Column:
     """ROC year from the first three characters of a screening date, when they are a whole number."""
     text = F.substring(_col(exam_date), 1, 3)
-    return F.when(text.rlike(_WHOLE), F.trim(text).try_cast("int"))
+    return F.when(_only(text, _WHOLE_CHARS), F.trim(text).try_cast("int"))
 
 
 def call_year(trace_time: Column | str) -> Column:
@@ -60,14 +70,14 @@ def call_year(trace_time: Column | str) -> Column:
     """
     t = _col(trace_time)
     text = F.when(F.length(t) > 5, F.substring(t, 1, 3)).otherwise(t)
-    year = _finite_number(text).try_cast("int")
+    year = _truncated_number(text)
     return F.when(year >= config.MIN_ROC_YEAR, year)
 
 
 def call_year_prefix(trace_time: Column | str) -> Column:
     """Whole-number year read from the first three characters of a raw time."""
     text = F.substring(_col(trace_time), 1, 3)
-    value = _finite_number(text)
+    value = F.when(_only(text, _DECIMAL_CHARS), F.trim(text)).try_cast("double")
     year = value.try_cast("int")
     return F.when((value == year) & (year >= config.MIN_ROC_YEAR), year)
 
@@ -75,7 +85,7 @@ def call_year_prefix(trace_time: Column | str) -> Column:
 def call_state(state: Column | str) -> Column:
     """Call outcome code: blank is -1, a finite number is truncated, else null."""
     s = _col(state)
-    return F.when(is_blank(s), F.lit(-1)).otherwise(_finite_number(s).try_cast("int"))
+    return F.when(is_blank(s), F.lit(-1)).otherwise(_truncated_number(s))
 
 
 def invite_item(invite_items: Column | str) -> Column:

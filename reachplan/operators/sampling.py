@@ -10,7 +10,7 @@ are compared once, whatever their multiplicity:
    growing cell width ``w``. A vector meets the vectors of the 3**4 cells
    around its own; every vector within distance ``w`` lies in them. When the
    five nearest rows found lie within ``w`` the answer is exact; otherwise
-   the vector is searched again with ``2w``. Widths grow until one cell
+   the vector is searched again with ``4w``. Widths grow until one cell
    spans the whole numeric range, so the last round always completes.
 3. Rows are then matched to the first six rows (by key) of each distinct
    vector within the radius found, and ranked by (distance, key).
@@ -31,7 +31,6 @@ from reachplan import config
 from reachplan.session import materialize
 
 _NUMERIC = 4  # age, exam_count, latest_result, threshold lead every vector
-_REPRESENTATIVES = 6  # k + 1: a row's own group may hold it
 
 
 class TooFewMinorityRows(ValueError):
@@ -60,6 +59,37 @@ def _distance(a: Column, b: Column) -> Column:
     )
 
 
+# Compact form of a training vector: the four numeric values, then the
+# 1-based position of the 1.0 in each indicator block (0 when the block is all
+# zeros): district, edu (8 levels), eco (5 levels). Distances between
+# vectors of the fixed layout are computed from it with scalar arithmetic.
+_KEY_FIELDS = ("n0", "n1", "n2", "n3", "d", "e", "o")
+_EDU_WIDTH, _ECO_WIDTH = 8, 5
+
+
+def compact_key(features: Column) -> Column:
+    """The compact key of a feature array of the training layout."""
+    width = F.size(features) - (_NUMERIC + _EDU_WIDTH + _ECO_WIDTH)
+    return F.struct(
+        *[features[i].alias(f"n{i}") for i in range(_NUMERIC)],
+        F.array_position(F.slice(features, _NUMERIC + 1, width), 1.0).cast("int").alias("d"),
+        F.array_position(F.slice(features, width + _NUMERIC + 1, _EDU_WIDTH), 1.0).cast("int").alias("e"),
+        F.array_position(F.slice(features, width + _NUMERIC + _EDU_WIDTH + 1, _ECO_WIDTH), 1.0)
+        .cast("int").alias("o"),
+    )
+
+
+def _block_gap(a: Column, b: Column) -> Column:
+    """Squared distance between two one-hot blocks given their 1-based positions (0 = none)."""
+    return F.when(a == b, 0).when((a == 0) | (b == 0), 1).otherwise(2)
+
+
+def _key_distance(a: str, b: str) -> Column:
+    sq = sum((F.col(f"{a}.n{i}") - F.col(f"{b}.n{i}")) ** 2 for i in range(_NUMERIC))
+    cats = sum(_block_gap(F.col(f"{a}.{c}"), F.col(f"{b}.{c}")) for c in ("d", "e", "o"))
+    return F.sqrt(sq + cats)
+
+
 def _top_rows_per_vector(rows: DataFrame, k: int, salts: int = 16) -> DataFrame:
     """The first ``k`` rows by key of each distinct vector.
 
@@ -70,17 +100,17 @@ def _top_rows_per_vector(rows: DataFrame, k: int, salts: int = 16) -> DataFrame:
     order = ["person_id", "call_year"]
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64("person_id", "call_year"), F.lit(salts)))
     first = salted.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("features", "_salt").orderBy(*order))
+        "_r", F.row_number().over(Window.partitionBy("key", "_salt").orderBy(*order))
     ).where(F.col("_r") <= k)
     return (
-        first.withColumn("_r", F.row_number().over(Window.partitionBy("features").orderBy(*order)))
+        first.withColumn("_r", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
         .where(F.col("_r") <= k)
-        .select("features", "person_id", "call_year")
+        .select("key", "person_id", "call_year")
     )
 
 
-def _cells(features: Column, width: int) -> Column:
-    return F.array(*[F.floor(features[i] / F.lit(float(width))).cast("long") for i in range(_NUMERIC)])
+def _cells(key: Column, width: int) -> Column:
+    return F.array(*[F.floor(key[f"n{i}"] / F.lit(float(width))).cast("long") for i in range(_NUMERIC)])
 
 
 _OFFSETS = [list(o) for o in itertools.product((-1, 0, 1), repeat=_NUMERIC)]
@@ -90,23 +120,23 @@ def _probes(vectors: DataFrame, width: int) -> DataFrame:
     """Each vector once per cell of the 3**4 block around its own cell."""
     offsets = F.array(*[F.array(*[F.lit(x) for x in o]) for o in _OFFSETS])
     return vectors.withColumn("off", F.explode(offsets)).withColumn(
-        "cell", F.zip_with(_cells(F.col("features"), width), F.col("off"), lambda c, o: c + o)
+        "cell", F.zip_with(_cells(F.col("key"), width), F.col("off"), lambda c, o: c + o)
     ).drop("off")
 
 
-def grid_widths(rows: DataFrame) -> list[int]:
-    """Cell widths 1, 2, 4, ... up to one that spans every numeric feature.
+def grid_widths(groups: DataFrame) -> list[int]:
+    """Cell widths 1, 4, 16, ... up to one that spans every numeric feature.
 
     The indicator part adds at most sqrt(6) < 3 to any distance, so a width
     of the numeric range plus 3 makes every vector meet every other one.
     """
-    stats = rows.agg(
-        *[F.max(F.col("features")[i]) - F.min(F.col("features")[i]) for i in range(_NUMERIC)]
+    stats = groups.agg(
+        *[F.max(F.col(f"key.n{i}")) - F.min(F.col(f"key.n{i}")) for i in range(_NUMERIC)]
     ).first()
     span = max([float(v) for v in stats if v is not None] or [0.0]) + 3.0
     widths = [1]
     while widths[-1] < span:
-        widths.append(widths[-1] * 2)
+        widths.append(widths[-1] * 4)
     return widths
 
 
@@ -114,16 +144,15 @@ def _search_round(pending: DataFrame, groups: DataFrame, width: int, k: int) ->
     """One grid round: the radius of each vector whose k nearest rows lie within ``width``."""
     probes = _probes(pending, width)
     targets = groups.select(
-        F.col("features").alias("nb"), F.col("cnt").alias("nb_cnt"), _cells(F.col("features"), width).alias("cell")
+        F.col("key").alias("nb"), F.col("cnt").alias("nb_cnt"), _cells(F.col("key"), width).alias("cell")
     )
-    pairs = probes.join(targets, "cell").where(F.col("features") != F.col("nb"))
-    pairs = pairs.withColumn("d", _distance(F.col("features"), F.col("nb")))
-    pairs = pairs.where(F.col("d") <= F.lit(float(width)))
-    by_distance = pairs.groupBy("features", "cnt", "d").agg(F.sum("nb_cnt").alias("n"))
+    pairs = probes.join(targets, "cell").where(F.col("key") != F.col("nb"))
+    pairs = pairs.withColumn("d", _key_distance("key", "nb")).where(F.col("d") <= F.lit(float(width)))
+    by_distance = pairs.groupBy("key", "cnt", "d").agg(F.sum("nb_cnt").alias("n"))
     cumulative = by_distance.withColumn(
-        "cum", F.col("cnt") - 1 + F.sum("n").over(Window.partitionBy("features").orderBy("d"))
+        "cum", F.col("cnt") - 1 + F.sum("n").over(Window.partitionBy("key").orderBy("d"))
     )
-    return cumulative.where(F.col("cum") >= k).groupBy("features").agg(F.min("d").alias("radius"))
+    return cumulative.where(F.col("cum") >= k).groupBy("key").agg(F.min("d").alias("radius"))
 
 
 def nearest_minority_neighbours(vectors: DataFrame, k: int = config.DEFAULT_MODEL.smote_neighbours) -> DataFrame:
@@ -131,7 +160,8 @@ def nearest_minority_neighbours(vectors: DataFrame, k: int = config.DEFAULT_MODE
 
     Ranked 1..k by (distance, neighbour person_id, neighbour call_year);
     identical vectors are at distance 0. Fails when the rarer label has k
-    rows or fewer.
+    rows or fewer. Vectors must have the training layout (numeric values,
+    then one-hot blocks).
     """
     vectors = materialize(vectors)
     n0, n1 = label_counts(vectors)
@@ -143,9 +173,9 @@ def nearest_minority_neighbours(vectors: DataFrame, k: int = config.DEFAULT_MODE
 
 
 def _neighbours_of(rows: DataFrame, k: int) -> DataFrame:
-    rows = materialize(rows)
-    groups = materialize(rows.groupBy("features").agg(F.count(F.lit(1)).alias("cnt")))
-    own = groups.where(F.col("cnt") > k).select("features", F.lit(0.0).alias("radius"))
+    rows = materialize(rows.select("person_id", "call_year", compact_key(F.col("features")).alias("key")))
+    groups = materialize(rows.groupBy("key").agg(F.count(F.lit(1)).alias("cnt")))
+    own = groups.where(F.col("cnt") > k).select("key", F.lit(0.0).alias("radius"))
     pending = groups.where(F.col("cnt") <= k)
     widths = grid_widths(groups)
     radii = [own]
@@ -157,7 +187,7 @@ def _neighbours_of(rows: DataFrame, k: int) -> DataFrame:
             break
         radius = materialize(_search_round(pending, groups, width, k))
         radii.append(radius)
-        pending = materialize(pending.join(radius, "features", "left_anti"))
+        pending = materialize(pending.join(radius, "key", "left_anti"))
     radius = radii[0]
     for r in radii[1:]:
         radius = radius.unionByName(r)
@@ -169,10 +199,10 @@ def _rank_neighbours(rows: DataFrame, groups: DataFrame, radius: DataFrame, k: i
     # Vector pairs within each vector's radius, including the vector itself.
     near = _pairs_within(radius, groups, widths)
     candidates = (
-        rows.join(near, "features")
+        rows.join(near, "key")
         .join(
             reps.select(
-                F.col("features").alias("nb"),
+                F.col("key").alias("nb"),
                 F.col("person_id").alias("neighbour_person_id"),
                 F.col("call_year").alias("neighbour_call_year"),
             ),
@@ -210,13 +240,13 @@ def _pairs_within(radius: DataFrame, groups: DataFrame, widths: list[int]) -> Da
     parts = []
     for w in widths:
         probes = _probes(tagged.where(F.col("w") == w), w)
-        targets = groups.select(F.col("features").alias("nb"), _cells(F.col("features"), w).alias("cell"))
+        targets = groups.select(F.col("key").alias("nb"), _cells(F.col("key"), w).alias("cell"))
         parts.append(probes.join(targets, "cell").drop("cell"))
     pairs = parts[0]
     for p in parts[1:]:
         pairs = pairs.unionByName(p)
-    pairs = pairs.withColumn("distance", _distance(F.col("features"), F.col("nb")))
-    return pairs.where(F.col("distance") <= F.col("radius")).select("features", "nb", "distance")
+    pairs = pairs.withColumn("distance", _key_distance("key", "nb"))
+    return pairs.where(F.col("distance") <= F.col("radius")).select("key", "nb", "distance")
 
 
 def _indexed(rows: DataFrame, seed: int, buckets: int = 64) -> DataFrame:
@@ -332,12 +362,13 @@ def approximate_minority_neighbours(
         vector_to_array(F.col("datasetB.v")).alias("nb"),
         "distance",
     )
-    reps = _top_rows_per_vector(rows, k + 1)
+    keyed = rows.withColumnRenamed("features", "key")
+    reps = _top_rows_per_vector(keyed, k + 1)
     candidates = (
-        rows.join(near, "features")
+        keyed.join(near.withColumnRenamed("features", "key"), "key")
         .join(
             reps.select(
-                F.col("features").alias("nb"),
+                F.col("key").alias("nb"),
                 F.col("person_id").alias("neighbour_person_id"),
                 F.col("call_year").alias("neighbour_call_year"),
             ),

@@ -9,9 +9,9 @@ statements share common table expressions, defined once below.
 
 from __future__ import annotations
 
-# A finite decimal number and a whole number, each with optional white space.
-_DECIMAL = r"'^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$'"
-_WHOLE = r"'^\s*[+-]?[0-9]+\s*$'"
+# A finite decimal number and a whole number, each with optional surrounding spaces.
+_DECIMAL = r"'^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$'"
+_WHOLE = r"'^ *[+-]?[0-9]+ *$'"
 
 
 def _number(text: str) -> str:

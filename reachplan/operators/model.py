@@ -9,6 +9,7 @@ GBTClassifier; only the trees and the fold metrics reach the driver.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -22,6 +23,10 @@ from reachplan.operators.sampling import smote_oversample
 from reachplan.session import materialize
 
 
+# Training rows per partition of the boosting input.
+ROWS_PER_PARTITION = 500_000
+
+
 @dataclass
 class FittedModel:
     """A fitted classifier; its feature layout is fixed by the vocabulary it was trained with."""
@@ -36,10 +41,18 @@ def fit_gbt(rows: DataFrame, settings: config.ModelSettings = config.DEFAULT_MOD
     The input is checkpointed first when a checkpoint folder is set: the
     iterations re-read it many times, and a lost executor then recomputes
     from the checkpoint rather than from the whole oversampling lineage.
+    Node-id caching is off: for trees of depth 4 it costs more than the
+    few levels it saves.
     """
-    data = rows.select(array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label"))
-    data = materialize(data)
+    data = materialize(
+        rows.select(array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label"))
+    )
     n = data.count()
+    # Every boosting iteration runs a few jobs over the whole input, so spread
+    # it over all cores (and more partitions as it grows) once, up front.
+    parts = max(data.sparkSession.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_PARTITION))
+    if data.rdd.getNumPartitions() != parts:
+        data = materialize(data.repartition(parts))
     gbt = GBTClassifier(
         featuresCol="features",
         labelCol="label",
@@ -51,7 +64,7 @@ def fit_gbt(rows: DataFrame, settings: config.ModelSettings = config.DEFAULT_MOD
         featureSubsetStrategy=str(settings.feature_share),
         maxBins=settings.max_bins,
         seed=settings.seed,
-        cacheNodeIds=True,
+        cacheNodeIds=False,
         checkpointInterval=10,
     )
     model = gbt.fit(data)

@@ -51,14 +51,6 @@ def minority_label(n0: int, n1: int) -> int:
     return 1 if n1 <= n0 else 0
 
 
-def _distance(a: Column, b: Column) -> Column:
-    return F.sqrt(
-        F.aggregate(
-            F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v
-        )
-    )
-
-
 # Compact form of a training vector: the four numeric values, then the
 # 1-based position of the 1.0 in each indicator block (0 when the block is all
 # zeros): district, edu (8 levels), eco (5 levels). Distances between
@@ -90,7 +82,7 @@ def _key_distance(a: str, b: str) -> Column:
     return F.sqrt(sq + cats)
 
 
-def _top_rows_per_vector(rows: DataFrame, k: int, salts: int = 16) -> DataFrame:
+def _top_rows_per_vector(rows: DataFrame, k: int, salts: int = 256) -> DataFrame:
     """The first ``k`` rows by key of each distinct vector.
 
     Done in two steps so that a vector shared by a large share of rows is

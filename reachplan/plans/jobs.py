@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachplan import config
-from reachplan.operators import cleaning, encoding, features, lists, model, reports, routing, sampling
+from reachplan.operators import cleaning, features, lists, model, reports, routing, sampling
 from reachplan.plans.outreach import OutreachRun
 from reachplan.session import materialize, scratch_folder
 from reachplan.sources import outputs

@@ -71,7 +71,6 @@ def write_lists(assigned: DataFrame, out_dir: str) -> DataFrame:
     The assigned roster is materialized once; each list is then a filtered
     write of it, so the routing and scoring run once for all six.
     """
-    spark = assigned.sparkSession
     table = materialize(assigned)
     for name in config.LISTS:
         write_list(table.where(F.col("list") == name).select(*list_columns(table, name)), f"{out_dir}/{name}")
@@ -94,11 +93,25 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def fingerprint(df: DataFrame) -> str:
+    """A content fingerprint of a DataFrame's rows, independent of row order.
+
+    Two sums of 31-bit row hashes plus the row count, so the same rows give
+    the same value on any partitioning and repeated rows are counted.
+    """
+    cols = [F.col(c) for c in df.columns]
+    h1 = F.pmod(F.xxhash64(F.lit(1), *cols), F.lit(1 << 31))
+    h2 = F.pmod(F.xxhash64(F.lit(2), *cols), F.lit(1 << 31))
+    row = df.agg(F.count(F.lit(1)), F.sum(h1), F.sum(h2)).first()
+    return "-".join(str(v or 0) for v in row)
+
+
 def write_lists_resumable(assigned: DataFrame, out_dir: str, run_key: str | None = None) -> DataFrame:
     """Write the six lists so that a stopped run, started again, ends as one clean run.
 
     Progress is kept under the checkpoint folder, in a place named after the
-    output folder (or ``run_key``):
+    output folder and a fingerprint of the rows to write (or ``run_key``),
+    so a later round with other inputs starts afresh:
 
     1. The assigned roster is staged once as Parquet; a restart reuses a
        staged copy that finished (its ``_SUCCESS`` marker is present).
@@ -113,7 +126,7 @@ def write_lists_resumable(assigned: DataFrame, out_dir: str, run_key: str | None
     an uninterrupted run.
     """
     spark = assigned.sparkSession
-    key = run_key or hashlib.sha256(out_dir.encode("utf-8")).hexdigest()[:16]
+    key = run_key or hashlib.sha256(f"{out_dir}|{fingerprint(assigned)}".encode("utf-8")).hexdigest()[:16]
     state = f"{checkpoint_root(spark)}/outreach-lists-{key}"
     staged_path = f"{state}/assigned"
     if not _exists(spark, f"{staged_path}/_SUCCESS"):

@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reachplan.operators import cleaning
-from reachplan.sources.inputs import CALL_COLUMNS, SCREENING_COLUMNS
 from reachplan.streaming import upserts
 from reachplan.streaming.store import VersionedTable
 
@@ -94,12 +93,3 @@ def stream_person_screening_features(screenings: DataFrame, socio_status: DataFr
     _run(screenings, apply_batch, checkpoint)
     return upserts.with_socio(table.read(), socio_status).drop("latest_exam_date")
 
-
-__all__ = [
-    "CALL_COLUMNS",
-    "SCREENING_COLUMNS",
-    "read_stream",
-    "stream_call_years",
-    "stream_person_screening_features",
-    "stream_quarantine_bad_calls",
-]

@@ -65,6 +65,16 @@ def test_rewrite_replaces_earlier_output(spark, assigned):
     assert total == assigned.count()
 
 
+def test_new_inputs_into_the_same_folder_are_written(spark, assigned):
+    out = _fresh()
+    first = dict(outputs.write_lists_resumable(assigned, out).collect())
+    fewer = assigned.where(F.col("list") != "sms")
+    second = dict(outputs.write_lists_resumable(fewer, out).collect())
+    assert second["sms"] == 0 and first["sms"] > 0
+    schema = assigned.select(*outputs.list_columns(assigned, "sms")).schema
+    assert outputs.read_list(spark, f"{out}/sms", schema).count() == 0
+
+
 def test_resume_after_a_stop_equals_one_run(spark, assigned, monkeypatch):
     clean_out, stopped_out = _fresh(), _fresh()
     expected = dict(outputs.write_lists_resumable(assigned, clean_out, run_key=os.path.basename(clean_out)).collect())

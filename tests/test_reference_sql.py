@@ -35,3 +35,15 @@ def test_streams_and_merges_equal_batch_results(spark):
     ]
     for job, sql in pairs:
         assert_same(job(spark, folder), folder, sql)
+
+
+def test_approximate_callers_within_five_percent(spark):
+    folder = os.path.join(data_dir(), "sf0.01")
+    from tests.compare import duckdb_rows
+
+    _, exact = duckdb_rows(folder, reference_sql.CALLED_PERSONS_BY_YEAR)
+    got = dict(jobs.called_persons_by_year_approx(spark, folder).collect())
+    assert set(got) == {year for year, _ in exact}
+    for year, persons in exact:
+        assert abs(got[year] - persons) <= 0.05 * persons
+        assert (got[year] == 0) == (persons == 0)

@@ -13,8 +13,12 @@ EDU = (-1, 1, 2, 3, 4, 5, 6, 7)
 ECO = (-1, 0, 1, 2, 3)
 
 
+def _one_hot(levels, value):
+    return [1.0 if level == value else 0.0 for level in levels]
+
+
 def _vector(age, count, result, threshold, district, edu, eco):
-    one = lambda levels, v: [1.0 if lv == v else 0.0 for lv in levels]
+    one = _one_hot
     return [float(age), float(count), float(result), float(threshold)] + one(range(1, VOCAB + 1), district) \
         + one(EDU, edu) + one(ECO, eco)
 

@@ -54,6 +54,10 @@ REASON_LIST = {
     "unreachable": "unreachable",
 }
 
+# A district vocabulary up to this many entries is broadcast to the joins
+# that use it; a city has a few dozen districts.
+MAX_BROADCAST_VOCABULARY = 100_000
+
 # Probability above which a model-routed person is a high-potential call.
 HIGH_POTENTIAL_CUT = 0.41
 # Probability above which a score counts as predicting a willing answer.

@@ -95,53 +95,45 @@ def prepare_screenings(screenings: DataFrame, socio: DataFrame) -> DataFrame:
     )
 
 
-def _latest_key() -> Column:
-    return _ordered(
-        F.col("exam_date"),
-        district_of("address"),
-        F.coalesce("result", F.lit(-1)),
+def screening_summary(screenings: DataFrame) -> DataFrame:
+    """One row per person: count, highest age, latest screening key, first year.
+
+    Every per-person screening feature comes from this one fused aggregate,
+    so jobs that need several of them (the area backfill, training and
+    routing) share one scan and one shuffle of the screenings. The latest
+    screening is the greatest (exam_date, district, result), nulls lowest;
+    ``max`` over that ordering is a partial aggregate, so persons with many
+    rows never gather them into one task.
+    """
+    rows = screenings.where(F.col("person_id").isNotNull()).select(
+        "person_id", "age", "exam_date", "result", district_of("address").alias("district")
+    )
+    return rows.groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("exam_count"),
+        F.max(F.coalesce("age", F.lit(-1))).alias("age"),
+        F.max(_ordered(F.col("exam_date"), F.col("district"), F.coalesce("result", F.lit(-1)))).alias("k"),
+        F.min(exam_year("exam_date")).alias("first_exam_year"),
     )
 
 
 def latest_screening_per_person(screenings: DataFrame) -> DataFrame:
-    """Date, district and result of each person's most recent screening.
-
-    The most recent row has the greatest (exam_date, district, result), nulls
-    lowest; ``max`` over that ordering is a partial aggregate, so persons with
-    many rows never gather them into one task.
-    """
-    return (
-        screenings.where(F.col("person_id").isNotNull())
-        .groupBy("person_id")
-        .agg(F.max(_latest_key()).alias("k"))
-        .select(
-            "person_id",
-            F.col("k.v0").alias("exam_date"),
-            F.col("k.v1").alias("district"),
-            F.col("k.v2").alias("result"),
-        )
+    """Date, district and result of each person's most recent screening."""
+    return screening_summary(screenings).select(
+        "person_id",
+        F.col("k.v0").alias("exam_date"),
+        F.col("k.v1").alias("district"),
+        F.col("k.v2").alias("result"),
     )
 
 
 def person_screening_features(screenings: DataFrame, socio: DataFrame) -> DataFrame:
     """Per-person screening summary shared by training and routing.
 
-    All features depend on the person only, so the screenings are aggregated
-    once per person (one fused aggregate) before joining the socio table,
-    which is itself keyed by person; both sides arrive hash-partitioned on the
-    key.
+    The screenings are aggregated once per person before joining the socio
+    table, which is itself keyed by person; both sides arrive
+    hash-partitioned on the key.
     """
-    per_person = (
-        screenings.where(F.col("person_id").isNotNull())
-        .groupBy("person_id")
-        .agg(
-            F.count(F.lit(1)).alias("exam_count"),
-            F.max(F.coalesce("age", F.lit(-1))).alias("age"),
-            F.max(_latest_key()).alias("k"),
-            F.min(exam_year("exam_date")).alias("first_exam_year"),
-        )
-    )
-    joined = per_person.join(socio, "person_id", "left")
+    joined = screening_summary(screenings).join(socio, "person_id", "left")
     return joined.select(
         "person_id",
         "exam_count",
@@ -156,9 +148,9 @@ def person_screening_features(screenings: DataFrame, socio: DataFrame) -> DataFr
 def person_latest_district(screenings: DataFrame) -> DataFrame:
     """Each person's latest-screening district, for persons that have one."""
     return (
-        latest_screening_per_person(screenings)
-        .where(F.col("district").isNotNull())
-        .select("person_id", F.col("district").alias("latest_district"))
+        screening_summary(screenings)
+        .where(F.col("k.v1").isNotNull())
+        .select("person_id", F.col("k.v1").alias("latest_district"))
     )
 
 

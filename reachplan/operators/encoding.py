@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from reachplan import config
 from reachplan.functions.columns import indicators, position_indicators, vector_features
 from reachplan.operators.features import with_scalar
+from reachplan.session import broadcast_if_small
 
 NUMERIC_FEATURES = ("age", "exam_count", "latest_result", "threshold")
 
 
 def _vectors(rows: DataFrame, vocabulary: DataFrame, keep: list[str]) -> DataFrame:
     width = vocabulary.agg(F.count(F.lit(1)).alias("_width"))
-    joined = rows.join(vocabulary.withColumnRenamed("position", "_position"), "district", "left")
+    positions = broadcast_if_small(
+        vocabulary.withColumnRenamed("position", "_position"), config.MAX_BROADCAST_VOCABULARY
+    )
+    joined = rows.join(positions, "district", "left")
     features = vector_features(
         [F.col(c) for c in NUMERIC_FEATURES],
         [

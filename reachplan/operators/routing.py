@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reachplan import config
 from reachplan.operators.features import with_scalar
+from reachplan.session import broadcast_if_small
 from reachplan.functions.columns import regularity_threshold
 
 
@@ -83,14 +84,17 @@ def route_candidates(
 ) -> DataFrame:
     """Every distinct roster person with its features, recent state and reason.
 
-    The vocabulary join is left to adaptive execution, which broadcasts it
-    when its measured size is small, as a city's districts are.
+    The vocabulary is broadcast after a check of its size: joining by
+    district with a shuffle would put each district's persons in one task.
     """
     persons = roster_persons(roster)
+    known = broadcast_if_small(
+        vocabulary.select("district", F.lit(True).alias("_known")), config.MAX_BROADCAST_VOCABULARY
+    )
     joined = (
         persons.join(person_features, "person_id", "left")
         .join(recent_state, "person_id", "left")
-        .join(vocabulary.select("district", F.lit(True).alias("_known")), "district", "left")
+        .join(known, "district", "left")
     )
     span = F.col("latest_year") - F.col("first_exam_year")
     enriched = with_scalar(joined, latest_year).select(

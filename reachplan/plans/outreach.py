@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reachplan import config
 from reachplan.functions.columns import code_point_score
 from reachplan.operators import cleaning, encoding, features, lists, routing
+from reachplan.session import materialize
 from reachplan.sources.inputs import OutreachInputs, load_inputs
 
 
@@ -78,7 +79,8 @@ class OutreachRun:
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return features.district_vocabulary(self.training)
+        """Computed once per run: it fixes the feature layout and which districts can be scored."""
+        return materialize(features.district_vocabulary(self.training))
 
     @cached_property
     def training_vectors(self) -> DataFrame:

@@ -72,3 +72,15 @@ def materialize(df):
     out = df.persist()
     out.count()
     return out
+
+
+def broadcast_if_small(df, max_rows: int):
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The count is taken first, so only a side whose size is checked is ever
+    broadcast; a larger one is joined with an ordinary shuffle join, which
+    adaptive execution can still split if it is skewed.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() <= max_rows else df

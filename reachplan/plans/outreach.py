@@ -107,10 +107,11 @@ class OutreachRun:
 
     @cached_property
     def routed(self) -> DataFrame:
-        return routing.route_candidates(
+        """Computed once per run: the lists, the scores and the reports all read it."""
+        return materialize(routing.route_candidates(
             self.inputs.invite_roster, self.person_features, self.latest_year,
             self.recent_state, self.vocabulary,
-        )
+        ))
 
     @cached_property
     def candidate_vectors(self) -> DataFrame:

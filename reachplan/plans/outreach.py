@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reachplan import config
 from reachplan.functions.columns import code_point_score
 from reachplan.operators import cleaning, encoding, features, lists, routing
-from reachplan.session import materialize
+from reachplan.session import reuse
 from reachplan.sources.inputs import OutreachInputs, load_inputs
 
 
@@ -80,7 +80,7 @@ class OutreachRun:
     @cached_property
     def vocabulary(self) -> DataFrame:
         """Computed once per run: it fixes the feature layout and which districts can be scored."""
-        return materialize(features.district_vocabulary(self.training))
+        return reuse(features.district_vocabulary(self.training))
 
     @cached_property
     def training_vectors(self) -> DataFrame:
@@ -108,7 +108,7 @@ class OutreachRun:
     @cached_property
     def routed(self) -> DataFrame:
         """Computed once per run: the lists, the scores and the reports all read it."""
-        return materialize(routing.route_candidates(
+        return reuse(routing.route_candidates(
             self.inputs.invite_roster, self.person_features, self.latest_year,
             self.recent_state, self.vocabulary,
         ))

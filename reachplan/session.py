@@ -84,3 +84,15 @@ def broadcast_if_small(df, max_rows: int):
     from pyspark.sql import functions as F
 
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def reuse(df):
+    """Keep a DataFrame that several plans of one run read, computed once.
+
+    A lazy persist in memory and on disk: the first action fills it. Its
+    lineage is short, so a lost executor simply recomputes the lost
+    partitions; iterative steps use :func:`materialize` instead.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -133,3 +133,39 @@ def cross_validate(vectors: DataFrame, folds: DataFrame,
         metrics.append((f, row["train"], row["valid"]))
     table = spark.createDataFrame(metrics, "fold int, train_accuracy double, valid_accuracy double")
     return fitted, table
+
+
+def feature_names(vocabulary: DataFrame) -> DataFrame:
+    """(index, feature) of every position of the feature layout.
+
+    age, exam_count, latest_result, threshold; then a_<district> per
+    vocabulary entry; then e_<edu level> and eco_<eco level>.
+    """
+    from reachplan.operators.encoding import NUMERIC_FEATURES
+
+    spark = vocabulary.sparkSession
+    numeric = spark.createDataFrame(list(enumerate(NUMERIC_FEATURES)), "index int, feature string")
+    offset = len(NUMERIC_FEATURES)
+    districts = vocabulary.select(
+        (F.col("position") + offset - 1).cast("int").alias("index"),
+        F.concat(F.lit("a_"), F.col("district")).alias("feature"),
+    )
+    levels = [f"e_{v}" for v in config.EDU_LEVELS] + [f"eco_{v}" for v in config.ECO_LEVELS]
+    tail = spark.createDataFrame(list(enumerate(levels)), "slot int, feature string")
+    width = vocabulary.agg(F.count(F.lit(1)).cast("int").alias("width"))
+    socio = tail.crossJoin(F.broadcast(width)).select(
+        (F.col("slot") + F.col("width") + offset).cast("int").alias("index"), "feature"
+    )
+    return numeric.unionByName(districts).unionByName(socio)
+
+
+def feature_importance(fitted: FittedModel, vocabulary: DataFrame) -> DataFrame:
+    """Importance of each named feature in the fitted trees (they sum to 1 when any split exists)."""
+    spark = vocabulary.sparkSession
+    importances = fitted.model.featureImportances.toArray()
+    values = spark.createDataFrame(
+        [(i, float(v)) for i, v in enumerate(importances)], "index int, importance double"
+    )
+    return feature_names(vocabulary).join(values, "index", "left").select(
+        "index", "feature", F.coalesce("importance", F.lit(0.0)).alias("importance")
+    )

@@ -312,6 +312,14 @@ def score_roster(spark: SparkSession, folder: str,
     return model.score(fitted, run.candidate_vectors, ["person_id"])
 
 
+def outreach_model_feature_importance(spark: SparkSession, folder: str,
+                                      settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
+    """Importance of each named feature in the outreach model, to explain the phone split."""
+    run = _run(spark, folder)
+    fitted, _, _ = _fit_last_fold(run, settings)
+    return model.feature_importance(fitted, run.vocabulary)
+
+
 def triage_outreach(spark: SparkSession, folder: str, out_dir: str | None = None,
                     settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
     """The whole round: fit, score the model-routed persons, write and return the six lists."""

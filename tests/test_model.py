@@ -27,3 +27,16 @@ def test_identical_vectors_get_identical_scores(spark):
     spread = joined.groupBy("features").agg((F.max("prob") - F.min("prob")).alias("spread"))
     assert spread.where(F.col("spread") > 1e-12).count() == 0
     assert scores.count() == vectors.count()
+
+
+def test_feature_importance_names_every_position(spark):
+    folder = os.path.join(data_dir(), "sf0.001")
+    table = jobs.outreach_model_feature_importance(spark, folder).collect()
+    vocabulary = jobs.district_vocabulary(spark, folder).count()
+    assert [r["index"] for r in sorted(table, key=lambda r: r["index"])] == list(range(17 + vocabulary))
+    assert len({r["feature"] for r in table}) == len(table)
+    total = sum(r["importance"] for r in table)
+    assert total == 0 or abs(total - 1.0) < 1e-6
+    names = {r["index"]: r["feature"] for r in table}
+    assert names[0] == "age" and names[3] == "threshold" and names[4].startswith("a_")
+    assert names[4 + vocabulary] == "e_-1" and names[16 + vocabulary] == "eco_3"

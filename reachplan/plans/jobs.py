@@ -327,7 +327,7 @@ def triage_outreach(spark: SparkSession, folder: str, out_dir: str | None = None
     fitted, _, _ = _fit_last_fold(run, settings)
     scores = model.score(fitted, run.candidate_vectors, ["person_id"])
     assigned = materialize(lists.outreach_lists(run.assigned(scores)))
-    outputs.write_lists(assigned, out_dir or scratch_folder(spark, "outreach-lists"))
+    outputs.publish_lists(assigned, out_dir or scratch_folder(spark, "outreach-lists"))
     return assigned
 
 

@@ -71,7 +71,11 @@ def write_lists(assigned: DataFrame, out_dir: str) -> DataFrame:
     The assigned roster is materialized once; each list is then a filtered
     write of it, so the routing and scoring run once for all six.
     """
-    table = materialize(assigned)
+    return publish_lists(materialize(assigned), out_dir)
+
+
+def publish_lists(table: DataFrame, out_dir: str) -> DataFrame:
+    """Write the six lists from an already materialized assignment table."""
     for name in config.LISTS:
         write_list(table.where(F.col("list") == name).select(*list_columns(table, name)), f"{out_dir}/{name}")
     return list_row_counts(table)

@@ -9,6 +9,8 @@ size as a one-row scalar, so no list of districts is gathered on the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,9 +55,13 @@ def _draw(seed: int, *cols: str) -> F.Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
 
 
+# Rows per (label, bucket) window partition when ranking rows for folds.
+ROWS_PER_BUCKET = 1_000_000
+
+
 def stratified_folds(
     vectors: DataFrame, folds: int = config.DEFAULT_MODEL.folds, seed: int = config.DEFAULT_MODEL.seed,
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Assign each row to one of ``folds`` shuffled folds that keep the label ratio.
 
@@ -64,7 +70,11 @@ def stratified_folds(
     A window over a label alone would put all rows on two tasks, so rows are
     first spread over hash buckets, ranked within (label, bucket), and offset
     by the sizes of the buckets before them, taken from a small count table.
+    Without ``buckets``, their number follows the row count, so each ranking
+    window stays around a million rows at any scale.
     """
+    if buckets is None:
+        buckets = max(64, math.ceil(vectors.count() / ROWS_PER_BUCKET))
     draw = _draw(seed, "person_id", "call_year")
     keyed = vectors.select("person_id", "call_year", "label", draw.alias("_draw")).withColumn(
         "_bucket", F.pmod(F.col("_draw"), F.lit(buckets)).cast("int")

@@ -23,6 +23,7 @@ and needs no driver-side random state.
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -241,8 +242,13 @@ def _pairs_within(radius: DataFrame, groups: DataFrame, widths: list[int]) -> Da
     return pairs.where(F.col("distance") <= F.col("radius")).select("key", "nb", "distance")
 
 
-def _indexed(rows: DataFrame, seed: int, buckets: int = 64) -> DataFrame:
-    """Number the rows 0..n-1 in a seeded pseudo-random order, without a global sort."""
+def _indexed(rows: DataFrame, seed: int, n: int) -> DataFrame:
+    """Number the n rows 0..n-1 in a seeded pseudo-random order, without a global sort.
+
+    Rows are ranked within hash buckets of about a million rows and offset by
+    the sizes of the buckets before them.
+    """
+    buckets = max(64, math.ceil(n / 1_000_000))
     keyed = rows.withColumn("_draw", F.xxhash64(F.lit(seed), "person_id", "call_year")).withColumn(
         "_bucket", F.pmod(F.col("_draw"), F.lit(buckets)).cast("int")
     )
@@ -292,7 +298,7 @@ def smote_oversample(
     neighbours = materialize(neighbours)
     m = min(n0, n1)
     spark = vectors.sparkSession
-    indexed = _indexed(minority_rows, seed)
+    indexed = _indexed(minority_rows, seed, m)
     counts = neighbours.groupBy("person_id", "call_year").agg(F.max("rank").alias("_k"))
     draws = spark.range(to_add).select(
         F.pmod(F.xxhash64(F.lit(seed), F.lit("base"), "id"), F.lit(m)).alias("idx"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachplan import config
-from reachplan.operators import cleaning, features, lists, model, reports, routing, sampling
+from reachplan.operators import cleaning, encoding, features, lists, model, reports, routing, sampling
 from reachplan.plans.outreach import OutreachRun
 from reachplan.session import materialize, scratch_folder
 from reachplan.sources import outputs
@@ -283,9 +283,15 @@ def smote_oversample_approx(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.smote_oversample_approx(_run(spark, folder).training_vectors)
 
 
-def _fit_last_fold(run: OutreachRun, settings: config.ModelSettings) -> tuple[model.FittedModel, DataFrame, DataFrame]:
+def _vectors_and_folds(run: OutreachRun, settings: config.ModelSettings) -> tuple[DataFrame, DataFrame]:
+    """Training vectors and their folds, each computed once."""
     vectors = materialize(run.training_vectors)
-    folds = materialize(run.folds)
+    folds = materialize(encoding.stratified_folds(vectors, settings.folds, settings.seed))
+    return vectors, folds
+
+
+def _fit_last_fold(run: OutreachRun, settings: config.ModelSettings) -> tuple[model.FittedModel, DataFrame, DataFrame]:
+    vectors, folds = _vectors_and_folds(run, settings)
     fitted = model.fit_fold(vectors, folds, settings.folds - 1, settings)
     return fitted, vectors, folds
 
@@ -300,8 +306,8 @@ def fit_outreach_model(spark: SparkSession, folder: str,
 
 def cross_validate_outreach_model(spark: SparkSession, folder: str,
                                   settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
-    run = _run(spark, folder)
-    _, metrics = model.cross_validate(run.training_vectors, run.folds, settings)
+    vectors, folds = _vectors_and_folds(_run(spark, folder), settings)
+    _, metrics = model.cross_validate(vectors, folds, settings)
     return metrics
 
 

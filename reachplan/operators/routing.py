@@ -128,12 +128,15 @@ def roster_regular_attenders(routed: DataFrame) -> DataFrame:
 
 
 def unreachable_candidates(routed: DataFrame) -> DataFrame:
+    """Persons routed as unreachable, with the recent call code."""
     return routed.where(F.col("reason") == "unreachable").select("person_id", "recent_state")
 
 
 def refused_candidates(routed: DataFrame) -> DataFrame:
+    """Persons routed as refused, with the recent call code."""
     return routed.where(F.col("reason") == "refused").select("person_id", "recent_state")
 
 
 def unseen_district_candidates(routed: DataFrame) -> DataFrame:
+    """Persons left for the model whose district the training rows never saw."""
     return routed.where(F.col("reason") == "unseen_district").select("person_id", "district")

@@ -30,68 +30,84 @@ def _run(spark: SparkSession, folder: str) -> OutreachRun:
 
 
 def read_outreach_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the four inputs (each must exist with its required columns) and count the rows of each."""
     return input_row_counts(load_inputs(spark, folder))
 
 
 def prepare_screenings(spark: SparkSession, folder: str) -> DataFrame:
+    """Screening rows with district, ROC year, -1 for unknown age and result, and the person's edu/eco."""
     return _run(spark, folder).prepared_screenings
 
 
 def socio_per_person(spark: SparkSession, folder: str) -> DataFrame:
+    """One (edu, eco) per person, missing values as -1; the greatest pair wins among conflicting rows."""
     return _run(spark, folder).socio
 
 
 def extract_district(spark: SparkSession, folder: str) -> DataFrame:
+    """The home-city district of each screening address."""
     return cleaning.extract_district(load_inputs(spark, folder).screenings)
 
 
 def screening_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The ROC screening year of each screening row."""
     return cleaning.screening_year(load_inputs(spark, folder).screenings)
 
 
 def latest_screening_per_person(spark: SparkSession, folder: str) -> DataFrame:
+    """Date, district and result of each person's most recent screening."""
     return cleaning.latest_screening_per_person(load_inputs(spark, folder).screenings)
 
 
 def person_screening_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-person screening count, age, latest district and result, first year, edu and eco."""
     return _run(spark, folder).person_features
 
 
 def quarantine_bad_screenings(spark: SparkSession, folder: str) -> DataFrame:
+    """Screening rows without a person, a district or a year, with the first reason."""
     return cleaning.quarantine_bad_screenings(load_inputs(spark, folder).screenings)
 
 
 def conflicting_screening_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Same-day visits of one person with different results, and the result the tie rule keeps."""
     return cleaning.conflicting_screening_results(load_inputs(spark, folder).screenings)
 
 
 def clean_call_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Call outcome codes read as integers: blank is -1, non-numeric rows are dropped."""
     return cleaning.clean_call_state(load_inputs(spark, folder).invite_calls)
 
 
 def programme_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls of the target programme (repeat 3 or first 4 screening invitations)."""
     return cleaning.programme_calls(load_inputs(spark, folder).invite_calls)
 
 
 def call_years(spark: SparkSession, folder: str) -> DataFrame:
+    """The ROC year of each call from its free-form time text; unusable times are dropped."""
     return cleaning.call_years(load_inputs(spark, folder).invite_calls)
 
 
 def backfill_call_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Call areas with blanks filled from the latest screening district; calls still without one dropped."""
     run = _run(spark, folder)
     return cleaning.backfill_call_area(run.inputs.invite_calls, run.districts)
 
 
 def clean_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Call rows that pass every cleaning rule, typed and with an area."""
     return _run(spark, folder).clean_calls
 
 
 def quarantine_bad_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw call rows that cleaning drops, each with the first check it fails."""
     run = _run(spark, folder)
     return cleaning.quarantine_bad_calls(run.inputs.invite_calls, run.districts)
 
 
 def collapse_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean calls as one row per person and call year: highest state and item, latest area."""
     return _run(spark, folder).collapsed_calls
 
 
@@ -99,39 +115,48 @@ def collapse_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_exam_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest screening year in the history, used as the current year."""
     return _run(spark, folder).latest_year
 
 
 def call_year_span(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last year of the raw call history and how many years it spans."""
     return _run(spark, folder).call_span
 
 
 def person_year_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every collapsed call year of a screened person with the person's features and threshold."""
     return _run(spark, folder).person_years
 
 
 def outcome_label(spark: SparkSession, folder: str) -> DataFrame:
+    """The willing (1) or not-now (0) label of each person-year, null for other outcomes."""
     return features.outcome_label(_run(spark, folder).person_years)
 
 
 def build_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled person-years for the model, minus those the routing rules send elsewhere."""
     return _run(spark, folder).training
 
 
 def district_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """The sorted districts of the training rows, which fix the district indicators."""
     return _run(spark, folder).vocabulary
 
 
 def years_since_first_exam(spark: SparkSession, folder: str) -> DataFrame:
+    """Years from each person's first screening to the latest year, and the regularity threshold."""
     run = _run(spark, folder)
     return features.years_since_first_exam(run.person_features, run.latest_year)
 
 
 def recent_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Collapsed call years recent enough (last four years) to count for routing."""
     return _run(spark, folder).recent_calls
 
 
 def top_recent_state_per_person(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person's highest call outcome over the recent call years."""
     return _run(spark, folder).recent_state
 
 
@@ -139,34 +164,42 @@ def top_recent_state_per_person(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def candidate_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Features and recent call state of every roster person who is not a first-timer."""
     return _run(spark, folder).candidates
 
 
 def route_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """Each roster person's single outreach reason by the ordered rules."""
     return routing.route_roster(_run(spark, folder).routed)
 
 
 def first_screen_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster rows to phone for a first screening."""
     return routing.first_screen_roster(load_inputs(spark, folder).invite_roster)
 
 
 def incomplete_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster persons whose record is too thin for the later rules, with what is missing."""
     return routing.incomplete_candidates(_run(spark, folder).routed)
 
 
 def roster_regular_attenders(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster persons who screen regularly enough that a text message will do."""
     return routing.roster_regular_attenders(_run(spark, folder).routed)
 
 
 def unreachable_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster persons whose recent calls show a wrong number, a dead line or a death."""
     return routing.unreachable_candidates(_run(spark, folder).routed)
 
 
 def refused_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster persons whose highest recent call outcome is a strong refusal."""
     return routing.refused_candidates(_run(spark, folder).routed)
 
 
 def unseen_district_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster persons left for the model whose district never occurs in training."""
     return routing.unseen_district_candidates(_run(spark, folder).routed)
 
 
@@ -178,22 +211,27 @@ def _stand_in_assigned(run: OutreachRun) -> DataFrame:
 
 
 def build_outreach_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Every roster row with its list, using a key-derived stand-in score for the model split."""
     return lists.outreach_lists(_stand_in_assigned(_run(spark, folder)))
 
 
 def band_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """High or low calling potential of model-routed persons at the 0.41 cut (stand-in score)."""
     return lists.band_scores(_run(spark, folder).stand_in_scores)
 
 
 def sms_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster rows to reach by text message, with the reason (regular or refused)."""
     return lists.sms_list(_stand_in_assigned(_run(spark, folder)))
 
 
 def unprocessable_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster rows the rules and the model cannot handle, with the reason."""
     return lists.unprocessable_list(_stand_in_assigned(_run(spark, folder)))
 
 
 def unreachable_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster rows whose numbers failed, with the call code that shows it."""
     return lists.unreachable_list(_stand_in_assigned(_run(spark, folder)))
 
 
@@ -215,39 +253,48 @@ def resume_outreach_lists(spark: SparkSession, folder: str, out_dir: str | None
 
 
 def outreach_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons and roster rows per routing reason, for checking a round before lists go out."""
     run = _run(spark, folder)
     return reports.outreach_reason_counts(run.inputs.invite_roster, run.routed)
 
 
 def outreach_counts_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    """Routed persons per district and reason, for planning by area."""
     return reports.outreach_counts_by_district(_run(spark, folder).routed)
 
 
 def call_outcomes_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per call year, collapsed outcomes split into willing, not now, unreachable, refused, other."""
     return reports.call_outcomes_by_year(_run(spark, folder).collapsed_calls)
 
 
 def screening_attendance_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per screening year: rows, distinct persons, recalls and unknown results."""
     return reports.screening_attendance_by_year(_run(spark, folder).prepared_screenings)
 
 
 def district_willing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of willing answers among each district's training person-years."""
     return reports.district_willing_rates(_run(spark, folder).training)
 
 
 def called_persons_by_year_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct persons called per year (HyperLogLog), cheap on any volume."""
     return reports.called_persons_by_year_approx(_run(spark, folder).clean_calls)
 
 
 def roster_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons on several roster rows, with how many rows carry the first-timer flag."""
     return reports.roster_duplicates(load_inputs(spark, folder).invite_roster)
 
 
 def socio_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons whose socio rows disagree, with the values kept."""
     return reports.socio_conflicts(load_inputs(spark, folder).socio_status)
 
 
 def training_label_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows per label, their share, and how many synthetic rows balance them."""
     return reports.training_label_balance(_run(spark, folder).training)
 
 
@@ -255,31 +302,38 @@ def training_label_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature array and label of each training person-year."""
     return _run(spark, folder).training_vectors
 
 
 def candidate_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature arrays of the model-routed roster persons, in the training layout."""
     return _run(spark, folder).candidate_vectors
 
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Each training row's fold (0-4), shuffled and keeping the label ratio."""
     return _run(spark, folder).folds
 
 
 def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-fold accuracy of a key-derived stand-in score at the 0.5 cut."""
     run = _run(spark, folder)
     return model.holdout_accuracy(run.folds, model.stand_in_scores(run.training_vectors))
 
 
 def nearest_minority_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For each rarer-label training row, its five nearest rows of that label."""
     return sampling.nearest_minority_neighbours(_run(spark, folder).training_vectors)
 
 
 def smote_oversample(spark: SparkSession, folder: str) -> DataFrame:
+    """The training rows plus synthetic rarer-label rows that balance the labels."""
     return sampling.smote_oversample(_run(spark, folder).training_vectors)
 
 
 def smote_oversample_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """The same oversampling with neighbours from an approximate (LSH) search."""
     return sampling.smote_oversample_approx(_run(spark, folder).training_vectors)
 
 
@@ -306,6 +360,7 @@ def fit_outreach_model(spark: SparkSession, folder: str,
 
 def cross_validate_outreach_model(spark: SparkSession, folder: str,
                                   settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
+    """Training and held-out accuracy of the oversampled boosted-tree model for each of five folds."""
     vectors, folds = _vectors_and_folds(_run(spark, folder), settings)
     _, metrics = model.cross_validate(vectors, folds, settings)
     return metrics
@@ -313,6 +368,7 @@ def cross_validate_outreach_model(spark: SparkSession, folder: str,
 
 def score_roster(spark: SparkSession, folder: str,
                  settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
+    """The fitted model's probability of a willing answer for each model-routed roster person."""
     run = _run(spark, folder)
     fitted, _, _ = _fit_last_fold(run, settings)
     return model.score(fitted, run.candidate_vectors, ["person_id"])
@@ -378,6 +434,7 @@ def upsert_person_screening_features(spark: SparkSession, folder: str) -> DataFr
 
 
 def stream_call_years(spark: SparkSession, folder: str) -> DataFrame:
+    """The call table read as a stream and merged into a stored per-person-year summary."""
     run = _run(spark, folder)
     root = scratch_folder(spark, "stream-call-years")
     calls = streams.read_stream(spark, folder, "invite_calls", CALL_COLUMNS)
@@ -385,6 +442,7 @@ def stream_call_years(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_quarantine_bad_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The call table read as a stream, unusable rows appended to a quarantine table."""
     run = _run(spark, folder)
     root = scratch_folder(spark, "stream-quarantine")
     calls = streams.read_stream(spark, folder, "invite_calls", CALL_COLUMNS)
@@ -392,6 +450,7 @@ def stream_quarantine_bad_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_person_screening_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The screening table read as a stream and merged into stored per-person features."""
     inputs = load_inputs(spark, folder)
     root = scratch_folder(spark, "stream-screenings")
     rows = streams.read_stream(spark, folder, "screenings", SCREENING_COLUMNS)

@@ -28,53 +28,65 @@ class OutreachRun:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "OutreachRun":
+        """A run over the four Parquet inputs of one folder."""
         return cls(load_inputs(spark, folder))
 
     @property
     def spark(self) -> SparkSession:
+        """The session the inputs belong to."""
         return self.inputs.screenings.sparkSession
 
     # cleaning
     @cached_property
     def socio(self) -> DataFrame:
+        """One (edu, eco) per person."""
         return cleaning.socio_per_person(self.inputs.socio_status)
 
     @cached_property
     def prepared_screenings(self) -> DataFrame:
+        """Screening rows with district, year and socio codes."""
         return cleaning.prepare_screenings(self.inputs.screenings, self.socio)
 
     @cached_property
     def person_features(self) -> DataFrame:
+        """Per-person screening features."""
         return cleaning.person_screening_features(self.inputs.screenings, self.socio)
 
     @cached_property
     def districts(self) -> DataFrame:
+        """Each person's latest-screening district, for the call-area backfill."""
         return cleaning.person_latest_district(self.inputs.screenings)
 
     @cached_property
     def clean_calls(self) -> DataFrame:
+        """Call rows that pass every cleaning rule."""
         return cleaning.clean_calls(self.inputs.invite_calls, self.districts)
 
     @cached_property
     def collapsed_calls(self) -> DataFrame:
+        """Clean calls collapsed per person and call year."""
         return cleaning.collapse_calls(self.inputs.invite_calls, self.districts)
 
     # scalars
     @cached_property
     def latest_year(self) -> DataFrame:
+        """One row: the latest screening year."""
         return features.latest_exam_year(self.inputs.screenings)
 
     @cached_property
     def call_span(self) -> DataFrame:
+        """One row: the span of the raw call history."""
         return features.call_year_span(self.inputs.invite_calls)
 
     # training
     @cached_property
     def person_years(self) -> DataFrame:
+        """Collapsed call years of screened persons with their features."""
         return features.person_year_features(self.collapsed_calls, self.person_features)
 
     @cached_property
     def training(self) -> DataFrame:
+        """Labelled training person-years."""
         return features.build_training_set(self.person_years)
 
     @cached_property
@@ -84,23 +96,28 @@ class OutreachRun:
 
     @cached_property
     def training_vectors(self) -> DataFrame:
+        """Feature arrays of the training rows."""
         return encoding.training_feature_vectors(self.training, self.vocabulary)
 
     @cached_property
     def folds(self) -> DataFrame:
+        """Stratified, shuffled folds of the training rows."""
         return encoding.stratified_folds(self.training_vectors)
 
     # routing
     @cached_property
     def recent_calls(self) -> DataFrame:
+        """Collapsed call years that count for routing."""
         return features.recent_calls(self.collapsed_calls, self.latest_year, self.call_span)
 
     @cached_property
     def recent_state(self) -> DataFrame:
+        """Highest recent call outcome per person."""
         return features.top_recent_state_per_person(self.recent_calls)
 
     @cached_property
     def candidates(self) -> DataFrame:
+        """Features of the roster persons who are not first-timers."""
         return routing.candidate_features(
             self.inputs.invite_roster, self.person_features, self.latest_year, self.recent_state
         )
@@ -115,6 +132,7 @@ class OutreachRun:
 
     @cached_property
     def candidate_vectors(self) -> DataFrame:
+        """Feature arrays of the model-routed persons."""
         return encoding.candidate_feature_vectors(self.routed, self.vocabulary)
 
     # lists

@@ -51,6 +51,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """True when the session's context has a checkpoint folder."""
     return not spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty()
 
 

@@ -69,6 +69,7 @@ class OutreachInputs:
     invite_roster: DataFrame
 
     def table(self, name: str) -> DataFrame:
+        """The input with the given table name."""
         return getattr(self, name)
 
 

@@ -45,6 +45,7 @@ def merge_socio(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def upsert_socio(table: VersionedTable, batch: DataFrame) -> None:
+    """Merge a batch of raw socio rows into the stored socio table."""
     table.commit(merge_socio(table.read(), batch))
 
 
@@ -91,6 +92,7 @@ def screening_summary(batch: DataFrame) -> DataFrame:
 
 
 def merge_screening_summaries(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge stored and incoming per-person screening summaries: counts add, age max, first year min, latest key max."""
     both = stored.unionByName(incoming)
     key = F.struct(
         F.col("latest_exam_date").isNotNull().alias("h0"), F.col("latest_exam_date").alias("v0"),

@@ -10,6 +10,7 @@ GBTClassifier; only the trees and the fold metrics reach the driver.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -109,20 +110,23 @@ def fit_fold(vectors: DataFrame, folds: DataFrame, fold: int,
 
 
 def cross_validate(vectors: DataFrame, folds: DataFrame,
-                   settings: config.ModelSettings = config.DEFAULT_MODEL) -> tuple[FittedModel, DataFrame]:
+                   settings: config.ModelSettings = config.DEFAULT_MODEL,
+                   parallelism: int | None = None) -> tuple[FittedModel, DataFrame]:
     """Fit once per fold; return the last fold's model and per-fold accuracies.
 
     For fold f the other folds are oversampled and fitted on; train_accuracy
     is measured on their original rows, valid_accuracy on fold f. Synthetic
-    rows are never measured and never reach the held-out fold.
+    rows are never measured and never reach the held-out fold. The folds are
+    independent, so their fits are submitted concurrently (``parallelism``,
+    by default one per fold), as MLlib's CrossValidator does; each fit is
+    seeded, so the results do not depend on the order they finish in.
     """
     spark = vectors.sparkSession
     vectors = materialize(vectors)
     folds = materialize(folds)
     tagged = vectors.join(folds.select("person_id", "call_year", "fold"), ["person_id", "call_year"])
-    metrics = []
-    fitted = None
-    for f in range(settings.folds):
+
+    def run_fold(f: int):
         fitted = fit_fold(vectors, folds, f, settings)
         scored = score(fitted, tagged, ["fold", "label"])
         hit = ((F.col("prob") > F.lit(config.EVALUATION_CUT)).cast("int") == F.col("label")).cast("double")
@@ -130,9 +134,15 @@ def cross_validate(vectors: DataFrame, folds: DataFrame,
             F.avg(F.when(F.col("fold") != f, hit)).alias("train"),
             F.avg(F.when(F.col("fold") == f, hit)).alias("valid"),
         ).first()
-        metrics.append((f, row["train"], row["valid"]))
-    table = spark.createDataFrame(metrics, "fold int, train_accuracy double, valid_accuracy double")
-    return fitted, table
+        return f, row["train"], row["valid"], fitted
+
+    with ThreadPoolExecutor(max_workers=parallelism or settings.folds) as pool:
+        results = sorted(pool.map(run_fold, range(settings.folds)), key=lambda r: r[0])
+    table = spark.createDataFrame(
+        [(f, train, valid) for f, train, valid, _ in results],
+        "fold int, train_accuracy double, valid_accuracy double",
+    )
+    return results[-1][3], table
 
 
 def feature_names(vocabulary: DataFrame) -> DataFrame:

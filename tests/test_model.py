@@ -40,3 +40,19 @@ def test_feature_importance_names_every_position(spark):
     names = {r["index"]: r["feature"] for r in table}
     assert names[0] == "age" and names[3] == "threshold" and names[4].startswith("a_")
     assert names[4 + vocabulary] == "e_-1" and names[16 + vocabulary] == "eco_3"
+
+
+def test_holdout_accuracy_covers_every_training_row(spark):
+    folder = os.path.join(data_dir(), "sf0.001")
+    table = jobs.holdout_accuracy(spark, folder).collect()
+    assert [r["fold"] for r in sorted(table, key=lambda r: r["fold"])] == [0, 1, 2, 3, 4]
+    assert sum(r["rows"] for r in table) == jobs.build_training_set(spark, folder).count()
+    assert all(0.0 <= r["accuracy"] <= 1.0 for r in table)
+
+
+def test_cross_validation_reports_each_fold(spark):
+    folder = os.path.join(data_dir(), "sf0.001")
+    table = sorted(jobs.cross_validate_outreach_model(spark, folder).collect(), key=lambda r: r["fold"])
+    assert [r["fold"] for r in table] == [0, 1, 2, 3, 4]
+    for r in table:
+        assert 0.0 <= r["train_accuracy"] <= 1.0 and 0.0 <= r["valid_accuracy"] <= 1.0

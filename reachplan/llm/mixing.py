@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachplan.llm.tables import row_key, saved
+from reachplan.llm.tables import attach, row_key, saved
 
 # Words are separated by ASCII white space only.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -97,7 +97,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
     )
     targets = saved(source_targets(rows, weights))
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rows = rows.join(targets, "source_key").withColumn("rate", rate).select(
+    rows = attach(rows, targets, "source_key", by="row_key").withColumn("rate", rate).select(
         "source_key",
         F.pmod(F.xxhash64("row_key"), F.ceil(F.col("n_docs") / GROUP_ROWS)).alias("bucket"),
         "row_key", "doc_id", "size", "source_size", "target",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachplan.llm import decontamination, exact_copies, language, mixing, near_copies
+from reachplan.llm import decontamination, exact_copies, language, lm_scoring, mixing, near_copies, quality, repeated_passages, url_rules
 
 # Documents are compared by shingles of three words; near copies differ in two bits or fewer.
 SHINGLE_WORDS = 3
@@ -54,3 +54,40 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.spans"
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, learned from the labels outside fold 2 of 4."""
+    labels = read(spark, folder, "labels").where(fold("doc_id", 4) != 2)
+    rows = quality.score_quality(read(spark, folder, "documents"), labels)
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return rows.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", predicted)
+
+
+# Host, beginning of the path, and what the rule says.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages the URL rules, and the aliases that pages declare, allow or block."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.filter_urls(read(spark, folder, "pages"), rules)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How close each document is to those labelled good and not toxic, against all documents."""
+    labels = read(spark, folder, "labels").where("quality = 1 and coalesce(toxic, 0) = 0")
+    return lm_scoring.score_texts(read(spark, folder, "documents").select("doc_id", "text"), labels)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document an earlier one has already, and a digest of the rest."""
+    rows = repeated_passages.remove_repeats(read(spark, folder, "documents"))
+    kept = F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256")
+    return rows.select("doc_id", "n_words", "n_removed", kept)

@@ -80,8 +80,8 @@ class ModelSettings:
     max_bins: int = 32
 
     def leaf_minimum(self, training_rows: int) -> int:
-        """Rows per leaf, lowered when the training rows are too few to split."""
-        if training_rows >= 2 * self.min_rows_per_leaf * 5:
+        """Rows per leaf, lowered only when the training rows are too few to split once."""
+        if training_rows >= 2 * self.min_rows_per_leaf:
             return self.min_rows_per_leaf
         return max(1, training_rows // 10)
 

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from reachplan import config
 
-# Characters a decimal number may consist of: digits, point, signs, exponent
-# marks and surrounding spaces. Text made only of these that also parses as
+# Characters a decimal number may consist of: digits, point, signs and exponent
+# marks, once surrounding white space is gone. Text made only of these that also parses as
 # a double is exactly a decimal number such as ' 7', '5.0', '-.5' or '1e3'.
-_DECIMAL_CHARS = "0123456789.+-eE "
-_WHOLE_CHARS = "0123456789+- "
+_DECIMAL_CHARS = "0123456789.+-eE"
+_WHOLE_CHARS = "0123456789+-"
+# Every character that counts as white space, such as the full-width space.
+WHITE_SPACE = "".join(chr(i) for i in range(0x3001) if chr(i).isspace())
 
 # The home city (either spelling), then the district: everything up to the
 # last 區 after the city, at least one character before that 區. (?s) lets the
@@ -27,10 +29,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def quoted(name: str) -> str:
+    """A column name to look up as it is, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def stripped(c: Column | str) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+
+
 def is_blank(c: Column | str) -> Column:
     """True for null, empty or all-white-space text."""
     c = _col(c)
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | (stripped(c) == "")
 
 
 def _only(text: Column, chars: str) -> Column:
@@ -47,7 +59,8 @@ def _truncated_number(text: Column) -> Column:
     infinite one included) fails the integer cast. Each step uses its input
     once, so the generated code parses the text once.
     """
-    return F.when(_only(text, _DECIMAL_CHARS), F.trim(text)).try_cast("double").try_cast("int")
+    text = stripped(text)
+    return F.when(_only(text, _DECIMAL_CHARS), text).try_cast("double").try_cast("int")
 
 
 def district_of(address: Column | str) -> Column:
@@ -57,8 +70,8 @@ def district_of(address: Column | str) -> Column:
 
 def exam_year(exam_date: Column | str) -> Column:
     """ROC year from the first three characters of a screening date, when they are a whole number."""
-    text = F.substring(_col(exam_date), 1, 3)
-    return F.when(_only(text, _WHOLE_CHARS), F.trim(text).try_cast("int"))
+    text = stripped(F.substring(_col(exam_date), 1, 3))
+    return F.when(_only(text, _WHOLE_CHARS), text.try_cast("int"))
 
 
 def call_year(trace_time: Column | str) -> Column:
@@ -76,8 +89,8 @@ def call_year(trace_time: Column | str) -> Column:
 
 def call_year_prefix(trace_time: Column | str) -> Column:
     """Whole-number year read from the first three characters of a raw time."""
-    text = F.substring(_col(trace_time), 1, 3)
-    value = F.when(_only(text, _DECIMAL_CHARS), F.trim(text)).try_cast("double")
+    text = stripped(F.substring(_col(trace_time), 1, 3))
+    value = F.when(_only(text, _DECIMAL_CHARS), text).try_cast("double")
     year = value.try_cast("int")
     return F.when((value == year) & (year >= config.MIN_ROC_YEAR), year)
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachplan import config
@@ -30,10 +30,22 @@ ROWS_PER_PARTITION = 500_000
 
 @dataclass
 class FittedModel:
-    """A fitted classifier; its feature layout is fixed by the vocabulary it was trained with."""
+    """A fitted classifier with the district vocabulary that fixes its feature layout."""
 
     model: GBTClassificationModel
     training_rows: int
+    vocabulary: DataFrame | None = None
+
+    def save(self, path: str) -> None:
+        """Keep the model and its vocabulary at ``path``, in place of an earlier model there."""
+        self.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
+        self.model.write().overwrite().save(f"{path}/trees")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, training_rows: int = 0) -> "FittedModel":
+        """A kept model, ready to score without training."""
+        vocabulary = spark.read.parquet(f"{path}/vocabulary")
+        return cls(GBTClassificationModel.load(f"{path}/trees"), training_rows, vocabulary)
 
 
 def fit_gbt(rows: DataFrame, settings: config.ModelSettings = config.DEFAULT_MODEL) -> FittedModel:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachplan import config
+from reachplan.operators.features import with_scalar
 from reachplan.operators.routing import flagged
 
 
@@ -158,3 +159,69 @@ def training_label_balance(training: DataFrame) -> DataFrame:
         minority.alias("minority"),
         F.when(minority, other - rows).otherwise(F.lit(0)).cast("long").alias("to_add"),
     )
+
+
+def list_changes(past_lists: DataFrame, current: DataFrame) -> DataFrame:
+    """Persons whose list of the latest earlier round is not their list now: one row per such list."""
+    latest = past_lists.agg(F.max("round_year").alias("_latest"))
+    previous = (
+        past_lists.join(F.broadcast(latest), F.col("round_year") == F.col("_latest"))
+        .where(F.col("person_id").isNotNull() & F.col("list").isNotNull())
+        .select("person_id", F.col("list").alias("previous_list"))
+        .distinct()
+    )
+    joined = previous.join(current, "person_id").where(F.col("previous_list") != F.col("list"))
+    return joined.select("person_id", "previous_list", "list", "reason")
+
+
+def score_bands_by_district(routed: DataFrame, banded: DataFrame) -> DataFrame:
+    """Model-routed persons per district, and how many have high and low calling potential."""
+    persons = routed.where(F.col("reason") == "model").select("person_id", "district")
+    high = F.count(F.when(F.col("band") == "high", 1))
+    return persons.join(banded, "person_id").groupBy("district").agg(
+        F.count(F.lit(1)).alias("persons"), high.alias("high"), (F.count(F.lit(1)) - high).alias("low")
+    )
+
+
+def calling_cut_tradeoff(scored: DataFrame) -> DataFrame:
+    """For cuts of 0 to 100 percent: rows scored above, willing rows among them, and both shares.
+
+    Rows are first counted by how many cuts they are above, so only a hundred
+    sums are added up for the cuts.
+    """
+    cuts = F.array(*[F.lit(i / 100) for i in range(101)])
+    above = F.size(F.filter(cuts, lambda cut: F.col("prob") > cut))
+    willing = F.count(F.when(F.col("label") == 1, 1)).alias("willing")
+    sums = scored.groupBy(above.alias("above")).agg(F.count(F.lit(1)).alias("called"), willing)
+    passed = sums.where("above > 0").select(
+        F.explode(F.sequence(F.lit(0), F.col("above") - 1)).alias("cut_percent"), "called", "willing"
+    )
+    none = scored.sparkSession.range(101).select(
+        F.col("id").cast("int").alias("cut_percent"), F.lit(0).alias("called"), F.lit(0).alias("willing")
+    )
+    table = passed.unionByName(none).groupBy("cut_percent").agg(
+        F.sum("called").alias("called"), F.sum("willing").alias("willing")
+    )
+    share = lambda total: F.when(F.col(total) > 0, F.col("willing") / F.col(total))
+    return with_scalar(table, sums.agg(F.sum("willing").alias("_all"))).select(
+        "cut_percent", "called", "willing", share("called").alias("willing_share"), share("_all").alias("found_share")
+    )
+
+
+def outreach_round_results(past_lists: DataFrame, calls: DataFrame, screenings: DataFrame) -> DataFrame:
+    """What came of each earlier round and list: persons, called, willing and screened in its year."""
+    listed = past_lists.dropna(subset=["person_id", "round_year", "list"]).distinct()
+    year = F.col("round_year")
+    answers = calls.select(
+        "person_id", F.col("call_year").alias("round_year"), F.col("state").isin(*config.WILLING_STATES).alias("_willing"),
+        F.lit(True).alias("_called"),
+    )
+    visits = screenings.select("person_id", F.col("exam_year").alias("round_year"), F.lit(True).alias("_screened"))
+    joined = listed.join(answers, ["person_id", "round_year"], "left").join(
+        visits.dropna().distinct(), ["person_id", "round_year"], "left"
+    )
+    count = lambda flag: F.count(F.when(F.col(flag), 1))
+    return joined.groupBy(year, "list").agg(
+        F.count(F.lit(1)).alias("persons"), count("_called").alias("called"),
+        count("_willing").alias("willing"), count("_screened").alias("screened"),
+    )

@@ -133,14 +133,19 @@ def grid_widths(groups: DataFrame) -> list[int]:
     return widths
 
 
-def _search_round(pending: DataFrame, groups: DataFrame, width: int, k: int) -> DataFrame:
-    """One grid round: the radius of each vector whose k nearest rows lie within ``width``."""
+def _search_round(pending: DataFrame, groups: DataFrame, width: int, k: int, last: bool) -> DataFrame:
+    """One grid round: the radius of each vector whose k nearest rows lie within ``width``.
+
+    In the last round every vector meets all others, so any distance counts.
+    """
     probes = _probes(pending, width)
     targets = groups.select(
         F.col("key").alias("nb"), F.col("cnt").alias("nb_cnt"), _cells(F.col("key"), width).alias("cell")
     )
     pairs = probes.join(targets, "cell").where(F.col("key") != F.col("nb"))
-    pairs = pairs.withColumn("d", _key_distance("key", "nb")).where(F.col("d") <= F.lit(float(width)))
+    pairs = pairs.withColumn("d", _key_distance("key", "nb"))
+    if not last:
+        pairs = pairs.where(F.col("d") <= F.lit(float(width)))
     by_distance = pairs.groupBy("key", "cnt", "d").agg(F.sum("nb_cnt").alias("n"))
     cumulative = by_distance.withColumn(
         "cum", F.col("cnt") - 1 + F.sum("n").over(Window.partitionBy("key").orderBy("d"))
@@ -178,7 +183,7 @@ def _neighbours_of(rows: DataFrame, k: int) -> DataFrame:
     for width in widths:
         if pending.isEmpty():
             break
-        radius = materialize(_search_round(pending, groups, width, k))
+        radius = materialize(_search_round(pending, groups, width, k, last=width == widths[-1]))
         radii.append(radius)
         pending = materialize(pending.join(radius, "key", "left_anti"))
     radius = radii[0]
@@ -291,7 +296,8 @@ def smote_oversample(
     if to_add == 0:
         return originals
     minority_rows = vectors.where(F.col("label") == minority).select("person_id", "call_year", "features")
-    if neighbours is None:
+    exact = neighbours is None
+    if exact:
         if min(n0, n1) <= k:
             raise TooFewMinorityRows(f"the rarer label has {min(n0, n1)} rows; at least {k + 1} are needed")
         neighbours = _neighbours_of(minority_rows, k)
@@ -317,7 +323,8 @@ def smote_oversample(
         F.col("features").alias("nb_features"),
     )
     joined = with_nb.join(nb_rows, ["neighbour_person_id", "neighbour_call_year"], "left")
-    nb = F.coalesce(F.col("nb_features"), F.col("features"))
+    alone = F.raise_error(F.lit("a row has no neighbour")).cast("array<double>") if exact else F.col("features")
+    nb = F.coalesce(F.col("nb_features"), alone)
     synthetic = joined.select(
         F.lit(None).cast("string").alias("person_id"),
         F.lit(None).cast("int").alias("call_year"),

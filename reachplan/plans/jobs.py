@@ -9,15 +9,26 @@ folder unless an output folder is given.
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachplan import config
+from reachplan.functions.columns import quoted
 from reachplan.operators import cleaning, encoding, features, lists, model, reports, routing, sampling
 from reachplan.plans.outreach import OutreachRun
-from reachplan.session import materialize, scratch_folder
+from reachplan.session import checkpoint_root, materialize, scratch_folder
 from reachplan.sources import outputs
-from reachplan.sources.inputs import CALL_COLUMNS, SCREENING_COLUMNS, input_row_counts, load_inputs
+from reachplan.sources.inputs import (
+    CALL_COLUMNS,
+    SCREENING_COLUMNS,
+    FolderInputs,
+    input_row_counts,
+    load_inputs,
+    read_inputs,
+)
 from reachplan.streaming import streams, upserts
 from reachplan.streaming.store import VersionedTable
 
@@ -46,17 +57,17 @@ def socio_per_person(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_district(spark: SparkSession, folder: str) -> DataFrame:
     """The home-city district of each screening address."""
-    return cleaning.extract_district(load_inputs(spark, folder).screenings)
+    return cleaning.extract_district(FolderInputs(spark, folder).screenings)
 
 
 def screening_year(spark: SparkSession, folder: str) -> DataFrame:
     """The ROC screening year of each screening row."""
-    return cleaning.screening_year(load_inputs(spark, folder).screenings)
+    return cleaning.screening_year(FolderInputs(spark, folder).screenings)
 
 
 def latest_screening_per_person(spark: SparkSession, folder: str) -> DataFrame:
     """Date, district and result of each person's most recent screening."""
-    return cleaning.latest_screening_per_person(load_inputs(spark, folder).screenings)
+    return cleaning.latest_screening_per_person(FolderInputs(spark, folder).screenings)
 
 
 def person_screening_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,29 +75,30 @@ def person_screening_features(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).person_features
 
 
-def quarantine_bad_screenings(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_bad_screenings(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Screening rows without a person, a district or a year, with the first reason."""
-    return cleaning.quarantine_bad_screenings(load_inputs(spark, folder).screenings)
+    return outputs.write_table(cleaning.quarantine_bad_screenings(FolderInputs(spark, folder).screenings),
+                               out_dir or scratch_folder(spark, "quarantine"))
 
 
 def conflicting_screening_results(spark: SparkSession, folder: str) -> DataFrame:
     """Same-day visits of one person with different results, and the result the tie rule keeps."""
-    return cleaning.conflicting_screening_results(load_inputs(spark, folder).screenings)
+    return cleaning.conflicting_screening_results(FolderInputs(spark, folder).screenings)
 
 
 def clean_call_state(spark: SparkSession, folder: str) -> DataFrame:
     """Call outcome codes read as integers: blank is -1, non-numeric rows are dropped."""
-    return cleaning.clean_call_state(load_inputs(spark, folder).invite_calls)
+    return cleaning.clean_call_state(FolderInputs(spark, folder).invite_calls)
 
 
 def programme_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Calls of the target programme (repeat 3 or first 4 screening invitations)."""
-    return cleaning.programme_calls(load_inputs(spark, folder).invite_calls)
+    return cleaning.programme_calls(FolderInputs(spark, folder).invite_calls)
 
 
 def call_years(spark: SparkSession, folder: str) -> DataFrame:
     """The ROC year of each call from its free-form time text; unusable times are dropped."""
-    return cleaning.call_years(load_inputs(spark, folder).invite_calls)
+    return cleaning.call_years(FolderInputs(spark, folder).invite_calls)
 
 
 def backfill_call_area(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,10 +112,11 @@ def clean_calls(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).clean_calls
 
 
-def quarantine_bad_calls(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_bad_calls(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Raw call rows that cleaning drops, each with the first check it fails."""
     run = _run(spark, folder)
-    return cleaning.quarantine_bad_calls(run.inputs.invite_calls, run.districts)
+    return outputs.write_table(cleaning.quarantine_bad_calls(run.inputs.invite_calls, run.districts),
+                               out_dir or scratch_folder(spark, "quarantine"))
 
 
 def collapse_calls(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +188,7 @@ def route_roster(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_screen_roster(spark: SparkSession, folder: str) -> DataFrame:
     """Roster rows to phone for a first screening."""
-    return routing.first_screen_roster(load_inputs(spark, folder).invite_roster)
+    return routing.first_screen_roster(FolderInputs(spark, folder).invite_roster)
 
 
 def incomplete_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,7 +198,7 @@ def incomplete_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def roster_regular_attenders(spark: SparkSession, folder: str) -> DataFrame:
     """Roster persons who screen regularly enough that a text message will do."""
-    return routing.roster_regular_attenders(_run(spark, folder).routed)
+    return _run(spark, folder).regular_attenders
 
 
 def unreachable_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,8 +256,12 @@ def write_outreach_lists(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def resume_outreach_lists(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the six lists so that a stopped run, started again, ends as one clean run."""
-    out_dir = out_dir or scratch_folder(spark, "outreach-lists")
+    """Write the six lists so that a stopped run, started again, ends as one clean run.
+
+    Without ``out_dir`` the lists have a lasting place of their own for each input folder.
+    """
+    place = hashlib.sha256(folder.encode("utf-8")).hexdigest()[:16]
+    out_dir = out_dir or f"{checkpoint_root(spark)}/outreach-lists-of-{place}"
     assigned = lists.outreach_lists(_stand_in_assigned(_run(spark, folder)))
     return outputs.write_lists_resumable(assigned, out_dir)
 
@@ -285,12 +302,12 @@ def called_persons_by_year_approx(spark: SparkSession, folder: str) -> DataFrame
 
 def roster_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Persons on several roster rows, with how many rows carry the first-timer flag."""
-    return reports.roster_duplicates(load_inputs(spark, folder).invite_roster)
+    return reports.roster_duplicates(FolderInputs(spark, folder).invite_roster)
 
 
 def socio_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Persons whose socio rows disagree, with the values kept."""
-    return reports.socio_conflicts(load_inputs(spark, folder).socio_status)
+    return reports.socio_conflicts(FolderInputs(spark, folder).socio_status)
 
 
 def training_label_balance(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,6 +364,7 @@ def _vectors_and_folds(run: OutreachRun, settings: config.ModelSettings) -> tupl
 def _fit_last_fold(run: OutreachRun, settings: config.ModelSettings) -> tuple[model.FittedModel, DataFrame, DataFrame]:
     vectors, folds = _vectors_and_folds(run, settings)
     fitted = model.fit_fold(vectors, folds, settings.folds - 1, settings)
+    fitted.vocabulary = run.vocabulary
     return fitted, vectors, folds
 
 
@@ -382,15 +400,94 @@ def outreach_model_feature_importance(spark: SparkSession, folder: str,
     return model.feature_importance(fitted, run.vocabulary)
 
 
+def triage_round(run: OutreachRun, out_dir: str,
+                 settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
+    """Fit, score the model-routed persons, write the six lists and return every row with its reason."""
+    fitted, _, _ = _fit_last_fold(run, settings)
+    scores = model.score(fitted, run.candidate_vectors, ["person_id"])
+    assigned = materialize(run.assigned(scores))
+    outputs.publish_lists(assigned, out_dir)
+    return assigned
+
+
 def triage_outreach(spark: SparkSession, folder: str, out_dir: str | None = None,
                     settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
     """The whole round: fit, score the model-routed persons, write and return the six lists."""
+    run = OutreachRun(load_inputs(spark, folder))
+    return lists.outreach_lists(triage_round(run, out_dir or scratch_folder(spark, "outreach-lists"), settings))
+
+
+def triage_csv_files(spark: SparkSession, screenings: str, socio_status: str, invite_calls: str,
+                     invite_roster: str, out_dir: str,
+                     settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
+    """A whole round from the bureau's four CSV files: write six CSV lists and read them back.
+
+    Returns every list row with its list and, on the unreachable list, the call code.
+    """
+    run = OutreachRun(read_inputs(spark, screenings, socio_status, invite_calls, invite_roster, fmt="csv"))
+    assigned = triage_round(run, out_dir, settings)
+    read = []
+    for name in config.LISTS:
+        rows = outputs.read_list(spark, f"{out_dir}/{name}", outputs.list_rows(assigned, name).schema)
+        state = F.col(rows.columns[-1]) if name == "unreachable" else F.lit(None)
+        own = rows.drop(rows.columns[-1]) if name == "unreachable" else rows
+        marks = {"list": F.lit(name), "state": state.cast("int")}
+        read.append(rows.select(*[F.col(quoted(c)) for c in own.columns if c not in marks],
+                                *[column.alias(c) for c, column in marks.items()]))
+    return reduce(DataFrame.unionByName, read)
+
+
+def triage_with_kept_model(spark: SparkSession, folder: str, model_dir: str | None = None,
+                           settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
+    """Triage the roster with the model kept at ``model_dir``; fit and keep one there first if none is.
+
+    Returns each roster person's reason, list and, for the reason model, probability.
+    """
+    run = _run(spark, folder)
+    model_dir = model_dir or scratch_folder(spark, "outreach-model")
+    if not outputs.exists(spark, f"{model_dir}/trees/metadata/_SUCCESS"):
+        _fit_last_fold(run, settings)[0].save(model_dir)
+    kept = model.FittedModel.load(spark, model_dir)
+    routed = materialize(routing.route_candidates(
+        run.inputs.invite_roster, run.person_features, run.latest_year, run.recent_state, kept.vocabulary
+    ))
+    scores = model.score(kept, encoding.candidate_feature_vectors(routed, kept.vocabulary), ["person_id"])
+    return lists.person_lists(routed, scores)
+
+
+def list_changes_between_rounds(spark: SparkSession, folder: str,
+                                settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
+    """Roster persons whose list differs from that of the latest earlier round, with the reason."""
     run = _run(spark, folder)
     fitted, _, _ = _fit_last_fold(run, settings)
     scores = model.score(fitted, run.candidate_vectors, ["person_id"])
-    assigned = materialize(lists.outreach_lists(run.assigned(scores)))
-    outputs.publish_lists(assigned, out_dir or scratch_folder(spark, "outreach-lists"))
-    return assigned
+    past = spark.read.parquet(f"{folder}/past_lists.parquet")
+    return reports.list_changes(past, lists.person_lists(run.routed, scores))
+
+
+def score_bands_by_district(spark: SparkSession, folder: str, cut: float = config.HIGH_POTENTIAL_CUT,
+                            settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
+    """High and low calling-potential persons per district, to plan phone capacity by area."""
+    run = _run(spark, folder)
+    fitted, _, _ = _fit_last_fold(run, settings)
+    scores = model.score(fitted, run.candidate_vectors, ["person_id"])
+    return reports.score_bands_by_district(run.routed, lists.band_scores(scores, cut))
+
+
+def calling_cut_tradeoff(spark: SparkSession, folder: str,
+                         settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
+    """Calls made and willing persons found at each score cut, on the fold the model never saw."""
+    scored = fit_outreach_model(spark, folder, settings)
+    return reports.calling_cut_tradeoff(scored.where(F.col("fold") == settings.folds - 1))
+
+
+def outreach_round_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Per earlier round and list: persons, and how many were called, willing and screened that year."""
+    run = _run(spark, folder)
+    past = spark.read.parquet(f"{folder}/past_lists.parquet")
+    return reports.outreach_round_results(
+        past, run.collapsed_calls, cleaning.screening_year(run.inputs.screenings)
+    )
 
 
 # ------------------------------------------------------- upserts and streams
@@ -402,20 +499,20 @@ def _batches(df: DataFrame, parts: int = 3) -> list[DataFrame]:
     return [df.where(bucket == i) for i in range(parts)]
 
 
-def upsert_socio_per_person(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_socio_per_person(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Merge the socio table in three batches, in reverse order, one sent twice."""
-    socio = load_inputs(spark, folder).socio_status
-    table = VersionedTable(spark, scratch_folder(spark, "socio-store"), upserts.SOCIO_SCHEMA)
+    socio = FolderInputs(spark, folder).socio_status
+    table = VersionedTable(spark, store or scratch_folder(spark, "socio-store"), upserts.SOCIO_SCHEMA)
     batches = _batches(socio)
     for batch in [batches[2], batches[0], batches[0], batches[1]]:
         upserts.upsert_socio(table, batch)
     return table.read()
 
 
-def upsert_call_years(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_call_years(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Merge the call table in three batches, in reverse order, one sent twice."""
     run = _run(spark, folder)
-    table = VersionedTable(spark, scratch_folder(spark, "call-year-store"), upserts.CALL_YEARS_SCHEMA)
+    table = VersionedTable(spark, store or scratch_folder(spark, "call-year-store"), upserts.CALL_YEARS_SCHEMA)
     batches = _batches(run.inputs.invite_calls)
     districts = materialize(run.districts)
     for batch in [batches[1], batches[2], batches[1], batches[0]]:
@@ -423,35 +520,35 @@ def upsert_call_years(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
-def upsert_person_screening_features(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_person_screening_features(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Merge the screening table in three batches, one sent again, each applied once."""
-    inputs = load_inputs(spark, folder)
-    table = VersionedTable(spark, scratch_folder(spark, "screening-store"), upserts.SCREENING_STATE_SCHEMA)
+    inputs = FolderInputs(spark, folder)
+    table = VersionedTable(spark, store or scratch_folder(spark, "screening-store"), upserts.SCREENING_STATE_SCHEMA)
     batches = _batches(inputs.screenings)
     for token, batch in [("b2", batches[2]), ("b0", batches[0]), ("b0", batches[0]), ("b1", batches[1])]:
         upserts.upsert_screenings(table, batch, token)
     return upserts.with_socio(table.read(), inputs.socio_status)
 
 
-def stream_call_years(spark: SparkSession, folder: str) -> DataFrame:
+def stream_call_years(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The call table read as a stream and merged into a stored per-person-year summary."""
     run = _run(spark, folder)
-    root = scratch_folder(spark, "stream-call-years")
+    root = store or scratch_folder(spark, "stream-call-years")
     calls = streams.read_stream(spark, folder, "invite_calls", CALL_COLUMNS)
     return streams.stream_call_years(calls, materialize(run.districts), f"{root}/store", f"{root}/checkpoint")
 
 
-def stream_quarantine_bad_calls(spark: SparkSession, folder: str) -> DataFrame:
+def stream_quarantine_bad_calls(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The call table read as a stream, unusable rows appended to a quarantine table."""
     run = _run(spark, folder)
-    root = scratch_folder(spark, "stream-quarantine")
+    root = store or scratch_folder(spark, "stream-quarantine")
     calls = streams.read_stream(spark, folder, "invite_calls", CALL_COLUMNS)
     return streams.stream_quarantine_bad_calls(calls, materialize(run.districts), f"{root}/store", f"{root}/checkpoint")
 
 
-def stream_person_screening_features(spark: SparkSession, folder: str) -> DataFrame:
+def stream_person_screening_features(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The screening table read as a stream and merged into stored per-person features."""
-    inputs = load_inputs(spark, folder)
-    root = scratch_folder(spark, "stream-screenings")
+    inputs = FolderInputs(spark, folder)
+    root = store or scratch_folder(spark, "stream-screenings")
     rows = streams.read_stream(spark, folder, "screenings", SCREENING_COLUMNS)
     return streams.stream_person_screening_features(rows, inputs.socio_status, f"{root}/store", f"{root}/checkpoint")

@@ -16,25 +16,25 @@ from pyspark.sql import functions as F
 from reachplan import config
 from reachplan.functions.columns import code_point_score
 from reachplan.operators import cleaning, encoding, features, lists, routing
-from reachplan.session import reuse
-from reachplan.sources.inputs import OutreachInputs, load_inputs
+from reachplan.session import materialize
+from reachplan.sources.inputs import FolderInputs, OutreachInputs
 
 
 class OutreachRun:
     """Every derived table of one outreach round."""
 
-    def __init__(self, inputs: OutreachInputs):
+    def __init__(self, inputs: OutreachInputs | FolderInputs):
         self.inputs = inputs
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "OutreachRun":
         """A run over the four Parquet inputs of one folder."""
-        return cls(load_inputs(spark, folder))
+        return cls(FolderInputs(spark, folder))
 
     @property
     def spark(self) -> SparkSession:
         """The session the inputs belong to."""
-        return self.inputs.screenings.sparkSession
+        return self.inputs.invite_roster.sparkSession
 
     # cleaning
     @cached_property
@@ -92,7 +92,7 @@ class OutreachRun:
     @cached_property
     def vocabulary(self) -> DataFrame:
         """Computed once per run: it fixes the feature layout and which districts can be scored."""
-        return reuse(features.district_vocabulary(self.training))
+        return materialize(features.district_vocabulary(self.training))
 
     @cached_property
     def training_vectors(self) -> DataFrame:
@@ -125,11 +125,23 @@ class OutreachRun:
     @cached_property
     def routed(self) -> DataFrame:
         """Computed once per run: the lists, the scores and the reports all read it."""
-        return reuse(routing.route_candidates(
+        return materialize(routing.route_candidates(
             self.inputs.invite_roster, self.person_features, self.latest_year,
             self.recent_state, self.vocabulary,
         ))
 
+    @cached_property
+    def regular_attenders(self) -> DataFrame:
+        """Regular attenders, who come before any rule on calls: screenings and roster decide."""
+        none = self.spark.createDataFrame([], "person_id string, edu int, eco int")
+        return routing.roster_regular_attenders(routing.route_candidates(
+            self.inputs.invite_roster,
+            cleaning.person_screening_features(self.inputs.screenings, none),
+            self.latest_year,
+            self.spark.createDataFrame([], "person_id string, recent_state int"),
+            self.spark.createDataFrame([], "district string"),
+        ))
+
     @cached_property
     def candidate_vectors(self) -> DataFrame:
         """Feature arrays of the model-routed persons."""

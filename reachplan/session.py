@@ -50,29 +50,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    """True when the session's context has a checkpoint folder."""
-    return not spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty()
-
-
 def materialize(df):
     """Compute a DataFrame once for repeated reads, cutting its lineage.
 
-    Uses a reliable checkpoint in the cluster's checkpoint folder when one is
-    set, so a lost executor re-reads the checkpoint instead of recomputing
-    the whole upstream plan; otherwise the rows are persisted in memory and
-    on disk.
+    The rows go to the cluster's checkpoint folder, so a lost executor reads
+    them again instead of recomputing the whole upstream plan. Unlike a cached
+    table, they belong to this DataFrame alone: a later read of the same input
+    paths sees the files that are there then.
     """
-    spark = df.sparkSession
-    if not has_checkpoint_dir(spark):
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-    if has_checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    out = df.persist()
-    out.count()
-    return out
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def broadcast_if_small(df, max_rows: int):
@@ -85,15 +72,3 @@ def broadcast_if_small(df, max_rows: int):
     from pyspark.sql import functions as F
 
     return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def reuse(df):
-    """Keep a DataFrame that several plans of one run read, computed once.
-
-    A lazy persist in memory and on disk: the first action fills it. Its
-    lineage is short, so a lost executor simply recomputes the lost
-    partitions; iterative steps use :func:`materialize` instead.
-    """
-    from pyspark import StorageLevel
-
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

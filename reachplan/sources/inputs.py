@@ -10,10 +10,13 @@ column is read as given and cast explicitly; nothing is cleaned here.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachplan.functions.columns import quoted
+
 # Required columns of each input, with their types after reading.
 SCREENING_COLUMNS = {
     "person_id": "string",
@@ -47,6 +50,8 @@ CSV_HEADER_NAMES = {
 }
 
 TABLE_NAMES = ("screenings", "socio_status", "invite_calls", "invite_roster")
+# Tables with free text in some column.
+FREE_TEXT = ("screenings", "invite_roster")
 REQUIRED = {
     "screenings": SCREENING_COLUMNS,
     "socio_status": SOCIO_COLUMNS,
@@ -73,6 +78,40 @@ class OutreachInputs:
         return getattr(self, name)
 
 
+class FolderInputs:
+    """The Parquet inputs of one folder, each read and checked when a job first needs it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+
+    def table(self, name: str) -> DataFrame:
+        """The input with the given table name."""
+        return getattr(self, name)
+
+    def _read(self, name: str) -> DataFrame:
+        return conform_table(self.spark.read.parquet(f"{self.folder}/{name}.parquet"), name)
+
+    @cached_property
+    def screenings(self) -> DataFrame:
+        """The screening history."""
+        return self._read("screenings")
+
+    @cached_property
+    def socio_status(self) -> DataFrame:
+        """Education and economic status."""
+        return self._read("socio_status")
+
+    @cached_property
+    def invite_calls(self) -> DataFrame:
+        """The invitation calls."""
+        return self._read("invite_calls")
+
+    @cached_property
+    def invite_roster(self) -> DataFrame:
+        """The persons to invite in this round."""
+        return self._read("invite_roster")
+
+
 def _typed(df: DataFrame, name: str, keep_extra: bool) -> DataFrame:
     required = REQUIRED[name]
     missing = [c for c in required if c not in df.columns]
@@ -85,13 +124,23 @@ def _typed(df: DataFrame, name: str, keep_extra: bool) -> DataFrame:
             c = c.try_cast(dtype) if dtype != "string" else c.cast("string")
         cols.append(c.alias(col))
     if keep_extra:
-        cols += [F.col(c).cast("string") for c in df.columns if c not in required]
+        cols += [F.col(quoted(c)).cast("string").alias(c) for c in df.columns if c not in required]
     return df.select(*cols)
 
 
 def _rename_headers(df: DataFrame) -> DataFrame:
-    mapping = {c: CSV_HEADER_NAMES[c] for c in df.columns if c in CSV_HEADER_NAMES}
-    return df.withColumnsRenamed(mapping) if mapping else df
+    """English column names; where two headers mean one column, the first filled one counts."""
+    sources: dict[str, list[str]] = {}
+    for c in df.columns:
+        sources.setdefault(CSV_HEADER_NAMES.get(c, c), []).append(c)
+    return df.select(
+        *[F.coalesce(*[F.col(quoted(c)) for c in own]).alias(name) for name, own in sources.items()]
+    )
+
+
+def conform_table(df: DataFrame, name: str) -> DataFrame:
+    """One input with its columns checked and typed; extra roster columns are kept."""
+    return _typed(_rename_headers(df), name, keep_extra=name == "invite_roster")
 
 
 def conform(tables: dict[str, DataFrame]) -> OutreachInputs:
@@ -100,10 +149,7 @@ def conform(tables: dict[str, DataFrame]) -> OutreachInputs:
     if absent:
         raise InputError(f"missing input(s): {', '.join(absent)}")
     return OutreachInputs(
-        **{
-            name: _typed(_rename_headers(tables[name]), name, keep_extra=name == "invite_roster")
-            for name in TABLE_NAMES
-        }
+        **{name: conform_table(tables[name], name) for name in TABLE_NAMES}
     )
 
 
@@ -136,7 +182,8 @@ def read_inputs(
         if fmt == "csv":
             reader = (
                 spark.read.option("header", True)
-                .option("multiLine", True)
+                # Addresses and notes may hold line breaks; the other files can be split over tasks.
+                .option("multiLine", name in FREE_TEXT)
                 .option("escape", '"')
                 .option("inferSchema", False)
             )

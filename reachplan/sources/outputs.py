@@ -10,12 +10,15 @@ is still written, with its header.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reachplan import config
+from reachplan.functions.columns import quoted
+from reachplan.operators.lists import RESULT_COLUMNS, ROSTER
 from reachplan.session import checkpoint_root, materialize
 
 CSV_WRITE_OPTIONS = {
@@ -43,7 +46,7 @@ CSV_READ_OPTIONS = {
 
 def list_columns(assigned: DataFrame, name: str) -> list[str]:
     """Columns of a written list: the roster columns, plus state on the unreachable list."""
-    roster = [c for c in assigned.columns if c not in ("list", "state", "reason")]
+    roster = [c for c in assigned.columns if c not in RESULT_COLUMNS]
     return roster + ["state"] if name == "unreachable" else roster
 
 
@@ -77,10 +80,30 @@ def write_lists(assigned: DataFrame, out_dir: str) -> DataFrame:
 def publish_lists(table: DataFrame, out_dir: str) -> DataFrame:
     """Write the six lists from an already materialized assignment table."""
     for name in config.LISTS:
-        write_list(table.where(F.col("list") == name).select(*list_columns(table, name)), f"{out_dir}/{name}")
+        write_list(list_rows(table, name), f"{out_dir}/{name}")
     return list_row_counts(table)
 
 
+def list_rows(table: DataFrame, name: str) -> DataFrame:
+    """The rows of one list as they are written, roster columns under their own names.
+
+    The call code of the unreachable list is named ``call_state`` if the roster
+    has a column ``state`` itself.
+    """
+    columns = list_columns(table, name)
+    own = [c.removeprefix(ROSTER) for c in columns]
+    if own.count("state") > 1:
+        own[-1] = "call_state"
+    rows = table.where(F.col("list") == name)
+    return rows.select(*[F.col(quoted(c)).alias(new) for c, new in zip(columns, own)])
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as a Parquet table of their own, in place of an earlier one, and return it."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def list_row_counts(assigned: DataFrame) -> DataFrame:
     """Rows per list, all six present."""
     spark = assigned.sparkSession
@@ -91,10 +114,16 @@ def list_row_counts(assigned: DataFrame) -> DataFrame:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _files(spark: SparkSession, path: str):
+    """The file system of a path, and a function that makes its path objects."""
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), make
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder is there."""
+    files, make = _files(spark, path)
+    return files.exists(make(path))
 
 
 def fingerprint(df: DataFrame) -> str:
@@ -110,39 +139,38 @@ def fingerprint(df: DataFrame) -> str:
     return "-".join(str(v or 0) for v in row)
 
 
-def write_lists_resumable(assigned: DataFrame, out_dir: str, run_key: str | None = None) -> DataFrame:
+def write_lists_resumable(assigned: DataFrame, out_dir: str) -> DataFrame:
     """Write the six lists so that a stopped run, started again, ends as one clean run.
 
-    Progress is kept under the checkpoint folder, in a place named after the
-    output folder and a fingerprint of the rows to write (or ``run_key``),
-    so a later round with other inputs starts afresh:
-
-    1. The assigned roster is staged once as Parquet; a restart reuses a
-       staged copy that finished (its ``_SUCCESS`` marker is present).
-    2. Each list is written from the staged copy. Spark's file committer
-       makes a list's files visible only when its job commits, and the
-       ``_SUCCESS`` marker appears last, so readers never see part of a list.
-    3. After a list is written, a small receipt with its row count is
-       stored; a restart skips lists that have a receipt and rewrites any
-       list that was interrupted.
-
-    The returned counts are read from the receipts, so they equal those of
-    an uninterrupted run.
+    The run is named after a fingerprint of the rows to write:
+
+    1. The assigned roster is staged once as Parquet in the checkpoint folder;
+       a restart reuses a staged copy that finished.
+    2. Each list is written beside its place, gets a hidden file with the run's
+       name, and is then moved into place as a whole. What was there before is
+       moved aside to a hidden folder, so readers see one complete list or,
+       for a moment, none.
+    3. A restart skips the lists in place that carry this run's name. A later
+       round replaced them, or replaces them, whatever was written before.
+
+    Returns the rows of each list.
     """
     spark = assigned.sparkSession
-    key = run_key or hashlib.sha256(f"{out_dir}|{fingerprint(assigned)}".encode("utf-8")).hexdigest()[:16]
-    state = f"{checkpoint_root(spark)}/outreach-lists-{key}"
-    staged_path = f"{state}/assigned"
-    if not _exists(spark, f"{staged_path}/_SUCCESS"):
+    key = hashlib.sha256(fingerprint(assigned).encode("utf-8")).hexdigest()[:16]
+    staged_path = f"{checkpoint_root(spark)}/outreach-lists-{key}/assigned"
+    if not exists(spark, f"{staged_path}/_SUCCESS"):
         assigned.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
+    files, make = _files(spark, out_dir)
     for name in config.LISTS:
-        receipt = f"{state}/receipts/{name}"
-        if _exists(spark, f"{receipt}/_SUCCESS"):
+        place, mark = f"{out_dir}/{name}", f"_run-{key}"
+        if exists(spark, f"{place}/{mark}"):
             continue
-        rows = staged.where(F.col("list") == name)
-        write_list(rows.select(*list_columns(staged, name)), f"{out_dir}/{name}")
-        count = spark.read.parquet(staged_path).where(F.col("list") == name).count()
-        spark.createDataFrame([(name, count)], "list string, rows bigint").write.mode("overwrite").parquet(receipt)
-    receipts = spark.read.parquet(*[f"{state}/receipts/{n}" for n in config.LISTS])
-    return receipts.select("list", "rows")
+        beside = f"{out_dir}/.{name}-{uuid.uuid4().hex[:12]}"
+        write_list(list_rows(staged, name), beside)
+        files.create(make(f"{beside}/{mark}")).close()
+        if files.exists(make(place)):
+            files.rename(make(place), make(f"{beside}-before"))
+        if not files.rename(make(beside), make(place)):
+            raise OSError(f"cannot move {beside} to {place}")
+    return list_row_counts(staged)

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reachplan.operators import cleaning
+from reachplan.sources.outputs import exists
 from reachplan.streaming import upserts
 from reachplan.streaming.store import VersionedTable
 
@@ -30,12 +31,11 @@ def _schema(columns: dict[str, str]) -> str:
 
 def read_stream(spark: SparkSession, folder: str, table: str, columns: dict[str, str],
                 files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of one input table from a folder."""
+    """Stream the Parquet files of one input table: a single file, or a folder of part files."""
     return (
         spark.readStream.schema(_schema(columns))
-        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{table}*.parquet")
         .select(*columns)
     )
 
@@ -75,10 +75,9 @@ def stream_quarantine_bad_calls(calls: DataFrame, districts: DataFrame, store_pa
 
     _run(calls, apply_batch, checkpoint)
     schema = "person_id string, area string, invite_items string, trace_time string, state string, reason string"
-    try:
-        return spark.read.schema(schema + ", batch_id long").parquet(store_path).drop("batch_id")
-    except Exception:
+    if not exists(spark, store_path):  # no batch has arrived yet
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema + ", batch_id long").parquet(store_path).drop("batch_id")
 
 
 def stream_person_screening_features(screenings: DataFrame, socio_status: DataFrame, store_path: str,

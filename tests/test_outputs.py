@@ -77,7 +77,7 @@ def test_new_inputs_into_the_same_folder_are_written(spark, assigned):
 
 def test_resume_after_a_stop_equals_one_run(spark, assigned, monkeypatch):
     clean_out, stopped_out = _fresh(), _fresh()
-    expected = dict(outputs.write_lists_resumable(assigned, clean_out, run_key=os.path.basename(clean_out)).collect())
+    expected = dict(outputs.write_lists_resumable(assigned, clean_out).collect())
 
     real = outputs.write_list
     written = []
@@ -89,13 +89,51 @@ def test_resume_after_a_stop_equals_one_run(spark, assigned, monkeypatch):
         real(rows, path)
 
     monkeypatch.setattr(outputs, "write_list", stop_after_three)
-    key = os.path.basename(stopped_out)
     with pytest.raises(RuntimeError):
-        outputs.write_lists_resumable(assigned, stopped_out, run_key=key)
+        outputs.write_lists_resumable(assigned, stopped_out)
     monkeypatch.setattr(outputs, "write_list", real)
-    got = dict(outputs.write_lists_resumable(assigned, stopped_out, run_key=key).collect())
+    got = dict(outputs.write_lists_resumable(assigned, stopped_out).collect())
     assert got == expected
     for name in config.LISTS:
         schema = assigned.select(*outputs.list_columns(assigned, name)).schema
         assert _rows(outputs.read_list(spark, f"{stopped_out}/{name}", schema)) == _rows(
             outputs.read_list(spark, f"{clean_out}/{name}", schema)), name
+
+
+def test_a_stop_inside_a_list_leaves_nothing_half_written(spark, assigned, monkeypatch):
+    out = _fresh()
+    real = outputs.write_list
+
+    def stop_half_way(rows, path):
+        real(rows.limit(1), path)
+        raise RuntimeError("stopped")  # simulated crash while a list is written
+
+    monkeypatch.setattr(outputs, "write_list", stop_half_way)
+    with pytest.raises(RuntimeError):
+        outputs.write_lists_resumable(assigned, out)
+    assert not [name for name in os.listdir(out) if not name.startswith(".")]
+
+
+def test_going_back_to_earlier_rows_writes_them_again(spark, assigned):
+    out, other = _fresh(), assigned.where(F.col("list") == "phone_first")
+    counts = [outputs.write_lists_resumable(rows, out).collect() for rows in (assigned, other, assigned)]
+    assert sorted(counts[0]) == sorted(counts[2])
+    schema = assigned.select(*outputs.list_columns(assigned, "sms")).schema
+    written = outputs.read_list(spark, f"{out}/sms", schema)
+    assert written.count() == assigned.where(F.col("list") == "sms").count() > 0
+
+
+def test_roster_columns_keep_their_names(spark):
+    routed = spark.createDataFrame([("P1", "unreachable", 1), ("P2", "model", None)],
+                                   "person_id string, reason string, recent_state int")
+    scores = spark.createDataFrame([("P2", 0.9)], "person_id string, prob double")
+    names = ["person_id", "first_flag", "reason", "list", "state", "prob", "a.b"]
+    roster = spark.createDataFrame([("P1", *"abcdef"), ("P2", *"ghijkl"), (None, *"mnopqr")], names)
+    table = lists.assign_lists(roster, routed, scores)
+    assert {r["person_id"]: r["list"] for r in table.collect()} == {
+        "P1": "unreachable", "P2": "phone_high", None: "unprocessable"}
+    assert outputs.list_rows(table, "phone_high").collect() == [("P2", *"ghijkl")]
+    assert outputs.list_rows(table, "phone_high").columns == names
+    assert outputs.list_rows(table, "unreachable").columns == [*names, "call_state"]
+    with pytest.raises(Exception, match="no route"):
+        lists.assign_lists(roster, routed.where("person_id = 'P1'"), scores).collect()

@@ -114,3 +114,12 @@ def test_folds_keep_label_ratio_and_repeat(vectors):
     assert sorted(map(tuple, folds.collect())) == sorted(map(tuple, again.collect()))
     by_key = sorted(folds.collect(), key=lambda r: r["person_id"])
     assert [r["fold"] for r in by_key[:10]] != [i % 5 for i in range(10)]
+
+
+def test_a_far_row_still_finds_its_neighbours(spark):
+    near = [(f"P{i}", 110, 1, _vector(61, 1, 0, 2, 1, 1, 1)) for i in range(7)]
+    rows = [*near, ("far", 110, 1, _vector(0, 30, 0, 2, 1, 1, 1))] + [
+        (f"Q{i}", 110, 0, _vector(50, 1, 0, 2, 1, 1, 1)) for i in range(9)]
+    vectors = spark.createDataFrame(rows, "person_id string, call_year int, label int, features array<double>")
+    found = sampling.nearest_minority_neighbours(vectors).where("person_id = 'far'").collect()
+    assert sorted(r.neighbour_person_id for r in found) == ["P0", "P1", "P2", "P3", "P4"]

@@ -97,3 +97,14 @@ def test_merges_in_any_order_are_idempotent(spark):
     assert upserts.upsert_screenings(store, screenings.where(sb == 0), "b0")
     merged = upserts.with_socio(store.read(), run.inputs.socio_status).drop("latest_exam_date")
     assert normalized(merged.collect()) == normalized(run.person_features.collect())
+
+
+def test_stream_reads_a_table_of_part_files(spark):
+    source, root = _fresh(), _fresh()
+    table = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "invite_calls.parquet"))
+    table.repartition(3).write.parquet(f"{source}/invite_calls.parquet")
+    calls = streams.read_stream(spark, source, "invite_calls", CALL_COLUMNS, files_per_batch=2)
+    query = calls.writeStream.format("parquet").option("checkpointLocation", f"{root}/ck").trigger(
+        availableNow=True).start(f"{root}/rows")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{root}/rows").count() == table.count()

@@ -114,8 +114,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             own[1], own[2] = min(own[1], ids[text]), max(own[2], ids[text])
         buckets = defaultdict(list)
         for passage, (mark, low, high) in found.items():
-            # Signed, as the columns are; the order doesn't matter.
-            buckets[mark % slots].append((passage, mark - (1 << 63), low, high))
+            # Half of the minimiser is enough to group by: texts decide what is equal.
+            buckets[mark % slots].append((passage, mark >> 32, low, high - low))
         packed = [squeezed(*map(list, zip(*entries))) for entries in buckets.values()]
         slot = pa.array([key[0].as_py()] * len(packed), pa.int64())
         return pa.Table.from_arrays(
@@ -129,7 +129,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             passages += own
             numbers.append(columns)
             origin.append(np.full(len(own), slot))
-        (mark, low, high), origin = np.concatenate(numbers, axis=1), np.concatenate(origin)
+        (mark, low, more), origin = np.concatenate(numbers, axis=1), np.concatenate(origin)
+        high = low + more
         order = np.argsort(mark, kind="stable")
         edges = np.flatnonzero(np.r_[True, np.diff(mark[order]) != 0, True])
         answers = defaultdict(list)

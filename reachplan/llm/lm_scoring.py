@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,9 +15,9 @@ from reachplan.llm.text import Words, mixed, word_blocks
 
 # Counts travel in parts of this many slots.
 PART = 4096
-# A model has a slot for about so many characters of the corpus, within these bounds.
-CHARS_PER_SLOT = 512
-LEAST_SLOTS, MOST_SLOTS = 1 << 16, 1 << 24
+# Slots of the vocabulary. A fixed number, so that what the tasks send grows with
+# the corpus and not with its square, and the models have a known size.
+SLOTS = 1 << 20
 # Weight of the single words when a pair is judged.
 BACK_OFF = 4.0
 
@@ -85,18 +84,15 @@ class NgramModel:
         return -np.log((np.minimum(seen, history) + BACK_OFF * alone) / (history + BACK_OFF))
 
 
-def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, target: DataFrame, slots: int = SLOTS) -> DataFrame:
     """How much better each text fits the target texts than the corpus as a whole.
 
     ``docs`` are (doc_id, text), ``target`` the ids (doc_id) of model texts
     among them. Both models are word-pair models over one vocabulary of hashed
-    slots, whose number follows the size of the corpus up to a fixed bound, and
-    count all their texts. Returns doc_id, n_words, target_loss,
-    background_loss (mean per word) and score, their difference: the lower, the
-    closer to the target. A text without words has losses and score 0.
+    ``slots`` (a power of two, at least ``PART``) and count all their texts.
+    Returns doc_id, n_words, target_loss, background_loss (mean per word) and
+    score, their difference: the lower, the closer to the target. A text without words has losses and score 0.
     """
-    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    slots = 1 << math.ceil(math.log2(min(MOST_SLOTS, max(LEAST_SLOTS, size / CHARS_PER_SLOT))))
     wanted = target.select("doc_id").distinct()
     counts = [count_ngrams(docs.join(wanted, "doc_id", "left_semi"), slots), count_ngrams(docs, slots)]
     models = [NgramModel(*(x.astype(np.float32) for x in own)) for own in counts]

@@ -19,6 +19,7 @@ from reachplan import config
 from reachplan.functions.columns import (
     call_state,
     call_year,
+    call_year_prefix,
     district_of,
     exam_year,
     invite_item,
@@ -95,62 +96,80 @@ def prepare_screenings(screenings: DataFrame, socio: DataFrame) -> DataFrame:
     )
 
 
-def screening_summary(screenings: DataFrame) -> DataFrame:
-    """One row per person: count, highest age, latest screening key, first year.
-
-    Every per-person screening feature comes from this one fused aggregate,
-    so jobs that need several of them (the area backfill, training and
-    routing) share one scan and one shuffle of the screenings. The latest
-    screening is the greatest (exam_date, district, result), nulls lowest;
-    ``max`` over that ordering is a partial aggregate, so persons with many
-    rows never gather them into one task.
+def screening_rows(screenings: DataFrame) -> DataFrame:
+    """Each screening row as a summary of itself, ready for :func:`merge_screenings`."""
+    year = exam_year("exam_date")
+    return screenings.select(
+        "person_id",
+        F.lit(1).cast("long").alias("exam_count"),
+        F.coalesce("age", F.lit(-1)).alias("age"),
+        F.col("exam_date").alias("latest_exam_date"),
+        district_of("address").alias("district"),
+        F.coalesce("result", F.lit(-1)).alias("latest_result"),
+        year.alias("first_exam_year"),
+        year.alias("last_exam_year"),
+    )
+
+
+def merge_screenings(summaries: DataFrame, *keys: str) -> DataFrame:
+    """Screening summaries merged per ``keys``: counts add up, the latest screening stays.
+
+    The latest screening is the greatest (exam_date, district, result), nulls
+    lowest; ``max`` over that ordering is a partial aggregate, so persons with
+    many rows never gather them into one task.
     """
-    rows = screenings.where(F.col("person_id").isNotNull()).select(
-        "person_id", "age", "exam_date", "result", district_of("address").alias("district")
+    latest = _ordered(F.col("latest_exam_date"), F.col("district"), F.col("latest_result"))
+    merged = summaries.groupBy(*keys).agg(
+        F.sum("exam_count").alias("exam_count"),
+        F.max("age").alias("age"),
+        F.max(latest).alias("k"),
+        F.min("first_exam_year").alias("first_exam_year"),
+        F.max("last_exam_year").alias("last_exam_year"),
     )
-    return rows.groupBy("person_id").agg(
-        F.count(F.lit(1)).alias("exam_count"),
-        F.max(F.coalesce("age", F.lit(-1))).alias("age"),
-        F.max(_ordered(F.col("exam_date"), F.col("district"), F.coalesce("result", F.lit(-1)))).alias("k"),
-        F.min(exam_year("exam_date")).alias("first_exam_year"),
+    return merged.select(
+        *keys, "exam_count", "age",
+        F.col("k.v0").alias("latest_exam_date"),
+        F.col("k.v1").alias("district"),
+        F.col("k.v2").alias("latest_result"),
+        "first_exam_year", "last_exam_year",
     )
 
 
+def screening_summary(screenings: DataFrame) -> DataFrame:
+    """One row per person: count, highest age, latest screening, first and last year.
+
+    Every per-person screening feature comes from this one aggregate, so jobs
+    that need several of them (the area backfill, training and routing) share
+    one scan and one shuffle of the screenings. Rows without a person share
+    one row, which only the latest year of the whole history reads.
+    """
+    return merge_screenings(screening_rows(screenings), "person_id")
+
+
 def latest_screening_per_person(screenings: DataFrame) -> DataFrame:
     """Date, district and result of each person's most recent screening."""
-    return screening_summary(screenings).select(
-        "person_id",
-        F.col("k.v0").alias("exam_date"),
-        F.col("k.v1").alias("district"),
-        F.col("k.v2").alias("result"),
+    return screening_summary(screenings.where(F.col("person_id").isNotNull())).select(
+        "person_id", F.col("latest_exam_date").alias("exam_date"), "district", F.col("latest_result").alias("result")
     )
 
 
-def person_screening_features(screenings: DataFrame, socio: DataFrame) -> DataFrame:
-    """Per-person screening summary shared by training and routing.
+def screening_features(summary: DataFrame, socio: DataFrame, *keys: str) -> DataFrame:
+    """Screening features per ``keys`` (person_id and others) from a screening summary.
 
-    The screenings are aggregated once per person before joining the socio
-    table, which is itself keyed by person; both sides arrive
-    hash-partitioned on the key.
+    The screenings are aggregated before they join the socio table, which is
+    itself keyed by person; both sides arrive hash-partitioned on the key.
     """
-    joined = screening_summary(screenings).join(socio, "person_id", "left")
+    joined = summary.where(F.col("person_id").isNotNull()).join(socio, "person_id", "left")
     return joined.select(
-        "person_id",
-        "exam_count",
-        "age",
-        F.col("k.v1").alias("district"),
-        F.col("k.v2").alias("latest_result"),
-        "first_exam_year",
+        *keys, "exam_count", "age", "district", "latest_result", "first_exam_year",
         *socio_codes(F.col("edu"), F.col("eco")),
     )
 
 
-def person_latest_district(screenings: DataFrame) -> DataFrame:
+def latest_districts(summary: DataFrame) -> DataFrame:
     """Each person's latest-screening district, for persons that have one."""
-    return (
-        screening_summary(screenings)
-        .where(F.col("k.v1").isNotNull())
-        .select("person_id", F.col("k.v1").alias("latest_district"))
+    return summary.where(F.col("person_id").isNotNull() & F.col("district").isNotNull()).select(
+        "person_id", F.col("district").alias("latest_district")
     )
 
 
@@ -303,64 +322,70 @@ def quarantine_bad_calls(calls: DataFrame, districts: DataFrame) -> DataFrame:
     return failed.unionByName(no_area)
 
 
-def collapse_calls(calls: DataFrame, districts: DataFrame) -> DataFrame:
-    """One row per (person_id, call_year) of the clean calls.
-
-    state and invite_item are the highest; call_area is the area of the row
-    with the greatest (trace_time, area). The call rows are reduced per
-    person-year *before* the backfill join: rows with and without an area are
-    summarised separately (a blank-area row's area would be the person's one
-    district, so only its greatest time matters), and the small summary is
-    joined to the districts. A hot key, such as the placeholder caller that
-    holds a tenth of all calls, is therefore merged map-side and never
-    reaches a join as rows.
-    """
-    typed = _typed_calls(calls).where(_passes_row_rules())
-    present = ~F.col("_blank_area")
-    blank = F.col("_blank_area")
-    summary = typed.groupBy(F.col("person_id"), F.col("_year").alias("call_year")).agg(
-        F.max(F.when(present, F.col("_state"))).alias("p_state"),
-        F.max(F.when(present, F.col("_item"))).alias("p_item"),
-        F.max(F.when(present, F.struct(F.col("trace_time").alias("t"), F.col("area").alias("a")))).alias("p_key"),
-        F.max(F.when(blank, F.col("_state"))).alias("b_state"),
-        F.max(F.when(blank, F.col("_item"))).alias("b_item"),
-        F.max(F.when(blank, F.col("trace_time"))).alias("b_time"),
-        F.max(blank.cast("int")).alias("has_blank"),
+def merge_calls(summaries: DataFrame) -> DataFrame:
+    """Call summaries merged per person and call year: highest codes, latest area."""
+    merged = summaries.groupBy("person_id", "call_year").agg(
+        F.max("state").alias("state"),
+        F.max("invite_item").alias("invite_item"),
+        F.max(F.struct("area_time", "area")).alias("k"),
+        F.max("blank_state").alias("blank_state"),
+        F.max("blank_item").alias("blank_item"),
+        F.max("blank_time").alias("blank_time"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
     )
-    joined = summary.join(districts, "person_id", "left")
-    use_blank = (F.col("has_blank") == 1) & F.col("latest_district").isNotNull()
-    b_key = F.when(use_blank, F.struct(F.col("b_time").alias("t"), F.col("latest_district").alias("a")))
-    key = F.greatest(F.col("p_key"), b_key)
-    return (
-        joined.where(F.col("p_key").isNotNull() | use_blank)
-        .select(
-            "person_id",
-            "call_year",
-            F.greatest("p_state", F.when(use_blank, F.col("b_state"))).alias("state"),
-            F.greatest("p_item", F.when(use_blank, F.col("b_item"))).alias("invite_item"),
-            key["a"].alias("call_area"),
-        )
+    return merged.select(
+        "person_id", "call_year", "state", "invite_item", "k.area_time", "k.area",
+        "blank_state", "blank_item", "blank_time", "first_year", "last_year",
     )
 
 
-def collapse_calls_with_time(calls: DataFrame, districts: DataFrame) -> DataFrame:
-    """As :func:`collapse_calls`, plus the trace_time of the row that gave call_area."""
-    typed = _typed_calls(calls).where(_passes_row_rules())
-    filled = _with_backfill(typed, districts).select(
+def call_summary(calls: DataFrame) -> DataFrame:
+    """One row per person and call year of the raw calls that pass the row rules.
+
+    Rows with and without an area are summarised apart: a blank area will be
+    the person's one district, so only the greatest time of such rows matters.
+    A hot key, such as the placeholder caller that holds a tenth of all calls,
+    is merged map-side and never reaches a join as rows. first_year and
+    last_year span the raw times; the calls that fail a rule share one row
+    without a person, which holds nothing else.
+    """
+    good, blank, year = F.col("_good"), F.col("_blank_area"), call_year_prefix("trace_time")
+    present, without = good & ~blank, good & blank
+    typed = _typed_calls(calls).withColumn("_good", _passes_row_rules())
+    return merge_calls(typed.select(
+        F.when(good, F.col("person_id")).alias("person_id"),
+        F.when(good, F.col("_year")).alias("call_year"),
+        F.when(present, F.col("_state")).alias("state"),
+        F.when(present, F.col("_item")).alias("invite_item"),
+        F.when(present, F.col("trace_time")).alias("area_time"),
+        F.when(present, F.col("area")).alias("area"),
+        F.when(without, F.col("_state")).alias("blank_state"),
+        F.when(without, F.col("_item")).alias("blank_item"),
+        F.when(without, F.col("trace_time")).alias("blank_time"),
+        year.alias("first_year"),
+        year.alias("last_year"),
+    ))
+
+
+def collapsed_calls(summary: DataFrame, districts: DataFrame) -> DataFrame:
+    """One row per (person_id, call_year) of the clean calls, from a call summary.
+
+    state and invite_item are the highest; call_area is the area of the row
+    with the greatest (trace_time, area), and area_trace_time that time. Calls
+    with a blank area count if ``districts`` has the person.
+    """
+    joined = summary.where(F.col("person_id").isNotNull()).join(districts, "person_id", "left")
+    filled = F.col("blank_time").isNotNull() & F.col("latest_district").isNotNull()
+    key = F.greatest(
+        F.when(F.col("area_time").isNotNull(), F.struct(F.col("area_time").alias("t"), F.col("area").alias("a"))),
+        F.when(filled, F.struct(F.col("blank_time").alias("t"), F.col("latest_district").alias("a"))),
+    )
+    return joined.where(F.col("area_time").isNotNull() | filled).select(
         "person_id",
-        F.col("_year").alias("call_year"),
-        F.col("_state").alias("state"),
-        F.col("_item").alias("invite_item"),
-        F.struct(
-            F.col("trace_time").alias("t"),
-            F.when(F.col("_blank_area"), F.col("_fill")).otherwise(F.col("area")).alias("a"),
-        ).alias("k"),
-    ).where(F.col("k.a").isNotNull())
-    return (
-        filled.groupBy("person_id", "call_year")
-        .agg(F.max("state").alias("state"), F.max("invite_item").alias("invite_item"), F.max("k").alias("k"))
-        .select(
-            "person_id", "call_year", "state", "invite_item",
-            F.col("k.a").alias("call_area"), F.col("k.t").alias("area_trace_time"),
-        )
+        "call_year",
+        F.greatest("state", F.when(filled, F.col("blank_state"))).alias("state"),
+        F.greatest("invite_item", F.when(filled, F.col("blank_item"))).alias("invite_item"),
+        key["a"].alias("call_area"),
+        key["t"].alias("area_trace_time"),
     )

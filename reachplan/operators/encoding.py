@@ -39,9 +39,11 @@ def _vectors(rows: DataFrame, vocabulary: DataFrame, keep: list[str]) -> DataFra
     return with_scalar(joined, width).select(*keep, features.alias("features"))
 
 
-def training_feature_vectors(training: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """person_id, call_year, label and the feature array of each training row."""
-    return _vectors(training, vocabulary, ["person_id", "call_year", "label"])
+def training_feature_vectors(
+    training: DataFrame, vocabulary: DataFrame, keep: tuple[str, ...] = ("person_id", "call_year", "label")
+) -> DataFrame:
+    """The columns to keep and the feature array of each labelled person-year."""
+    return _vectors(training, vocabulary, list(keep))
 
 
 def candidate_feature_vectors(routed: DataFrame, vocabulary: DataFrame) -> DataFrame:

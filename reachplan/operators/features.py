@@ -18,6 +18,7 @@ from reachplan.functions.columns import (
     outcome_label as label_of,
     regularity_threshold,
 )
+from reachplan.operators.cleaning import merge_screenings, screening_rows
 
 
 def latest_exam_year(screenings: DataFrame) -> DataFrame:
@@ -27,8 +28,13 @@ def latest_exam_year(screenings: DataFrame) -> DataFrame:
 
 def call_year_span(calls: DataFrame) -> DataFrame:
     """One row: first and last year of the raw call history and their span."""
-    y = call_year_prefix("trace_time")
-    return calls.agg(F.min(y).alias("first_year"), F.max(y).alias("last_year")).select(
+    year = call_year_prefix("trace_time")
+    return year_span(calls.select(year.alias("first_year"), year.alias("last_year")))
+
+
+def year_span(years: DataFrame) -> DataFrame:
+    """One row: the least first_year, the greatest last_year and their span."""
+    return years.agg(F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year")).select(
         "first_year", "last_year", (F.col("last_year") - F.col("first_year") + 1).alias("span")
     )
 
@@ -38,13 +44,13 @@ def with_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(scalar))
 
 
-def person_year_features(collapsed: DataFrame, person_features: DataFrame) -> DataFrame:
-    """Collapsed call years of screened persons with their screening features.
+def person_year_features(collapsed: DataFrame, known: DataFrame, *keys: str) -> DataFrame:
+    """Collapsed call years of screened persons with the features ``known`` per ``keys``.
 
     Both sides have at most one row per person and year, so the inner join on
     the person has no hot key even where the raw calls had one.
     """
-    joined = collapsed.join(person_features, "person_id", "inner")
+    joined = collapsed.join(known, list(keys), "inner")
     span = F.col("call_year") - F.col("first_exam_year")
     return joined.select(
         "person_id", "call_year", "state", "invite_item", "age", "district",
@@ -53,6 +59,18 @@ def person_year_features(collapsed: DataFrame, person_features: DataFrame) -> Da
     )
 
 
+def screenings_before_calls(collapsed: DataFrame, screenings: DataFrame) -> DataFrame:
+    """Screening summary per person and call year, from the screenings of earlier years only.
+
+    Screenings are merged per person and year first, so a person's call years
+    meet at most one row per earlier year. Undated screenings do not count.
+    """
+    dated = screening_rows(screenings).where("person_id is not null and first_exam_year is not null")
+    yearly = merge_screenings(dated.withColumn("exam_year", F.col("first_exam_year")), "person_id", "exam_year")
+    earlier = collapsed.select("person_id", "call_year").join(yearly, "person_id")
+    return merge_screenings(earlier.where("exam_year < call_year"), "person_id", "call_year")
+
+
 def outcome_label(person_years: DataFrame) -> DataFrame:
     """Willing (1) or not-now (0) label of each person-year, null otherwise."""
     return person_years.select("person_id", "call_year", "state", label_of("state").alias("label"))

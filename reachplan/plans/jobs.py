@@ -19,7 +19,7 @@ from reachplan import config
 from reachplan.functions.columns import quoted
 from reachplan.operators import cleaning, encoding, features, lists, model, reports, routing, sampling
 from reachplan.plans.outreach import OutreachRun
-from reachplan.session import checkpoint_root, materialize, scratch_folder
+from reachplan.session import broadcast_if_small, checkpoint_root, materialize, scratch_folder
 from reachplan.sources import outputs
 from reachplan.sources.inputs import (
     CALL_COLUMNS,
@@ -37,6 +37,11 @@ def _run(spark: SparkSession, folder: str) -> OutreachRun:
     return OutreachRun.from_folder(spark, folder)
 
 
+def _round(spark: SparkSession, folder: str) -> OutreachRun:
+    """A run for jobs that route or train: each input is summarised once, up front."""
+    return _run(spark, folder).summarised()
+
+
 # ------------------------------------------------------------ inputs, cleaning
 
 
@@ -129,12 +134,12 @@ def collapse_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_exam_year(spark: SparkSession, folder: str) -> DataFrame:
     """The latest screening year in the history, used as the current year."""
-    return _run(spark, folder).latest_year
+    return features.latest_exam_year(FolderInputs(spark, folder).screenings)
 
 
 def call_year_span(spark: SparkSession, folder: str) -> DataFrame:
     """First and last year of the raw call history and how many years it spans."""
-    return _run(spark, folder).call_span
+    return features.call_year_span(FolderInputs(spark, folder).invite_calls)
 
 
 def person_year_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +159,7 @@ def build_training_set(spark: SparkSession, folder: str) -> DataFrame:
 
 def district_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """The sorted districts of the training rows, which fix the district indicators."""
-    return _run(spark, folder).vocabulary
+    return _round(spark, folder).vocabulary
 
 
 def years_since_first_exam(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +188,7 @@ def candidate_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_roster(spark: SparkSession, folder: str) -> DataFrame:
     """Each roster person's single outreach reason by the ordered rules."""
-    return routing.route_roster(_run(spark, folder).routed)
+    return routing.route_roster(_round(spark, folder).routed)
 
 
 def first_screen_roster(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,7 +198,7 @@ def first_screen_roster(spark: SparkSession, folder: str) -> DataFrame:
 
 def incomplete_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Roster persons whose record is too thin for the later rules, with what is missing."""
-    return routing.incomplete_candidates(_run(spark, folder).routed)
+    return routing.incomplete_candidates(_round(spark, folder).routed)
 
 
 def roster_regular_attenders(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,17 +208,17 @@ def roster_regular_attenders(spark: SparkSession, folder: str) -> DataFrame:
 
 def unreachable_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Roster persons whose recent calls show a wrong number, a dead line or a death."""
-    return routing.unreachable_candidates(_run(spark, folder).routed)
+    return routing.unreachable_candidates(_round(spark, folder).routed)
 
 
 def refused_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Roster persons whose highest recent call outcome is a strong refusal."""
-    return routing.refused_candidates(_run(spark, folder).routed)
+    return routing.refused_candidates(_round(spark, folder).routed)
 
 
 def unseen_district_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Roster persons left for the model whose district never occurs in training."""
-    return routing.unseen_district_candidates(_run(spark, folder).routed)
+    return routing.unseen_district_candidates(_round(spark, folder).routed)
 
 
 # --------------------------------------------------------------------- lists
@@ -225,33 +230,33 @@ def _stand_in_assigned(run: OutreachRun) -> DataFrame:
 
 def build_outreach_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Every roster row with its list, using a key-derived stand-in score for the model split."""
-    return lists.outreach_lists(_stand_in_assigned(_run(spark, folder)))
+    return lists.outreach_lists(_stand_in_assigned(_round(spark, folder)))
 
 
 def band_scores(spark: SparkSession, folder: str) -> DataFrame:
     """High or low calling potential of model-routed persons at the 0.41 cut (stand-in score)."""
-    return lists.band_scores(_run(spark, folder).stand_in_scores)
+    return lists.band_scores(_round(spark, folder).stand_in_scores)
 
 
 def sms_list(spark: SparkSession, folder: str) -> DataFrame:
     """Roster rows to reach by text message, with the reason (regular or refused)."""
-    return lists.sms_list(_stand_in_assigned(_run(spark, folder)))
+    return lists.sms_list(_stand_in_assigned(_round(spark, folder)))
 
 
 def unprocessable_list(spark: SparkSession, folder: str) -> DataFrame:
     """Roster rows the rules and the model cannot handle, with the reason."""
-    return lists.unprocessable_list(_stand_in_assigned(_run(spark, folder)))
+    return lists.unprocessable_list(_stand_in_assigned(_round(spark, folder)))
 
 
 def unreachable_list(spark: SparkSession, folder: str) -> DataFrame:
     """Roster rows whose numbers failed, with the call code that shows it."""
-    return lists.unreachable_list(_stand_in_assigned(_run(spark, folder)))
+    return lists.unreachable_list(_stand_in_assigned(_round(spark, folder)))
 
 
 def write_outreach_lists(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the six lists (stand-in score) and return rows written per list."""
     out_dir = out_dir or scratch_folder(spark, "outreach-lists")
-    assigned = lists.outreach_lists(_stand_in_assigned(_run(spark, folder)))
+    assigned = lists.outreach_lists(_stand_in_assigned(_round(spark, folder)))
     return outputs.write_lists(assigned, out_dir)
 
 
@@ -262,7 +267,7 @@ def resume_outreach_lists(spark: SparkSession, folder: str, out_dir: str | None
     """
     place = hashlib.sha256(folder.encode("utf-8")).hexdigest()[:16]
     out_dir = out_dir or f"{checkpoint_root(spark)}/outreach-lists-of-{place}"
-    assigned = lists.outreach_lists(_stand_in_assigned(_run(spark, folder)))
+    assigned = lists.outreach_lists(_stand_in_assigned(_round(spark, folder)))
     return outputs.write_lists_resumable(assigned, out_dir)
 
 
@@ -271,13 +276,13 @@ def resume_outreach_lists(spark: SparkSession, folder: str, out_dir: str | None
 
 def outreach_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Persons and roster rows per routing reason, for checking a round before lists go out."""
-    run = _run(spark, folder)
+    run = _round(spark, folder)
     return reports.outreach_reason_counts(run.inputs.invite_roster, run.routed)
 
 
 def outreach_counts_by_district(spark: SparkSession, folder: str) -> DataFrame:
     """Routed persons per district and reason, for planning by area."""
-    return reports.outreach_counts_by_district(_run(spark, folder).routed)
+    return reports.outreach_counts_by_district(_round(spark, folder).routed)
 
 
 def call_outcomes_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,38 +325,38 @@ def training_label_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The feature array and label of each training person-year."""
-    return _run(spark, folder).training_vectors
+    return _round(spark, folder).training_vectors
 
 
 def candidate_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Feature arrays of the model-routed roster persons, in the training layout."""
-    return _run(spark, folder).candidate_vectors
+    return _round(spark, folder).candidate_vectors
 
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Each training row's fold (0-4), shuffled and keeping the label ratio."""
-    return _run(spark, folder).folds
+    return _round(spark, folder).folds
 
 
 def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Per-fold accuracy of a key-derived stand-in score at the 0.5 cut."""
-    run = _run(spark, folder)
+    run = _round(spark, folder)
     return model.holdout_accuracy(run.folds, model.stand_in_scores(run.training_vectors))
 
 
 def nearest_minority_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """For each rarer-label training row, its five nearest rows of that label."""
-    return sampling.nearest_minority_neighbours(_run(spark, folder).training_vectors)
+    return sampling.nearest_minority_neighbours(_round(spark, folder).training_vectors)
 
 
 def smote_oversample(spark: SparkSession, folder: str) -> DataFrame:
     """The training rows plus synthetic rarer-label rows that balance the labels."""
-    return sampling.smote_oversample(_run(spark, folder).training_vectors)
+    return sampling.smote_oversample(_round(spark, folder).training_vectors)
 
 
 def smote_oversample_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The same oversampling with neighbours from an approximate (LSH) search."""
-    return sampling.smote_oversample_approx(_run(spark, folder).training_vectors)
+    return sampling.smote_oversample_approx(_round(spark, folder).training_vectors)
 
 
 def _vectors_and_folds(run: OutreachRun, settings: config.ModelSettings) -> tuple[DataFrame, DataFrame]:
@@ -371,7 +376,7 @@ def _fit_last_fold(run: OutreachRun, settings: config.ModelSettings) -> tuple[mo
 def fit_outreach_model(spark: SparkSession, folder: str,
                        settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
     """Fit on folds 0-3 (oversampled) and return every training row's fold and prob."""
-    fitted, vectors, folds = _fit_last_fold(_run(spark, folder), settings)
+    fitted, vectors, folds = _fit_last_fold(_round(spark, folder), settings)
     tagged = vectors.join(folds.select("person_id", "call_year", "fold"), ["person_id", "call_year"])
     return model.score(fitted, tagged, ["person_id", "call_year", "fold", "label"])
 
@@ -379,7 +384,7 @@ def fit_outreach_model(spark: SparkSession, folder: str,
 def cross_validate_outreach_model(spark: SparkSession, folder: str,
                                   settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
     """Training and held-out accuracy of the oversampled boosted-tree model for each of five folds."""
-    vectors, folds = _vectors_and_folds(_run(spark, folder), settings)
+    vectors, folds = _vectors_and_folds(_round(spark, folder), settings)
     _, metrics = model.cross_validate(vectors, folds, settings)
     return metrics
 
@@ -387,7 +392,7 @@ def cross_validate_outreach_model(spark: SparkSession, folder: str,
 def score_roster(spark: SparkSession, folder: str,
                  settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
     """The fitted model's probability of a willing answer for each model-routed roster person."""
-    run = _run(spark, folder)
+    run = _round(spark, folder)
     fitted, _, _ = _fit_last_fold(run, settings)
     return model.score(fitted, run.candidate_vectors, ["person_id"])
 
@@ -395,7 +400,7 @@ def score_roster(spark: SparkSession, folder: str,
 def outreach_model_feature_importance(spark: SparkSession, folder: str,
                                       settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
     """Importance of each named feature in the outreach model, to explain the phone split."""
-    run = _run(spark, folder)
+    run = _round(spark, folder)
     fitted, _, _ = _fit_last_fold(run, settings)
     return model.feature_importance(fitted, run.vocabulary)
 
@@ -413,7 +418,7 @@ def triage_round(run: OutreachRun, out_dir: str,
 def triage_outreach(spark: SparkSession, folder: str, out_dir: str | None = None,
                     settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
     """The whole round: fit, score the model-routed persons, write and return the six lists."""
-    run = OutreachRun(load_inputs(spark, folder))
+    run = OutreachRun(load_inputs(spark, folder)).summarised()
     return lists.outreach_lists(triage_round(run, out_dir or scratch_folder(spark, "outreach-lists"), settings))
 
 
@@ -424,7 +429,8 @@ def triage_csv_files(spark: SparkSession, screenings: str, socio_status: str, in
 
     Returns every list row with its list and, on the unreachable list, the call code.
     """
-    run = OutreachRun(read_inputs(spark, screenings, socio_status, invite_calls, invite_roster, fmt="csv"))
+    inputs = read_inputs(spark, screenings, socio_status, invite_calls, invite_roster, fmt="csv")
+    run = OutreachRun(inputs).summarised()
     assigned = triage_round(run, out_dir, settings)
     read = []
     for name in config.LISTS:
@@ -443,7 +449,7 @@ def triage_with_kept_model(spark: SparkSession, folder: str, model_dir: str | No
 
     Returns each roster person's reason, list and, for the reason model, probability.
     """
-    run = _run(spark, folder)
+    run = _round(spark, folder)
     model_dir = model_dir or scratch_folder(spark, "outreach-model")
     if not outputs.exists(spark, f"{model_dir}/trees/metadata/_SUCCESS"):
         _fit_last_fold(run, settings)[0].save(model_dir)
@@ -458,7 +464,7 @@ def triage_with_kept_model(spark: SparkSession, folder: str, model_dir: str | No
 def list_changes_between_rounds(spark: SparkSession, folder: str,
                                 settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
     """Roster persons whose list differs from that of the latest earlier round, with the reason."""
-    run = _run(spark, folder)
+    run = _round(spark, folder)
     fitted, _, _ = _fit_last_fold(run, settings)
     scores = model.score(fitted, run.candidate_vectors, ["person_id"])
     past = spark.read.parquet(f"{folder}/past_lists.parquet")
@@ -468,12 +474,32 @@ def list_changes_between_rounds(spark: SparkSession, folder: str,
 def score_bands_by_district(spark: SparkSession, folder: str, cut: float = config.HIGH_POTENTIAL_CUT,
                             settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
     """High and low calling-potential persons per district, to plan phone capacity by area."""
-    run = _run(spark, folder)
+    run = _round(spark, folder)
     fitted, _, _ = _fit_last_fold(run, settings)
     scores = model.score(fitted, run.candidate_vectors, ["person_id"])
     return reports.score_bands_by_district(run.routed, lists.band_scores(scores, cut))
 
 
+def backtest_outreach_model(spark: SparkSession, folder: str,
+                            settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
+    """How a model of the earlier years scores the latest year's calls, from what was known then.
+
+    Returns each labelled person of the latest year whose district the earlier years have.
+    """
+    run = _run(spark, folder)
+    rows = materialize(features.with_scalar(features.build_training_set(run.person_years_as_known), run.latest_year))
+    earlier, latest = rows.where("call_year < latest_year"), rows.where("call_year = latest_year")
+    vocabulary = materialize(features.district_vocabulary(earlier))
+    vectors = encoding.training_feature_vectors(earlier, vocabulary)
+    fitted = model.fit_gbt(
+        sampling.smote_oversample(vectors, settings.smote_neighbours, settings.smote_seed), settings
+    )
+    known = broadcast_if_small(vocabulary.select("district"), config.MAX_BROADCAST_VOCABULARY)
+    keep = ("person_id", "exam_count", "label")
+    vectors = encoding.training_feature_vectors(latest.join(known, "district", "left_semi"), vocabulary, keep)
+    return model.score(fitted, vectors, list(keep))
+
+
 def calling_cut_tradeoff(spark: SparkSession, folder: str,
                          settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
     """Calls made and willing persons found at each score cut, on the fold the model never saw."""
@@ -530,6 +556,24 @@ def upsert_person_screening_features(spark: SparkSession, folder: str, store: st
     return upserts.with_socio(table.read(), inputs.socio_status)
 
 
+def refresh_outreach_routes(spark: SparkSession, folder: str, store: str | None = None,
+                            batch: str | None = None) -> DataFrame:
+    """Take the folder's new rows into the summaries kept at ``store``, then route its roster from those.
+
+    Call it for each folder of new rows with the same ``store``; earlier folders are not read again.
+    ``batch`` names the folder's rows (by default its path): sent again under that name, they count once.
+    """
+    inputs = FolderInputs(spark, folder)
+    history = upserts.StoredHistory(spark, store or scratch_folder(spark, "history"))
+    history.add_screenings(inputs.screenings, batch or folder)
+    history.add_socio(inputs.socio_status)
+    history.add_calls(inputs.invite_calls)
+    run = OutreachRun.from_summaries(
+        inputs.invite_roster, history.screenings.read(), history.socio.read(), history.calls.read()
+    )
+    return routing.route_roster(run.routed)
+
+
 def stream_call_years(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The call table read as a stream and merged into a stored per-person-year summary."""
     run = _run(spark, folder)

@@ -36,12 +36,38 @@ class OutreachRun:
         """The session the inputs belong to."""
         return self.inputs.invite_roster.sparkSession
 
-    # cleaning
+    @classmethod
+    def from_summaries(cls, roster: DataFrame, screenings: DataFrame, socio: DataFrame,
+                       calls: DataFrame) -> "OutreachRun":
+        """A run over kept summaries: it can route and score, but has no raw rows."""
+        run = cls(OutreachInputs(None, None, None, roster))
+        run.screening_summary, run.socio, run.call_summary = screenings, socio, calls
+        return run
+
+    def summarised(self) -> "OutreachRun":
+        """Compute the summaries now, once, for jobs that read them again and again."""
+        self.screening_summary = materialize(self.screening_summary)
+        self.socio = materialize(self.socio)
+        self.call_summary = materialize(self.call_summary)
+        return self
+
+    # summaries of the raw inputs: all later tables but the row-level ones come from these
     @cached_property
     def socio(self) -> DataFrame:
         """One (edu, eco) per person."""
         return cleaning.socio_per_person(self.inputs.socio_status)
 
+    @cached_property
+    def screening_summary(self) -> DataFrame:
+        """One row per person of the screenings."""
+        return cleaning.screening_summary(self.inputs.screenings)
+
+    @cached_property
+    def call_summary(self) -> DataFrame:
+        """One row per person and call year of the calls, before areas are filled."""
+        return cleaning.call_summary(self.inputs.invite_calls)
+
+    # cleaning
     @cached_property
     def prepared_screenings(self) -> DataFrame:
         """Screening rows with district, year and socio codes."""
@@ -50,12 +76,12 @@ class OutreachRun:
     @cached_property
     def person_features(self) -> DataFrame:
         """Per-person screening features."""
-        return cleaning.person_screening_features(self.inputs.screenings, self.socio)
+        return cleaning.screening_features(self.screening_summary, self.socio, "person_id")
 
     @cached_property
     def districts(self) -> DataFrame:
         """Each person's latest-screening district, for the call-area backfill."""
-        return cleaning.person_latest_district(self.inputs.screenings)
+        return cleaning.latest_districts(self.screening_summary)
 
     @cached_property
     def clean_calls(self) -> DataFrame:
@@ -65,24 +91,32 @@ class OutreachRun:
     @cached_property
     def collapsed_calls(self) -> DataFrame:
         """Clean calls collapsed per person and call year."""
-        return cleaning.collapse_calls(self.inputs.invite_calls, self.districts)
+        return cleaning.collapsed_calls(self.call_summary, self.districts).drop("area_trace_time")
 
     # scalars
     @cached_property
     def latest_year(self) -> DataFrame:
         """One row: the latest screening year."""
-        return features.latest_exam_year(self.inputs.screenings)
+        return self.screening_summary.agg(F.max("last_exam_year").alias("latest_year"))
 
     @cached_property
     def call_span(self) -> DataFrame:
         """One row: the span of the raw call history."""
-        return features.call_year_span(self.inputs.invite_calls)
+        return features.year_span(self.call_summary)
 
     # training
     @cached_property
     def person_years(self) -> DataFrame:
         """Collapsed call years of screened persons with their features."""
-        return features.person_year_features(self.collapsed_calls, self.person_features)
+        return features.person_year_features(self.collapsed_calls, self.person_features, "person_id")
+
+    @cached_property
+    def person_years_as_known(self) -> DataFrame:
+        """The same with only what was known of the person before each call year."""
+        keys = ("person_id", "call_year")
+        earlier = features.screenings_before_calls(self.collapsed_calls, self.inputs.screenings)
+        known = cleaning.screening_features(earlier, self.socio, *keys)
+        return features.person_year_features(self.collapsed_calls, known, *keys)
 
     @cached_property
     def training(self) -> DataFrame:
@@ -136,7 +170,7 @@ class OutreachRun:
         none = self.spark.createDataFrame([], "person_id string, edu int, eco int")
         return routing.roster_regular_attenders(routing.route_candidates(
             self.inputs.invite_roster,
-            cleaning.person_screening_features(self.inputs.screenings, none),
+            cleaning.screening_features(self.screening_summary, none, "person_id"),
             self.latest_year,
             self.spark.createDataFrame([], "person_id string, recent_state int"),
             self.spark.createDataFrame([], "district string"),

@@ -10,11 +10,10 @@ records each batch's token and skips a batch it has already applied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from reachplan.functions.columns import district_of, exam_year
 from reachplan.operators import cleaning
 from reachplan.streaming.store import VersionedTable
 
@@ -34,7 +33,11 @@ CALL_YEARS_SCHEMA = _schema(
 )
 SCREENING_STATE_SCHEMA = _schema(
     "person_id string, exam_count bigint, age int, latest_exam_date string, district string, "
-    "latest_result int, first_exam_year int"
+    "latest_result int, first_exam_year int, last_exam_year int"
+)
+CALL_STATE_SCHEMA = _schema(
+    "person_id string, call_year int, state int, invite_item int, area_time string, area string, "
+    "blank_state int, blank_item int, blank_time string, first_year int, last_year int"
 )
 
 
@@ -68,62 +71,47 @@ def merge_call_years(stored: DataFrame, batch_summary: DataFrame) -> DataFrame:
 
 def upsert_call_years(table: VersionedTable, batch: DataFrame, districts: DataFrame) -> None:
     """Clean a batch of raw call rows and merge it into the stored call-year table."""
-    summary = cleaning.collapse_calls_with_time(batch, districts)
+    summary = cleaning.collapsed_calls(cleaning.call_summary(batch), districts)
     table.commit(merge_call_years(table.read(), summary))
 
 
-def screening_summary(batch: DataFrame) -> DataFrame:
-    """Per-person mergeable screening summary of a batch of raw screening rows."""
-    rows = batch.where(F.col("person_id").isNotNull())
-    key = F.struct(
-        F.col("exam_date").isNotNull().alias("h0"), F.col("exam_date").alias("v0"),
-        district_of("address").isNotNull().alias("h1"), district_of("address").alias("v1"),
-        F.lit(True).alias("h2"), F.coalesce("result", F.lit(-1)).alias("v2"),
-    )
-    return rows.groupBy("person_id").agg(
-        F.count(F.lit(1)).alias("exam_count"),
-        F.max(F.coalesce("age", F.lit(-1))).alias("age"),
-        F.max(key).alias("k"),
-        F.min(exam_year("exam_date")).alias("first_exam_year"),
-    ).select(
-        "person_id", "exam_count", "age", F.col("k.v0").alias("latest_exam_date"),
-        F.col("k.v1").alias("district"), F.col("k.v2").alias("latest_result"), "first_exam_year",
-    )
-
-
-def merge_screening_summaries(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge stored and incoming per-person screening summaries: counts add, age max, first year min, latest key max."""
-    both = stored.unionByName(incoming)
-    key = F.struct(
-        F.col("latest_exam_date").isNotNull().alias("h0"), F.col("latest_exam_date").alias("v0"),
-        F.col("district").isNotNull().alias("h1"), F.col("district").alias("v1"),
-        F.col("latest_result").alias("v2"),
-    )
-    return both.groupBy("person_id").agg(
-        F.sum("exam_count").alias("exam_count"),
-        F.max("age").alias("age"),
-        F.max(key).alias("k"),
-        F.min("first_exam_year").alias("first_exam_year"),
-    ).select(
-        "person_id", F.col("exam_count").cast("long"), "age", F.col("k.v0").alias("latest_exam_date"),
-        F.col("k.v1").alias("district"), F.col("k.v2").alias("latest_result"), "first_exam_year",
-    )
-
-
 def upsert_screenings(table: VersionedTable, batch: DataFrame, token: str) -> bool:
     """Merge a batch of raw screening rows once; False when the token was applied already."""
     if token in table.applied_tokens():
         return False
-    table.commit(merge_screening_summaries(table.read(), screening_summary(batch)), token)
+    both = table.read().unionByName(cleaning.screening_summary(batch))
+    table.commit(cleaning.merge_screenings(both, "person_id"), token)
     return True
 
 
 def with_socio(summary: DataFrame, socio_status: DataFrame) -> DataFrame:
     """Stored screening summary with edu and eco, in the person-feature layout."""
     socio = cleaning.socio_per_person(socio_status)
-    joined = summary.join(socio, "person_id", "left")
-    return joined.select(
-        "person_id", "exam_count", "age", "district", "latest_result", "first_exam_year",
-        *cleaning.socio_codes(F.col("edu"), F.col("eco")),
-        "latest_exam_date",
-    )
+    features = cleaning.screening_features(summary, socio, "person_id", "latest_exam_date")
+    return features.select(*[c for c in features.columns if c != "latest_exam_date"], "latest_exam_date")
+
+
+class StoredHistory:
+    """Summaries of every screening, socio and call row that has arrived, kept at ``path``.
+
+    Later processes take them up again. Calls keep rows with a blank area
+    apart, as whether those count depends on the latest screening known when
+    the roster is routed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.screenings = VersionedTable(spark, f"{path}/screenings", SCREENING_STATE_SCHEMA)
+        self.socio = VersionedTable(spark, f"{path}/socio_status", SOCIO_SCHEMA)
+        self.calls = VersionedTable(spark, f"{path}/invite_calls", CALL_STATE_SCHEMA)
+
+    def add_screenings(self, batch: DataFrame, token: str) -> None:
+        """Take in raw screening rows; a batch sent again under its token changes nothing."""
+        upsert_screenings(self.screenings, batch, token)
+
+    def add_socio(self, batch: DataFrame) -> None:
+        """Take in raw socio rows; repeats change nothing, as the greatest pair stays."""
+        upsert_socio(self.socio, batch)
+
+    def add_calls(self, batch: DataFrame) -> None:
+        """Take in raw call rows; repeats change nothing, as only maxima are kept."""
+        self.calls.commit(cleaning.merge_calls(self.calls.read().unionByName(cleaning.call_summary(batch))))

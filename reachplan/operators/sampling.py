@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -189,13 +190,15 @@ def _neighbours_of(rows: DataFrame, k: int) -> DataFrame:
     radius = radii[0]
     for r in radii[1:]:
         radius = radius.unionByName(r)
-    return _rank_neighbours(rows, groups, radius, k, widths)
+    # A vector with enough rows of its own meets no other.
+    alone = own.select("key", F.col("key").alias("nb"), F.col("radius").alias("distance"))
+    searched = radius.where(F.col("radius") > 0)
+    return _rank_neighbours(rows, alone.unionByName(_pairs_within(searched, groups, widths)), k)
 
 
-def _rank_neighbours(rows: DataFrame, groups: DataFrame, radius: DataFrame, k: int, widths: list[int]) -> DataFrame:
+def _rank_neighbours(rows: DataFrame, near: DataFrame, k: int) -> DataFrame:
+    """The k nearest rows of each row, given the pairs (key, nb, distance) of near vectors, itself included."""
     reps = _top_rows_per_vector(rows, k + 1)
-    # Vector pairs within each vector's radius, including the vector itself.
-    near = _pairs_within(radius, groups, widths)
     candidates = (
         rows.join(near, "key")
         .join(
@@ -335,65 +338,72 @@ def smote_oversample(
     return originals.unionByName(synthetic)
 
 
+def _place(key: Column, line: int, seed: int) -> Column:
+    """Where a random line meets a vector, from its compact key.
+
+    A one-hot block adds the line's own random number for its level.
+    """
+    draw = random.Random(seed * 1000 + line)
+    numeric = sum(key[f"n{i}"] * F.lit(draw.gauss(0, 1)) for i in range(_NUMERIC))
+    levels = [
+        F.when(key[c] == 0, 0.0).otherwise((_unit_draw(seed, f"{line}{c}", key[c]) - 0.5) * math.sqrt(12))
+        for c in ("d", "e", "o")
+    ]
+    return sum(levels, numeric)
+
+
+def near_vectors(groups: DataFrame, k: int, lines: int, stretch: float, seed: int) -> DataFrame:
+    """Pairs (key, nb, distance) of distinct vectors close on random lines, and each with itself.
+
+    Each line is cut into stretches; the vectors in one are sorted along the
+    next line and paired with the ``k`` that follow. A vector so has at most
+    2 * k * lines partners, however many vectors there are; the k nearest stay.
+    """
+    key = F.col("key")
+    places = F.array(*[
+        F.struct(
+            F.lit(line).alias("line"),
+            F.floor(_place(key, line, seed) / stretch).alias("stretch"),
+            _place(key, line + 1, seed).alias("at"),
+        )
+        for line in range(lines)
+    ])
+    along = Window.partitionBy("line", "stretch").orderBy("at", "key")
+    following = F.array(*[F.lead("key", i).over(along) for i in range(1, k + 1)])
+    pairs = (
+        groups.select("key", F.inline(places))
+        .select("key", following.alias("nbs"))
+        .select("key", F.explode("nbs").alias("nb"))
+        .where(F.col("nb").isNotNull())
+    )
+    both = pairs.union(pairs.select("nb", "key")).distinct().withColumn("distance", _key_distance("key", "nb"))
+    nearest = Window.partitionBy("key").orderBy("distance", "nb")
+    both = both.withColumn("_r", F.row_number().over(nearest)).where(F.col("_r") <= k).drop("_r")
+    return both.unionByName(groups.select("key", key.alias("nb"), F.lit(0.0).alias("distance")))
+
+
 def approximate_minority_neighbours(
     vectors: DataFrame,
     k: int = config.DEFAULT_MODEL.smote_neighbours,
-    bucket_length: float = 2.0,
-    tables: int = 3,
+    lines: int = 4,
+    stretch: float = 2.0,
     seed: int = config.DEFAULT_MODEL.smote_seed,
 ) -> DataFrame:
-    """Neighbours of minority rows from locality-sensitive hashing.
+    """Neighbours of minority rows from random projections (locality-sensitive hashing).
 
-    Distinct vectors are hashed with MLlib's BucketedRandomProjectionLSH and
-    joined within hash buckets (approxSimilarityJoin); identical vectors are
-    merged first so a common vector does not fill a bucket. A vector may find
-    fewer than k neighbours.
+    Identical vectors are merged first, so a common vector fills no stretch.
+    A row may miss some of its nearest neighbours, and a vector alone on every
+    line finds fewer than k.
     """
-    from pyspark.ml.feature import BucketedRandomProjectionLSH
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-
-    vectors = materialize(vectors)
     n0, n1 = label_counts(vectors)
-    minority = minority_label(n0, n1)
-    rows = vectors.where(F.col("label") == minority).select("person_id", "call_year", "features")
-    groups = rows.groupBy("features").agg(F.count(F.lit(1)).alias("cnt"))
-    as_vec = groups.select("features", array_to_vector("features").alias("v"))
-    lsh = BucketedRandomProjectionLSH(
-        inputCol="v", outputCol="h", bucketLength=bucket_length, numHashTables=tables, seed=seed
-    ).fit(as_vec)
-    joined = lsh.approxSimilarityJoin(as_vec, as_vec, float("inf"), distCol="distance")
-    near = joined.select(
-        vector_to_array(F.col("datasetA.v")).alias("features"),
-        vector_to_array(F.col("datasetB.v")).alias("nb"),
-        "distance",
-    )
-    keyed = rows.withColumnRenamed("features", "key")
-    reps = _top_rows_per_vector(keyed, k + 1)
-    candidates = (
-        keyed.join(near.withColumnRenamed("features", "key"), "key")
-        .join(
-            reps.select(
-                F.col("key").alias("nb"),
-                F.col("person_id").alias("neighbour_person_id"),
-                F.col("call_year").alias("neighbour_call_year"),
-            ),
-            "nb",
-        )
-        .where(~((F.col("person_id") == F.col("neighbour_person_id")) & (F.col("call_year") == F.col("neighbour_call_year"))))
-    )
-    ranked = candidates.withColumn(
-        "rank",
-        F.row_number().over(
-            Window.partitionBy("person_id", "call_year").orderBy("distance", "neighbour_person_id", "neighbour_call_year")
-        ),
-    ).where(F.col("rank") <= k)
-    return ranked.select(
-        "person_id", "call_year", F.col("rank").cast("int"), "neighbour_person_id",
-        F.col("neighbour_call_year").cast("int"), "distance",
-    )
+    rows = vectors.where(F.col("label") == minority_label(n0, n1))
+    rows = materialize(rows.select("person_id", "call_year", compact_key(F.col("features")).alias("key")))
+    groups = materialize(rows.select("key").distinct())
+    return _rank_neighbours(rows, near_vectors(groups, k, lines, stretch, seed), k)
 
 
 def smote_oversample_approx(vectors: DataFrame, k: int = config.DEFAULT_MODEL.smote_neighbours,
                             seed: int = config.DEFAULT_MODEL.smote_seed) -> DataFrame:
     """SMOTE with neighbours from the approximate search."""
+    vectors = materialize(vectors)
     return smote_oversample(vectors, k, seed, neighbours=approximate_minority_neighbours(vectors, k))

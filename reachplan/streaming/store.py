@@ -10,6 +10,7 @@ sent again after a stop can be recognised and skipped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -48,21 +49,21 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/version={versions[-1]}/data")
 
-    def applied_tokens(self) -> set[str]:
+    def _tokens(self) -> DataFrame:
         """Tokens of the batches merged into the newest version."""
         versions = self.versions()
         if not versions:
-            return set()
-        rows = self.spark.read.parquet(f"{self.path}/version={versions[-1]}/tokens").collect()
-        return {r["token"] for r in rows}
+            return self.spark.createDataFrame([], "token string")
+        return self.spark.read.schema("token string").parquet(f"{self.path}/version={versions[-1]}/tokens")
+
+    def has_applied(self, token: str) -> bool:
+        """Whether the batch of that token is merged already."""
+        return not self._tokens().where(F.col("token") == token).isEmpty()
 
     def commit(self, table: DataFrame, token: str | None = None) -> None:
         """Write ``table`` as the next version, recording the batch token."""
         versions = self.versions()
-        nxt = (versions[-1] + 1) if versions else 0
-        tokens = sorted(self.applied_tokens() | ({token} if token is not None else set()))
-        base = f"{self.path}/version={nxt}"
-        self.spark.createDataFrame([(t,) for t in tokens], "token string").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{base}/tokens")
+        base = f"{self.path}/version={versions[-1] + 1 if versions else 0}"
+        new = self.spark.createDataFrame([(token,)] if token is not None else [], "token string")
+        self._tokens().union(new).coalesce(1).write.mode("overwrite").parquet(f"{base}/tokens")
         table.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(f"{base}/data")

@@ -77,7 +77,7 @@ def upsert_call_years(table: VersionedTable, batch: DataFrame, districts: DataFr
 
 def upsert_screenings(table: VersionedTable, batch: DataFrame, token: str) -> bool:
     """Merge a batch of raw screening rows once; False when the token was applied already."""
-    if token in table.applied_tokens():
+    if table.has_applied(token):
         return False
     both = table.read().unionByName(cleaning.screening_summary(batch))
     table.commit(cleaning.merge_screenings(both, "person_id"), token)

@@ -102,6 +102,20 @@ def test_approximate_smote_balances(vectors):
     assert counts[0] == counts[1]
 
 
+def test_approximate_search_is_near_the_exact_one_with_few_pairs(vectors):
+    exact = sampling.nearest_minority_neighbours(vectors)
+    approx = sampling.approximate_minority_neighbours(vectors)
+    keys = ["person_id", "call_year", "rank"]
+    both = exact.join(approx.select(*keys, F.col("distance").alias("found")), keys)
+    assert both.count() >= 0.9 * exact.count()
+    assert both.where("found < distance - 1e-9").isEmpty()
+    best, found = both.agg(F.avg("distance"), F.avg("found")).first()
+    assert found <= 2 * best + 0.5
+    groups = vectors.select(sampling.compact_key(F.col("features")).alias("key")).distinct()
+    pairs = sampling.near_vectors(groups, 5, 4, 2.0, 42)
+    assert pairs.count() <= 6 * groups.count()
+
+
 def test_folds_keep_label_ratio_and_repeat(vectors):
     folds = encoding.stratified_folds(vectors, buckets=4)
     sizes = {}

@@ -6,7 +6,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from reachplan.operators import cleaning
+from reachplan.operators import cleaning, features, routing
+from reachplan.plans import jobs
 from reachplan.plans.outreach import OutreachRun
 from reachplan.sources.inputs import CALL_COLUMNS, SCREENING_COLUMNS
 from reachplan.streaming import streams, upserts
@@ -108,3 +109,35 @@ def test_stream_reads_a_table_of_part_files(spark):
         availableNow=True).start(f"{root}/rows")
     query.awaitTermination()
     assert spark.read.parquet(f"{root}/rows").count() == table.count()
+
+
+def test_routes_from_kept_summaries_equal_the_whole_tables(spark):
+    folder = os.path.join(data_dir(), "odd")
+    store = _fresh()
+    tables = {t: spark.read.parquet(f"{folder}/{t}.parquet") for t in ("screenings", "socio_status", "invite_calls")}
+    arrivals = []
+    for part in (0, 1):
+        out = _fresh()
+        arrivals.append(out)
+        for number, (name, table) in enumerate(tables.items()):
+            # Calls arrive before the screenings that fill their blank areas.
+            mine = F.pmod(F.xxhash64(*table.columns), F.lit(4)) < (1 if number == 0 else 3)
+            table.where(mine if part == 0 else ~mine).write.parquet(f"{out}/{name}.parquet")
+        spark.read.parquet(f"{folder}/invite_roster.parquet").write.parquet(f"{out}/invite_roster.parquet")
+    for arrived in (arrivals[0], arrivals[0], arrivals[1]):
+        routes = jobs.refresh_outreach_routes(spark, arrived, store)
+    expected = routing.route_roster(OutreachRun.from_folder(spark, folder).routed)
+    assert normalized(routes.collect()) == normalized(expected.collect())
+
+
+def test_only_screenings_before_a_call_year_count(spark):
+    screenings = spark.createDataFrame(
+        [("A", 50, None, "1080301", 1), ("A", 51, None, "1080301", 2), ("A", 53, None, "1100101", 0),
+         ("A", 60, None, None, 0), (None, 40, None, "1050101", 0), ("B", 30, None, "1100101", 0)],
+        "person_id string, age int, address string, exam_date string, result int",
+    )
+    calls = spark.createDataFrame([("A", 108), ("A", 110), ("A", 111), ("B", 110), ("C", 111)],
+                                  "person_id string, call_year int")
+    got = features.screenings_before_calls(calls, screenings)
+    rows = got.select("person_id", "call_year", "exam_count", "age", "latest_result", "first_exam_year").collect()
+    assert sorted(map(tuple, rows)) == [("A", 110, 2, 51, 2, 108), ("A", 111, 3, 53, 0, 108)]

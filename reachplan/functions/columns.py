@@ -42,7 +42,7 @@ def stripped(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     """True for null, empty or all-white-space text."""
     c = _col(c)
-    return c.isNull() | (stripped(c) == "")
+    return c.isNull() | _only(c, WHITE_SPACE)
 
 
 def _only(text: Column, chars: str) -> Column:
@@ -50,17 +50,23 @@ def _only(text: Column, chars: str) -> Column:
     return F.translate(text, chars, "") == F.lit("")
 
 
+def _bare(text: Column, chars: str) -> Column:
+    """The stripped text if it then holds no character outside ``chars``, else null.
+
+    Stripping costs more than the check, so texts that need none skip it.
+    """
+    return F.when(_only(text, chars), text).when(_only(stripped(text), chars), stripped(text))
+
+
 def _truncated_number(text: Column) -> Column:
     """The decimal number in the text truncated toward zero to an int; null otherwise.
 
     A character check plus a cast is much cheaper than a regular expression
     and accepts the same texts: special values such as NaN, Infinity or hex
     floats fail the character check, and a value too large for an int (an
-    infinite one included) fails the integer cast. Each step uses its input
-    once, so the generated code parses the text once.
+    infinite one included) fails the integer cast.
     """
-    text = stripped(text)
-    return F.when(_only(text, _DECIMAL_CHARS), text).try_cast("double").try_cast("int")
+    return _bare(text, _DECIMAL_CHARS).try_cast("double").try_cast("int")
 
 
 def district_of(address: Column | str) -> Column:
@@ -70,8 +76,7 @@ def district_of(address: Column | str) -> Column:
 
 def exam_year(exam_date: Column | str) -> Column:
     """ROC year from the first three characters of a screening date, when they are a whole number."""
-    text = stripped(F.substring(_col(exam_date), 1, 3))
-    return F.when(_only(text, _WHOLE_CHARS), text.try_cast("int"))
+    return _bare(F.substring(_col(exam_date), 1, 3), _WHOLE_CHARS).try_cast("int")
 
 
 def call_year(trace_time: Column | str) -> Column:
@@ -89,8 +94,7 @@ def call_year(trace_time: Column | str) -> Column:
 
 def call_year_prefix(trace_time: Column | str) -> Column:
     """Whole-number year read from the first three characters of a raw time."""
-    text = stripped(F.substring(_col(trace_time), 1, 3))
-    value = F.when(_only(text, _DECIMAL_CHARS), text).try_cast("double")
+    value = _bare(F.substring(_col(trace_time), 1, 3), _DECIMAL_CHARS).try_cast("double")
     year = value.try_cast("int")
     return F.when((value == year) & (year >= config.MIN_ROC_YEAR), year)
 

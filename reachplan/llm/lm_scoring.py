@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from reachplan.llm.text import Words, mixed, word_blocks
+from reachplan.session import broadcast_if_small
 
 # Counts travel in parts of this many slots.
 PART = 4096
 # Slots of the vocabulary. A fixed number, so that what the tasks send grows with
 # the corpus and not with its square, and the models have a known size.
 SLOTS = 1 << 20
+# Target ids that are sent to all tasks, about 40 MB. More are joined by a shuffle of the texts.
+SENT_IDS = 1 << 20
 # Weight of the single words when a pair is judged.
 BACK_OFF = 4.0
 
@@ -93,7 +96,7 @@ def score_texts(docs: DataFrame, target: DataFrame, slots: int = SLOTS) -> DataF
     Returns doc_id, n_words, target_loss, background_loss (mean per word) and
     score, their difference: the lower, the closer to the target. A text without words has losses and score 0.
     """
-    wanted = target.select("doc_id").distinct()
+    wanted = broadcast_if_small(target.select("doc_id").distinct(), SENT_IDS)
     counts = [count_ngrams(docs.join(wanted, "doc_id", "left_semi"), slots), count_ngrams(docs, slots)]
     models = [NgramModel(*(x.astype(np.float32) for x in own)) for own in counts]
     shared = docs.sparkSession.sparkContext.broadcast(models)

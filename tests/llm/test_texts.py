@@ -116,6 +116,15 @@ def test_target_like_texts_score_lower(spark):
     assert score[200] == score[201] == 0
 
 
+def test_target_ids_too_many_to_send_give_the_same_scores(spark, monkeypatch):
+    rows = [(i, " ".join(prose(i, 30))) for i in range(20)]
+    docs = spark.createDataFrame([*rows, (3, "again"), (None, "no id")], "doc_id long, text string")
+    target = docs.where("doc_id < 8 or doc_id is null").select("doc_id")
+    sent = sorted(map(str, lm_scoring.score_texts(docs, target).collect()))
+    monkeypatch.setattr(lm_scoring, "SENT_IDS", 0)
+    assert sorted(map(str, lm_scoring.score_texts(docs, target).collect())) == sent
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "word " * (1 + i % 17), f"s{i % 4}" if i % 4 else None) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

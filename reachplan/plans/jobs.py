@@ -30,7 +30,6 @@ from reachplan.sources.inputs import (
     read_inputs,
 )
 from reachplan.streaming import streams, upserts
-from reachplan.streaming.store import VersionedTable
 
 
 def _run(spark: SparkSession, folder: str) -> OutreachRun:
@@ -528,7 +527,7 @@ def _batches(df: DataFrame, parts: int = 3) -> list[DataFrame]:
 def upsert_socio_per_person(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Merge the socio table in three batches, in reverse order, one sent twice."""
     socio = FolderInputs(spark, folder).socio_status
-    table = VersionedTable(spark, store or scratch_folder(spark, "socio-store"), upserts.SOCIO_SCHEMA)
+    table = upserts.socio_table(spark, store or scratch_folder(spark, "socio-store"))
     batches = _batches(socio)
     for batch in [batches[2], batches[0], batches[0], batches[1]]:
         upserts.upsert_socio(table, batch)
@@ -538,7 +537,7 @@ def upsert_socio_per_person(spark: SparkSession, folder: str, store: str | None
 def upsert_call_years(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Merge the call table in three batches, in reverse order, one sent twice."""
     run = _run(spark, folder)
-    table = VersionedTable(spark, store or scratch_folder(spark, "call-year-store"), upserts.CALL_YEARS_SCHEMA)
+    table = upserts.call_year_table(spark, store or scratch_folder(spark, "call-year-store"))
     batches = _batches(run.inputs.invite_calls)
     districts = materialize(run.districts)
     for batch in [batches[1], batches[2], batches[1], batches[0]]:
@@ -549,7 +548,7 @@ def upsert_call_years(spark: SparkSession, folder: str, store: str | None = None
 def upsert_person_screening_features(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Merge the screening table in three batches, one sent again, each applied once."""
     inputs = FolderInputs(spark, folder)
-    table = VersionedTable(spark, store or scratch_folder(spark, "screening-store"), upserts.SCREENING_STATE_SCHEMA)
+    table = upserts.screening_table(spark, store or scratch_folder(spark, "screening-store"))
     batches = _batches(inputs.screenings)
     for token, batch in [("b2", batches[2]), ("b0", batches[0]), ("b0", batches[0]), ("b1", batches[1])]:
         upserts.upsert_screenings(table, batch, token)

@@ -1,69 +1,48 @@
-"""A keyed summary table kept as numbered Parquet versions.
+"""A summary table that grows batch by batch.
 
-Each merge writes a complete new version next to the old ones and commits it
-by its ``_SUCCESS`` marker; readers take the newest committed version, so a
-merge that stops half-way is never read and is simply redone. The tokens of
-the batches already applied are kept with each version, so a batch that is
-sent again after a stop can be recognised and skipped.
+Every batch is stored as its own summary in its own folder, so taking it in
+costs as much as the batch and leaves earlier ones alone. Readers merge the
+summaries of all batches by key. A batch counts once its ``_SUCCESS`` marker is
+there: one that stops half-way is never read, and is written anew when it is
+sent again.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-class VersionedTable:
-    """A table at ``path`` made of ``version=N`` snapshots."""
+class SummaryTable:
+    """Batch summaries at ``path``; ``merge`` reduces rows of several batches to one per key."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Callable[[DataFrame], DataFrame]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.merge = merge
 
-    def _fs(self):
+    def _complete(self, batches: str) -> list[str]:
+        """Folders of complete batches that fit a file name pattern."""
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-    def versions(self) -> list[int]:
-        """Committed version numbers, oldest first."""
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("version="):
-                done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "data/_SUCCESS")
-                if fs.exists(done):
-                    found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
+        markers = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{batches}/_SUCCESS")
+        fs = markers.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return [status.getPath().getParent().toString() for status in fs.globStatus(markers) or []]
 
     def read(self) -> DataFrame:
-        """The newest committed version; an empty table before the first merge."""
-        versions = self.versions()
-        if not versions:
+        """One row per key over all batches; an empty table before the first."""
+        batches = self._complete("batch-*")
+        if not batches:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/version={versions[-1]}/data")
-
-    def _tokens(self) -> DataFrame:
-        """Tokens of the batches merged into the newest version."""
-        versions = self.versions()
-        if not versions:
-            return self.spark.createDataFrame([], "token string")
-        return self.spark.read.schema("token string").parquet(f"{self.path}/version={versions[-1]}/tokens")
-
-    def has_applied(self, token: str) -> bool:
-        """Whether the batch of that token is merged already."""
-        return not self._tokens().where(F.col("token") == token).isEmpty()
-
-    def commit(self, table: DataFrame, token: str | None = None) -> None:
-        """Write ``table`` as the next version, recording the batch token."""
-        versions = self.versions()
-        base = f"{self.path}/version={versions[-1] + 1 if versions else 0}"
-        new = self.spark.createDataFrame([(token,)] if token is not None else [], "token string")
-        self._tokens().union(new).coalesce(1).write.mode("overwrite").parquet(f"{base}/tokens")
-        table.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(f"{base}/data")
+        return self.merge(self.spark.read.schema(self.schema).parquet(*batches))
+
+    def add(self, summary: DataFrame, token: str | None = None) -> bool:
+        """Store a batch's summary; False when a batch of that ``token`` is stored already."""
+        name = f"batch-{uuid.uuid5(uuid.NAMESPACE_URL, token) if token is not None else uuid.uuid4()}"
+        if self._complete(name):
+            return False
+        summary.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/{name}")
+        return True

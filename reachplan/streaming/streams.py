@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reachplan.operators import cleaning
 from reachplan.sources.outputs import exists
 from reachplan.streaming import upserts
-from reachplan.streaming.store import VersionedTable
 
 
 def _schema(columns: dict[str, str]) -> str:
@@ -30,7 +29,7 @@ def _schema(columns: dict[str, str]) -> str:
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, columns: dict[str, str],
-                files_per_batch: int = 1) -> DataFrame:
+                files_per_batch: int = 1000) -> DataFrame:
     """Stream the Parquet files of one input table: a single file, or a folder of part files."""
     return (
         spark.readStream.schema(_schema(columns))
@@ -55,7 +54,7 @@ def _run(stream: DataFrame, apply_batch, checkpoint: str) -> None:
 def stream_call_years(calls: DataFrame, districts: DataFrame, store_path: str, checkpoint: str) -> DataFrame:
     """Merge a stream of raw call rows into the stored call-year summary; return it."""
     spark = calls.sparkSession
-    table = VersionedTable(spark, store_path, upserts.CALL_YEARS_SCHEMA)
+    table = upserts.call_year_table(spark, store_path)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         upserts.upsert_call_years(table, batch, districts)
@@ -84,7 +83,7 @@ def stream_person_screening_features(screenings: DataFrame, socio_status: DataFr
                                      checkpoint: str) -> DataFrame:
     """Merge a stream of screening rows into the stored per-person features; return them."""
     spark = screenings.sparkSession
-    table = VersionedTable(spark, store_path, upserts.SCREENING_STATE_SCHEMA)
+    table = upserts.screening_table(spark, store_path)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         upserts.upsert_screenings(table, batch, f"stream-batch-{batch_id}")

@@ -1,11 +1,10 @@
-"""Keyed merges of arriving batches into stored summary tables.
-
-Each merge unions the stored rows with the batch's own summary and reduces
-by key with the same associative aggregate as the batch job (max, min, sum,
-greatest ordered key). So after every batch has been merged, in any split
-and any order, the table equals the batch result. Merges built on max and
-min are idempotent by themselves; the screening-count merge adds, so it
-records each batch's token and skips a batch it has already applied.
+"""Stored summaries that arriving batches are merged into.
+
+Each batch is summarised by key with the same associative aggregate as the
+batch job (max, min, sum, greatest ordered key), and readers reduce the stored
+summaries with it once more. So after every batch has arrived, in any split and
+any order, the table equals the batch result. Summaries of maxima bear repeated
+rows; screening counts add up, so their batches carry a token and count once.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from reachplan.operators import cleaning
-from reachplan.streaming.store import VersionedTable
+from reachplan.streaming.store import SummaryTable
 
 _TYPES = {"string": StringType(), "int": IntegerType(), "bigint": LongType()}
 
@@ -41,22 +40,10 @@ CALL_STATE_SCHEMA = _schema(
 )
 
 
-def merge_socio(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored one-row-per-person socio table merged with raw socio rows."""
-    incoming = cleaning.socio_per_person(batch)
-    return cleaning.socio_per_person(stored.unionByName(incoming))
-
-
-def upsert_socio(table: VersionedTable, batch: DataFrame) -> None:
-    """Merge a batch of raw socio rows into the stored socio table."""
-    table.commit(merge_socio(table.read(), batch))
-
-
-def merge_call_years(stored: DataFrame, batch_summary: DataFrame) -> DataFrame:
-    """Merge per-(person, year) call summaries: higher state and item, greater (time, area)."""
-    both = stored.unionByName(batch_summary)
+def merge_call_years(summaries: DataFrame) -> DataFrame:
+    """One row per person and call year: higher state and item, greatest (time, area)."""
     return (
-        both.groupBy("person_id", "call_year")
+        summaries.groupBy("person_id", "call_year")
         .agg(
             F.max("state").alias("state"),
             F.max("invite_item").alias("invite_item"),
@@ -69,19 +56,36 @@ def merge_call_years(stored: DataFrame, batch_summary: DataFrame) -> DataFrame:
     )
 
 
-def upsert_call_years(table: VersionedTable, batch: DataFrame, districts: DataFrame) -> None:
-    """Clean a batch of raw call rows and merge it into the stored call-year table."""
-    summary = cleaning.collapsed_calls(cleaning.call_summary(batch), districts)
-    table.commit(merge_call_years(table.read(), summary))
+def socio_table(spark: SparkSession, path: str) -> SummaryTable:
+    """One (edu, eco) per person."""
+    return SummaryTable(spark, path, SOCIO_SCHEMA, cleaning.socio_per_person)
+
+
+def call_year_table(spark: SparkSession, path: str) -> SummaryTable:
+    """Clean calls per person and call year."""
+    return SummaryTable(spark, path, CALL_YEARS_SCHEMA, merge_call_years)
+
+
+def screening_table(spark: SparkSession, path: str) -> SummaryTable:
+    """Screenings per person."""
+    return SummaryTable(
+        spark, path, SCREENING_STATE_SCHEMA, lambda rows: cleaning.merge_screenings(rows, "person_id")
+    )
+
+
+def upsert_socio(table: SummaryTable, batch: DataFrame) -> None:
+    """Take a batch of raw socio rows into the stored socio table."""
+    table.add(cleaning.socio_per_person(batch))
+
+
+def upsert_call_years(table: SummaryTable, batch: DataFrame, districts: DataFrame) -> None:
+    """Clean a batch of raw call rows and take it into the stored call-year table."""
+    table.add(cleaning.collapsed_calls(cleaning.call_summary(batch), districts))
 
 
-def upsert_screenings(table: VersionedTable, batch: DataFrame, token: str) -> bool:
-    """Merge a batch of raw screening rows once; False when the token was applied already."""
-    if table.has_applied(token):
-        return False
-    both = table.read().unionByName(cleaning.screening_summary(batch))
-    table.commit(cleaning.merge_screenings(both, "person_id"), token)
-    return True
+def upsert_screenings(table: SummaryTable, batch: DataFrame, token: str) -> bool:
+    """Take in a batch of raw screening rows once; False when the token was applied already."""
+    return table.add(cleaning.screening_summary(batch), token)
 
 
 def with_socio(summary: DataFrame, socio_status: DataFrame) -> DataFrame:
@@ -100,9 +104,9 @@ class StoredHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.screenings = VersionedTable(spark, f"{path}/screenings", SCREENING_STATE_SCHEMA)
-        self.socio = VersionedTable(spark, f"{path}/socio_status", SOCIO_SCHEMA)
-        self.calls = VersionedTable(spark, f"{path}/invite_calls", CALL_STATE_SCHEMA)
+        self.screenings = screening_table(spark, f"{path}/screenings")
+        self.socio = socio_table(spark, f"{path}/socio_status")
+        self.calls = SummaryTable(spark, f"{path}/invite_calls", CALL_STATE_SCHEMA, cleaning.merge_calls)
 
     def add_screenings(self, batch: DataFrame, token: str) -> None:
         """Take in raw screening rows; a batch sent again under its token changes nothing."""
@@ -114,4 +118,4 @@ class StoredHistory:
 
     def add_calls(self, batch: DataFrame) -> None:
         """Take in raw call rows; repeats change nothing, as only maxima are kept."""
-        self.calls.commit(cleaning.merge_calls(self.calls.read().unionByName(cleaning.call_summary(batch))))
+        self.calls.add(cleaning.call_summary(batch))

@@ -11,7 +11,6 @@ from reachplan.plans import jobs
 from reachplan.plans.outreach import OutreachRun
 from reachplan.sources.inputs import CALL_COLUMNS, SCREENING_COLUMNS
 from reachplan.streaming import streams, upserts
-from reachplan.streaming.store import VersionedTable
 from tests.compare import normalized
 from tests.conftest import data_dir
 
@@ -84,7 +83,7 @@ def test_merges_in_any_order_are_idempotent(spark):
     run = OutreachRun.from_folder(spark, folder)
     calls = run.inputs.invite_calls
     bucket = F.pmod(F.xxhash64(*calls.columns), F.lit(2))
-    table = VersionedTable(spark, _fresh(), upserts.CALL_YEARS_SCHEMA)
+    table = upserts.call_year_table(spark, _fresh())
     for i in (1, 0, 1):
         upserts.upsert_call_years(table, calls.where(bucket == i), run.districts)
     got = table.read().drop("area_trace_time")
@@ -92,7 +91,7 @@ def test_merges_in_any_order_are_idempotent(spark):
 
     screenings = run.inputs.screenings
     sb = F.pmod(F.xxhash64(*screenings.columns), F.lit(2))
-    store = VersionedTable(spark, _fresh(), upserts.SCREENING_STATE_SCHEMA)
+    store = upserts.screening_table(spark, _fresh())
     assert upserts.upsert_screenings(store, screenings.where(sb == 1), "b1")
     assert not upserts.upsert_screenings(store, screenings.where(sb == 1), "b1")
     assert upserts.upsert_screenings(store, screenings.where(sb == 0), "b0")
@@ -100,6 +99,19 @@ def test_merges_in_any_order_are_idempotent(spark):
     assert normalized(merged.collect()) == normalized(run.person_features.collect())
 
 
+def test_a_batch_that_stopped_half_way_is_not_read_and_counts_when_sent_again(spark):
+    path = _fresh()
+    table = upserts.socio_table(spark, path)
+    rows = spark.createDataFrame([("A", 3, 1), ("A", 4, None), ("B", None, 2)], "person_id string, edu int, eco int")
+    assert table.read().count() == 0
+    assert table.add(rows, "first")
+    [batch] = os.listdir(path)
+    os.remove(f"{path}/{batch}/_SUCCESS")
+    assert table.read().count() == 0
+    assert table.add(rows, "first") and not table.add(rows, "first")
+    assert sorted(map(tuple, table.read().collect())) == [("A", 4, -1), ("B", -1, 2)]
+
+
 def test_stream_reads_a_table_of_part_files(spark):
     source, root = _fresh(), _fresh()
     table = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "invite_calls.parquet"))

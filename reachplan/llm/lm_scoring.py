@@ -2,119 +2,148 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
-from reachplan.llm.text import Words, mixed, word_blocks
+from reachplan.llm.text import mixed, word_blocks
 from reachplan.session import broadcast_if_small
 
-# Counts travel in parts of this many slots.
-PART = 4096
-# Slots of the vocabulary. A fixed number, so that what the tasks send grows with
-# the corpus and not with its square, and the models have a known size.
-SLOTS = 1 << 20
+# Texts are dealt into blocks of about so many bytes, and the counts of their
+# n-grams into ranges that serve about so many. Small corpora have LEAST_PARTS of each.
+BLOCK_BYTES, RANGE_BYTES = 16 << 20, 8 << 20
+LEAST_PARTS = 256
 # Target ids that are sent to all tasks, about 40 MB. More are joined by a shuffle of the texts.
 SENT_IDS = 1 << 20
 # Weight of the single words when a pair is judged.
 BACK_OFF = 4.0
 
 
-def ngrams(words: Words, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """Vocabulary slots of all words, and of each with the word before it (documents begin anew)."""
-    hashes = words.hashes()
-    before = np.r_[np.zeros(1, np.uint64), hashes[:-1]][: len(hashes)]
-    before[words.bounds[:-1][np.diff(words.bounds) > 0]] = 0
-    pairs = mixed(before * np.uint64(3) + hashes)
-    return (hashes & np.uint64(slots - 1)).astype(np.int64), (pairs & np.uint64(slots - 1)).astype(np.int64)
+def ngrams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of ``texts`` in order, where each occurs, and the text of each word.
+
+    An n-gram is a word (an even number) or a word with the one before it (an
+    odd one). Of n words, the second result has the places of the words first
+    and then those of the n pairs; the first word of a text follows on nothing.
+    """
+    singles, pairs, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    begin = 0
+    for chunk in texts.chunks:
+        for words in word_blocks(chunk, lower=True):
+            hashes = words.hashes()
+            before = np.r_[np.zeros(1, np.uint64), hashes[:-1]][: len(hashes)]
+            before[words.bounds[:-1][np.diff(words.bounds) > 0]] = 0
+            singles.append(hashes & ~np.uint64(1))
+            pairs.append(mixed(before * np.uint64(3) + hashes) | np.uint64(1))
+            rows.append(begin + words.first + words.doc)
+        begin += len(chunk)
+    found, place = np.unique(np.concatenate(singles + pairs), return_inverse=True)
+    return found, place, np.concatenate(rows)
+
+
+def packed(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """Whole numbers as bytes, one row from each edge to the next.
+
+    All lowest bytes come first and all highest last, so that the zeros of
+    small numbers lie together and vanish when rows are compressed.
+    """
+    planes = values.astype(np.uint64).view(np.uint8).reshape(-1, 8)
+    return pa.array([planes[a:b].T.tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())
 
 
-def count_ngrams(texts: DataFrame, slots: int) -> np.ndarray:
-    """Counts of single words and of word pairs, (2, slots), over all rows of ``texts``.
+def unpacked(rows: pa.ChunkedArray) -> list[np.ndarray]:
+    """The numbers in each row made by ``packed``."""
+    planes = [np.frombuffer(row, np.uint8).reshape(8, -1) for row in rows.to_pylist()]
+    return [np.ascontiguousarray(row.T).view(np.uint64)[:, 0] for row in planes]
 
-    Each task counts its rows; parts of the counts are then summed by slot
-    range, so no task and no row holds more than its share.
+
+def losses(words: np.ndarray, pairs: np.ndarray, first: np.ndarray, total: float) -> np.ndarray:
+    """Negative log-probability of each word after the one before it.
+
+    ``words`` and ``pairs`` say how often the model's texts have each word and
+    each pair. A pair is counted less one, so that a text is not judged by its
+    own rare pairs.
     """
+    alone = (words + 1.0) / total
+    history = np.where(first, 0, np.r_[0, words[:-1]][: len(words)])
+    seen = np.where(first, 0, np.maximum(pairs - 1.0, 0))
+    return -np.log((np.minimum(seen, history) + BACK_OFF * alone) / (history + BACK_OFF))
+
 
-    def count(batches):
-        totals = np.zeros((2, slots), np.int64)
-        for batch in batches:
-            for words in word_blocks(batch["bytes"], lower=True):
-                for total, at in zip(totals, ngrams(words, slots)):
-                    total += np.bincount(at, minlength=slots)
-        parts = totals.reshape(-1, PART)
-        some = np.flatnonzero(parts.any(axis=1))
-        for at in range(0, len(some), 256):
-            chosen = some[at : at + 256]
-            counts = pa.array(list(parts[chosen]), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(chosen), counts], ["part", "counts"])
-
-    def total(key: tuple, table: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"part": [key[0]], "counts": [np.sum(np.stack(table["counts"]), axis=0)]})
-
-    schema = "part long, counts array<long>"
-    counts = texts.select(F.col("text").cast("binary").alias("bytes")).mapInArrow(count, schema)
-    counts = counts.groupBy("part").applyInPandas(total, schema).toArrow()
-    totals = np.zeros((2 * slots // PART, PART), np.int64)
-    if counts.num_rows:
-        totals[counts["part"].to_numpy()] = counts["counts"].combine_chunks().flatten().to_numpy().reshape(-1, PART)
-    return totals.reshape(2, slots)
-
-
-@dataclass
-class NgramModel:
-    """Word and word-pair counts in the slots of a shared vocabulary."""
-
-    words: np.ndarray
-    pairs: np.ndarray
-
-    def losses(self, words: np.ndarray, pairs: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Negative log-probability of each word after the one before it.
-
-        A pair's count is taken less what a slot holds by chance, as pairs may
-        share one, and less one, so that a text is not judged by its own rare
-        pairs. What is left never exceeds the count of the word before it.
-        """
-        total = self.words.sum(dtype=np.float64) + len(self.words)
-        alone = (self.words[words] + 1.0) / total
-        history = np.where(first, 0, self.words[np.r_[0, words[:-1]][: len(words)]])
-        seen = np.where(first, 0, np.maximum(self.pairs[pairs] - 1.0 - self.pairs.mean(dtype=np.float64), 0))
-        return -np.log((np.minimum(seen, history) + BACK_OFF * alone) / (history + BACK_OFF))
-
-
-def score_texts(docs: DataFrame, target: DataFrame, slots: int = SLOTS) -> DataFrame:
+def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
     """How much better each text fits the target texts than the corpus as a whole.
 
     ``docs`` are (doc_id, text), ``target`` the ids (doc_id) of model texts
-    among them. Both models are word-pair models over one vocabulary of hashed
-    ``slots`` (a power of two, at least ``PART``) and count all their texts.
+    among them. Both models are word-pair models with a count of its own for
+    every word and pair of the corpus. No task holds a whole model: each block
+    of texts asks for the counts of the n-grams it has, once each however
+    often they occur, from the ranges of n-grams that sum them over all blocks.
     Returns doc_id, n_words, target_loss, background_loss (mean per word) and
     score, their difference: the lower, the closer to the target. A text without words has losses and score 0.
     """
-    wanted = broadcast_if_small(target.select("doc_id").distinct(), SENT_IDS)
-    counts = [count_ngrams(docs.join(wanted, "doc_id", "left_semi"), slots), count_ngrams(docs, slots)]
-    models = [NgramModel(*(x.astype(np.float32) for x in own)) for own in counts]
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    @arrow_udf("struct<n_words: long, target_loss: double, background_loss: double>")
-    def losses(texts: pa.Array) -> pa.Array:
-        sizes, means = [], []
-        for words in word_blocks(texts, lower=True):
-            own, pairs = ngrams(words, slots)
-            first = np.r_[True, words.doc[1:] != words.doc[:-1]][: len(own)]
-            n = np.diff(words.bounds)
-            sizes.append(n)
-            sums = [np.bincount(words.doc, m.losses(own, pairs, first), words.n_docs) for m in shared.value]
-            means.append(np.stack(sums) / np.maximum(1, n))
-        columns = [np.concatenate(sizes), *np.concatenate(means, axis=1)] if sizes else [np.zeros(0)] * 3
-        kinds = [pa.int64(), pa.float64(), pa.float64()]
-        arrays = [pa.array(x).cast(kind) for x, kind in zip(columns, kinds)]
-        return pa.StructArray.from_arrays(arrays, ["n_words", "target_loss", "background_loss"])
-
-    rows = docs.select("doc_id", losses(F.col("text").cast("binary")).alias("found"))
-    return rows.select("doc_id", "found.*", (F.col("found.target_loss") - F.col("found.background_loss")).alias("score"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(LEAST_PARTS, math.ceil(size / BLOCK_BYTES))
+    bits = math.ceil(math.log2(max(LEAST_PARTS, size / RANGE_BYTES)))
+
+    def ask(texts: pa.Table) -> pa.Table:
+        found, place, row = ngrams(texts["text"])
+        wanted = np.tile(texts["wanted"].to_numpy()[row], 2)
+        corpus = np.bincount(place, minlength=len(found))
+        chosen = np.bincount(place[wanted], minlength=len(found))
+        # Ranges without an n-gram of the block are asked too, for their totals.
+        parts = np.arange(1 << bits)
+        edges = np.r_[np.searchsorted(found, parts.astype(np.uint64) << np.uint64(64 - bits)), len(found)]
+        # Each n-gram is sent as its distance from the one before it, or from the start of the range.
+        steps = np.diff(found, prepend=np.uint64(0))
+        heads = edges[:-1][np.diff(edges) > 0]
+        steps[heads] = found[heads] & np.uint64((1 << 64 - bits) - 1)
+        columns = [packed(values, edges) for values in (steps, chosen, corpus)]
+        block = pa.array(np.full(len(parts), texts["block"][0].as_py()))
+        return pa.table([block, pa.array(parts), *columns], ["block", "part", "ngrams", "target", "corpus"])
+
+    def answer(asked: pa.Table) -> pa.Table:
+        own = [np.cumsum(steps, dtype=np.uint64) for steps in unpacked(asked["ngrams"])]
+        found, place = np.unique(np.concatenate(own), return_inverse=True)
+        single = found % np.uint64(2) == 0
+        edges = np.r_[0, np.cumsum([len(x) for x in own])]
+        columns, totals = [], [int(single.sum())]
+        for name in ("target", "corpus"):
+            sums = np.bincount(place, np.concatenate(unpacked(asked[name])), len(found))
+            columns.append(packed(sums[place], edges))
+            totals.append(int(sums[single].sum()))
+        columns += [pa.array(np.full(len(asked), total)) for total in totals]
+        names = ["target", "corpus", "vocabulary", "target_words", "corpus_words"]
+        return pa.table([asked["block"], asked["part"], *columns], ["block", "part", *names])
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("part")
+        _, place, row = ngrams(texts["text"])
+        first = np.r_[True, row[1:] != row[:-1]][: len(row)]
+        n_words, means = np.bincount(row, minlength=len(texts)), []
+        for name in ("target", "corpus"):
+            words, pairs = np.split(np.concatenate(unpacked(answers[name])).astype(np.float64)[place], 2)
+            total = sum(answers["vocabulary"].to_pylist()) + sum(answers[f"{name}_words"].to_pylist())
+            sums = np.bincount(row, losses(words, pairs, first, total), len(texts))
+            means.append(pa.array(sums / np.maximum(1, n_words)))
+        names = ["doc_id", "n_words", "target_loss", "background_loss"]
+        return pa.table([texts["doc_id"], pa.array(n_words), *means], names)
+
+    wanted = broadcast_if_small(target.select("doc_id").distinct().withColumn("wanted", F.lit(True)), SENT_IDS)
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left").select(
+        "doc_id",
+        F.col("text").cast("binary").alias("text"),
+        F.coalesce("wanted", F.lit(False)).alias("wanted"),
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
+    )
+    counts = "block long, part long, {0} target binary, corpus binary {1}"
+    asked = texts.groupBy("block").applyInArrow(ask, counts.format("ngrams binary,", ""))
+    totals = ", vocabulary long, target_words long, corpus_words long"
+    answers = asked.groupBy("part").applyInArrow(answer, counts.format("", totals))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        score, f"doc_id {kind}, n_words long, target_loss double, background_loss double"
+    )
+    return rows.withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -116,6 +116,19 @@ def test_target_like_texts_score_lower(spark):
     assert score[200] == score[201] == 0
 
 
+def test_rare_pairs_count_in_a_corpus_with_millions_of_others(spark):
+    word = "concat('w', pmod(xxhash64(id, i), 3000))"
+    other = spark.range(1000, 1400).selectExpr(
+        "id doc_id", f"concat_ws(' ', transform(sequence(1, 10000), i -> {word})) text"
+    )
+    words = [f"own{i}" for i in range(100)]
+    rows = [(i, " ".join(words)) for i in range(3)] + [(3, " ".join(words[::-1]))]
+    docs = other.union(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = lm_scoring.score_texts(docs, docs.select("doc_id")).where("doc_id < 4").collect()
+    loss = {r.doc_id: r.target_loss for r in found}
+    assert max(loss[i] for i in range(3)) < 2 and loss[3] > 12
+
+
 def test_target_ids_too_many_to_send_give_the_same_scores(spark, monkeypatch):
     rows = [(i, " ".join(prose(i, 30))) for i in range(20)]
     docs = spark.createDataFrame([*rows, (3, "again"), (None, "no id")], "doc_id long, text string")

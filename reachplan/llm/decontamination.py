@@ -39,15 +39,24 @@ def embed(words: np.ndarray, start: np.ndarray, width: np.ndarray, seed: int, sa
     whether the walk steps on or repeats a word depends on the seed, the step
     and the word alone. Parts a few edits apart soon walk in step again, so
     their embeddings differ in few places. The signature is the embedding at
-    a few steps, which the seed and the width decide.
+    a few steps, which the seed and the width decide. Parts with the same start
+    share one walk.
     """
     chosen = np.random.default_rng(seed).random(samples)
     steps = (chosen[:, None] * 2 * width).astype(np.int64)
-    at, signature = np.zeros(len(start), np.int64), width.astype(np.uint64)
-    for step in range(int(steps.max(initial=-1)) + 1):
-        word = np.where(at < width, words[np.minimum(start + at, len(words) - 1)], np.uint64(0))
-        for own in steps:
-            signature = np.where(own == step, mixed(signature * np.uint64(31) + word), signature)
+    begin, walk = np.unique(start, return_inverse=True)
+    at, signature = np.zeros(len(begin), np.int64), width.astype(np.uint64)
+    order = np.argsort(steps, axis=1, kind="stable")
+    last = int(steps.max(initial=-1))
+    cuts = [np.searchsorted(own[by], np.arange(last + 2)) for own, by in zip(steps, order)]
+    for step in range(last + 1):
+        for by, cut in zip(order, cuts):
+            now = by[cut[step] : cut[step + 1]]
+            if len(now):
+                place = at[walk[now]]
+                word = np.where(place < width[now], words[np.minimum(start[now] + place, len(words) - 1)], np.uint64(0))
+                signature[now] = mixed(signature[now] * np.uint64(31) + word)
+        word = words[np.minimum(begin + at, len(words) - 1)]
         coin = mixed(word ^ np.uint64((seed * 1_000_003 + step) * 0x9E3779B97F4A7C15 % (1 << 64)))
         at += (coin & np.uint64(1)).astype(np.int64)
     return signature
@@ -147,13 +156,16 @@ class BenchmarkIndex:
         for seed, table in enumerate(self.tables):
             for at, mark in enumerate(embed(words, start, width, seed).tolist()):
                 pairs.update((at, i) for i in table.get(mark, ()))
+        # Where the last text compared with an item ends; a window well inside needs no second look.
+        seen: dict[tuple[int, int], int] = {}
         for at, i in sorted(pairs):
             place = int(np.searchsorted(begin, start[at], "right")) - 1
             doc, most = docs[place][0], allowed_edits(int(self.width[i]))
             best = found[doc].get(self.ids[i], most + 1)
-            if best:
+            if best and start[at] + width[at] + most > seen.get((place, i), 0):
                 left = max(begin[place], start[at] - width[at] // 2)
-                near = words[left : start[at] + width[at] + width[at] // 2]
+                seen[place, i] = start[at] + width[at] + width[at] // 2
+                near = words[left : seen[place, i]]
                 edits = edit_distance(self.words[self.start[i] : self.start[i] + self.width[i]], near)
                 if edits < best:
                     found[doc][self.ids[i]] = edits
@@ -164,17 +176,12 @@ def likely(hits: np.ndarray, width: int) -> np.ndarray:
     """Starts of the windows of ``width`` words that may hold an edited copy.
 
     Each edit breaks at most three word triples of a copy, so a window with
-    fewer ``hits`` than remain then holds none. Of neighbouring windows with
-    the same hits the first and the last are taken, where no neighbour has more.
+    fewer ``hits`` than remain then holds none. All others are taken: the hits
+    may belong to any item, so they don't tell where a copy begins.
     """
     span = width - 2
     sums = np.r_[0, np.cumsum(hits), np.full(span, hits.sum())]
-    count = sums[span:] - sums[:-span]
-    turn = np.flatnonzero(np.r_[True, count[1:] != count[:-1]])
-    level, last = count[turn], np.r_[turn[1:], len(count)] - 1
-    peak = (level >= np.r_[0, level[:-1]]) & (level >= np.r_[level[1:], 0])
-    peak &= level >= span - 3 * allowed_edits(width)
-    starts = np.union1d(turn[peak], last[peak])
+    starts = np.flatnonzero(sums[span:] - sums[:-span] >= span - 3 * allowed_edits(width))
     return starts[starts < len(hits)]
 
 

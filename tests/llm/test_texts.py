@@ -70,6 +70,14 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontamination.find_leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_item_inside_a_partly_quoted_longer_one_is_found(spark):
+    passage = prose(900, 500)
+    items = [(1, " ".join(passage)), (2, " ".join(passage[240:260]))]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame([(7, " ".join(passage[120:370]))], "doc_id long, text string")
+    assert [tuple(r) for r in decontamination.find_leaks(docs, benchmark).collect()] == [(7, 2, 0)]
+
+
 def test_edit_distance_to_a_part():
     item, text = np.array([1, 2, 3, 4], np.uint64), np.array([9, 1, 2, 8, 4, 9], np.uint64)
     assert decontamination.edit_distance(item, text) == 1

@@ -18,6 +18,8 @@ from reachplan.llm.text import PUNCTUATION, mixed, word_blocks
 LEAST_WORDS = 3
 # Words of benchmark text that one pass over the documents looks for.
 BLOCK_WORDS = 4_000_000
+# Most repetitions for one length; only copies of very long items edited to the limit would need more.
+MOST_REPETITIONS = 400
 
 
 def allowed_edits(n_words: int) -> int:
@@ -81,11 +83,30 @@ def edited(words: np.ndarray, edits: int, draw: np.random.Generator) -> np.ndarr
     return np.array((out + [np.uint64(0)] * len(words))[: len(words)], np.uint64)
 
 
+def repetitions(items: list[np.ndarray], recall: float, trials: int) -> int:
+    """Repetitions that find a share ``recall`` of copies of ``items`` at the most edits allowed.
+
+    They are tried on ``trials`` randomly edited copies, evenly drawn from all items.
+    """
+    draw, parts = np.random.default_rng(0), []
+    for at in np.linspace(0, len(items) - 1, trials).astype(np.int64):
+        parts += [items[at], edited(items[at], allowed_edits(len(items[at])), draw)]
+    width = np.array([len(part) for part in parts])
+    words, start, found = np.concatenate(parts), np.cumsum(width) - width, np.zeros(trials, bool)
+    for seed in range(MOST_REPETITIONS):
+        marks = embed(words, start, width, seed)
+        found |= marks[::2] == marks[1::2]
+        if found.mean() >= recall:
+            return seed + 1
+    return MOST_REPETITIONS
+
+
 @dataclass
 class BenchmarkIndex:
     """Benchmark items with a table of signatures per repetition.
 
     Item i is ``ids[i]`` and covers ``width[i]`` words from ``start[i]`` of ``words``.
+    Items of w words are in the first ``turns[w]`` tables.
     """
 
     ids: list[int]
@@ -93,14 +114,15 @@ class BenchmarkIndex:
     start: np.ndarray
     width: np.ndarray
     known: np.ndarray
+    turns: dict[int, int]
     tables: list[dict[int, list[int]]]
 
     @classmethod
     def build(cls, items: list[tuple[int, str]], recall: float = 0.98, trials: int = 400) -> BenchmarkIndex:
         """Index ``items``; enough repetitions for ``recall`` at the most edits allowed.
 
-        The chance that one repetition finds a copy is measured on randomly
-        edited copies of the items themselves.
+        Long copies fall out of step more often than short ones, so items are
+        put in bands of similar length, each with as many repetitions as it needs.
         """
         ids, own = [], []
         for block in word_blocks(pa.array([text for _, text in items], pa.string()), True, PUNCTUATION):
@@ -113,19 +135,18 @@ class BenchmarkIndex:
         width = np.array([len(words) for words in own], np.int64)
         start, none = np.cumsum(width) - width, np.zeros(0, np.uint64)
         known = np.unique(np.concatenate([none, *map(triples, own)]))
-        index = cls(ids, np.concatenate([none, *own]), start, width, known, [])
+        index = cls(ids, np.concatenate([none, *own]), start, width, known, {}, [])
         if not own:
             return index
-        draw, found = np.random.default_rng(0), []
-        for trial in range(trials):
-            words = own[trial % len(own)]
-            pair = np.r_[words, edited(words, allowed_edits(len(words)), draw)]
-            a, b = embed(pair, np.array([0, len(words)]), np.full(2, len(words)), trial)
-            found.append(a == b)
-        chance = min(0.999, max(0.01, float(np.mean(found))))
-        for seed in range(math.ceil(math.log(1 - recall) / math.log(1 - chance))):
-            table = defaultdict(list)
-            for i, mark in enumerate(embed(index.words, start, width, seed).tolist()):
+        bands = defaultdict(list)
+        for words in sorted(own, key=len):
+            bands[int(4 * math.log2(len(words)))].append(words)
+        for band in bands.values():
+            index.turns.update(dict.fromkeys(map(len, band), repetitions(band, recall, trials)))
+        turns = np.array([index.turns[n] for n in width.tolist()])
+        for seed in range(turns.max()):
+            table, mine = defaultdict(list), np.flatnonzero(turns > seed)
+            for i, mark in zip(mine.tolist(), embed(index.words, start[mine], width[mine], seed).tolist()):
                 table[mark].append(i)
             index.tables.append(dict(table))
         return index
@@ -152,9 +173,11 @@ class BenchmarkIndex:
         windows = [(starts, width) for width in set(self.width.tolist()) for starts in [likely(hits, width)]]
         start = np.concatenate([starts for starts, _ in windows])
         width = np.concatenate([np.full(len(starts), width) for starts, width in windows])
+        turns = np.concatenate([np.full(len(starts), self.turns[width]) for starts, width in windows])
         pairs = set()
         for seed, table in enumerate(self.tables):
-            for at, mark in enumerate(embed(words, start, width, seed).tolist()):
+            mine = np.flatnonzero(turns > seed)
+            for at, mark in zip(mine.tolist(), embed(words, start[mine], width[mine], seed).tolist()):
                 pairs.update((at, i) for i in table.get(mark, ()))
         # Where the last text compared with an item ends; a window well inside needs no second look.
         seen: dict[tuple[int, int], int] = {}

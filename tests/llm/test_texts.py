@@ -78,6 +78,21 @@ def test_item_inside_a_partly_quoted_longer_one_is_found(spark):
     assert [tuple(r) for r in decontamination.find_leaks(docs, benchmark).collect()] == [(7, 2, 0)]
 
 
+def test_edited_long_items_are_found_beside_short_ones():
+    draw = np.random.default_rng(5)
+    new = lambda n: draw.integers(1, 1 << 62, n).astype(np.uint64)
+    short, long = [" ".join(prose(i, 4)) for i in range(400)], [" ".join(prose(1000 + i, 200)) for i in range(40)]
+    index = decontamination.BenchmarkIndex.build(list(enumerate(short + long)))
+    docs = []
+    for i in range(400, 440):
+        own = index.words[index.start[i] : index.start[i] + 200]
+        words = np.r_[new(30), decontamination.edited(own, 36, draw), new(30)]
+        marks = np.isin(decontamination.triples(words), index.known)
+        docs.append((i, words, np.r_[marks, False, False]))
+    found = index.search(docs)
+    assert sum(i in found[i] for i in range(400, 440)) >= 37
+
+
 def test_edit_distance_to_a_part():
     item, text = np.array([1, 2, 3, 4], np.uint64), np.array([9, 1, 2, 8, 4, 9], np.uint64)
     assert decontamination.edit_distance(item, text) == 1

@@ -27,7 +27,7 @@ RANGE_SCRIPTS = np.array([NAMES.index(name) for name in SCRIPTS.values()])
 
 # Hashed letter triples. The model's size is bounded by this and the languages.
 FEATURES = 1 << 18
-# A language with a smaller share of a script's words is no candidate for it.
+# A language with a smaller share of its own words in a script is no candidate for it.
 LEAST_SHARE = 0.001
 
 
@@ -120,7 +120,7 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     triples, scripts = table[:, :FEATURES] + 0.5, table[:, FEATURES:].T
     seen = max(1, int((table[:, :FEATURES].sum(axis=0) > 0).sum()))
     total = table[:, :FEATURES].sum(axis=1, keepdims=True) + 0.5 * seen
-    share = scripts / np.maximum(1, scripts.sum(axis=1, keepdims=True))
+    share = scripts / np.maximum(1, scripts.sum(axis=0))
     candidates = share >= LEAST_SHARE
     candidates[~candidates.any(axis=1)] = True
     return LanguageModel(languages, np.log(triples / total).astype(np.float32), candidates)

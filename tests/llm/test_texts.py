@@ -118,6 +118,14 @@ def test_languages_and_mixed_texts(spark):
     assert [tuple(s) for s in found[1].spans] == [(0, 40, "aa"), (40, 60, "bb")]
 
 
+def test_rare_language_is_found_beside_a_large_one(spark):
+    rows = [(" ".join(prose(i, 5000, LETTERS["aa"])), "aa") for i in range(20)]
+    rows.append((" ".join(prose(30, 60, LETTERS["bb"])), "bb"))
+    model = language.fit_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    new = spark.createDataFrame([(1, " ".join(prose(40, 50, LETTERS["bb"])))], "doc_id int, text string")
+    assert [r.lang_pred for r in language.identify_languages(new, model).collect()] == ["bb"]
+
+
 def test_quality_is_learned(spark):
     good = [(i, " ".join(prose(i, 60)) + ".", 1) for i in range(150)]
     bad = [(i, " ".join(word + "!!" for word in prose(i, 60)), 0) for i in range(150, 300)]

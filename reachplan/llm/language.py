@@ -130,8 +130,9 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
     """The best language of each word, where each change of language costs ``penalty``.
 
     Document d has the words ``bounds[d]`` up to ``bounds[d + 1]``. A document
-    stays whole if no run of words gains more than the penalty in another
-    language. The others are solved by Viterbi, word by word for all at once.
+    stays whole if no run of words gains more than half the penalty in another
+    language: n runs need n - 1 changes at least, so one of them would have to,
+    and a single run more than the whole penalty. The others are solved by Viterbi, word by word for all at once.
     """
     n_docs, out = len(bounds) - 1, np.zeros(len(scores), np.int64)
     doc = np.repeat(np.arange(n_docs), np.diff(bounds))
@@ -145,7 +146,7 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
         far = np.abs(gain).sum(dtype=np.float64) + 1  # so that each document starts lower than any before
         run = np.cumsum(gain, dtype=np.float64) - doc * 2 * far
         lowest = np.minimum.accumulate(run - gain)
-        mixed_docs[doc[run - lowest > penalty]] = True
+        mixed_docs[doc[run - lowest > penalty / 2]] = True
     length = np.where(mixed_docs, np.diff(bounds), 0)
     order = np.argsort(-length, kind="stable")
     order = order[length[order] > 0]

@@ -108,6 +108,11 @@ def test_best_path_equals_plain_viterbi():
     assert value == pytest.approx(best.max())
 
 
+def test_short_text_of_two_halves_is_split():
+    scores = np.array([[2.0, -9.0, 0.0]] * 5 + [[-9.0, 2.0, 0.0]] * 5)
+    assert language.best_path(scores, np.array([0, 10]), 12.0).tolist() == [0] * 5 + [1] * 5
+
+
 def test_languages_and_mixed_texts(spark):
     rows = [(i, " ".join(prose(i, 50, LETTERS[lang])), lang) for i in range(20) for lang in LETTERS]
     model = language.fit_language_model(spark.createDataFrame(rows, "id int, text string, lang string"))

@@ -228,6 +228,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
 
 
 def known_language_only(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the rows whose text is in no language, such as bare numbers or nothing."""
+    """``docs`` without the rows whose text is in no language, such as bare numbers or nothing.
+
+    If the model knows no language, all texts with letters stay.
+    """
+    if not model.languages:
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
     found = language_column(model, docs.sparkSession)
     return docs.withColumn("_found", found["lang"]).where(F.col("_found") != UNKNOWN).drop("_found")

@@ -131,6 +131,12 @@ def test_rare_language_is_found_beside_a_large_one(spark):
     assert [r.lang_pred for r in language.identify_languages(new, model).collect()] == ["bb"]
 
 
+def test_texts_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12", None), (3, None, None)], "doc_id int, text string, lang string")
+    kept = language.known_language_only(docs, language.fit_language_model(docs)).collect()
+    assert [r.doc_id for r in kept] == [1]
+
+
 def test_quality_is_learned(spark):
     good = [(i, " ".join(prose(i, 60)) + ".", 1) for i in range(150)]
     bad = [(i, " ".join(word + "!!" for word in prose(i, 60)), 0) for i in range(150, 300)]

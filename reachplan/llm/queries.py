@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachplan.llm import decontamination, exact_copies, language, lm_scoring, mixing, near_copies, quality, repeated_passages, url_rules
+from reachplan.llm import decontamination, exact_copies, language, licenses, lm_scoring, mixing, near_copies, quality, repeated_passages, url_rules
 
 # Documents are compared by shingles of three words; near copies differ in two bits or fewer.
 SHINGLE_WORDS = 3
@@ -91,3 +91,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     rows = repeated_passages.remove_repeats(read(spark, folder, "documents"))
     kept = F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256")
     return rows.select("doc_id", "n_words", "n_removed", kept)
+
+
+def licenses_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that each document names in a fixed phrase or quotes the notice of."""
+    return licenses.scan_licenses(read(spark, folder, "documents"))

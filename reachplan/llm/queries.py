@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachplan.llm import decontamination, exact_copies, language, licenses, lm_scoring, mixing, near_copies, quality, repeated_passages, url_rules
+from reachplan.llm import decontamination, exact_copies, language, licenses, lm_scoring, mixing, near_copies, quality, repeated_passages, resampling, url_rules
 
 # Documents are compared by shingles of three words; near copies differ in two bits or fewer.
 SHINGLE_WORDS = 3
@@ -96,3 +96,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def licenses_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses that each document names in a fixed phrase or quotes the notice of."""
     return licenses.scan_licenses(read(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of all documents, drawn by how much their words resemble the benchmark's."""
+    return resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

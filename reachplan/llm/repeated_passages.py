@@ -12,11 +12,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachplan.llm.text import mixed, word_blocks
+from reachplan.llm.text import Words, mixed, word_blocks
 
 WINDOW = 13
 # Words whose hash decides which bucket a window travels to.
 MINIMISER = 3
+# Minimisers are counted in this many cells; one with more passages than this is avoided.
+CELLS, MOST_PASSAGES = 1 << 18, 10_000
 # Characters of text that one task holds at a time.
 SLOT_CHARS = 8_000_000
 # Documents without an id come last.
@@ -26,30 +28,62 @@ SENT = "bucket long, slot long, passages binary"
 RESULT = "doc_id long, n_words long, n_removed long, kept_text string"
 
 
-def windows_by_minimiser(texts: list[bytes], window: int) -> Iterator[tuple[int, int, int, bytes]]:
+def minimisers(hashes: np.ndarray, window: int, crowded: np.ndarray | None = None) -> np.ndarray:
+    """What decides the bucket of each window of words: the smallest hash of some consecutive words in it.
+
+    ``crowded`` marks hashes (modulo its length) that too many passages share, such as
+    those of a line that stands in every document. They only count where a window has no
+    other; a window of nothing but crowded words is dealt by the hash of all its words.
+    """
+    part = min(MINIMISER, window)
+    marks = hashes[: len(hashes) - part + 1].copy()
+    for i in range(1, part):
+        marks = mixed(marks * np.uint64(3) + hashes[i : i + len(marks)])
+    width = window - part + 1
+    span, least = 1, marks
+    while span < width:
+        step = min(span, width - span)
+        least, span = np.minimum(least[:-step], least[step:]), span + step
+    if crowded is None or not crowded.any():
+        return least
+    taken = crowded[marks % np.uint64(len(crowded))]
+    busy = np.flatnonzero(crowded[least % np.uint64(len(crowded))])
+    least = least.copy()
+    for own in np.array_split(busy, len(busy) // 100_000 + 1):
+        places = own[:, None] + np.arange(width)
+        other = np.where(taken[places], np.uint64(2**64 - 1), marks[places]).min(axis=1, initial=np.uint64(2**64 - 1))
+        whole = np.zeros(len(own), np.uint64)
+        for column in places.T:
+            whole = mixed(whole * np.uint64(3) + marks[column])
+        least[own] = np.where(taken[places].all(axis=1), whole, other)
+    return least
+
+
+def runs_of_windows(block: Words, window: int, crowded: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of windows with one minimiser begin in a block's words, and the minimiser of each window."""
+    n = len(block.start) - window + 1
+    if n < 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    least = minimisers(block.hashes(), window, crowded)
+    whole = block.doc[:n] == block.doc[window - 1 :]
+    new = np.r_[True, (least[1:] != least[:-1]) | (block.doc[1:n] != block.doc[: n - 1])]
+    return np.flatnonzero(new & whole), least
+
+
+def windows_by_minimiser(
+    texts: list[bytes], window: int, crowded: np.ndarray | None = None
+) -> Iterator[tuple[int, int, int, bytes]]:
     """Runs of windows that share a minimiser: (text, first word, minimiser, their words as one string).
 
-    The minimiser of a window is the smallest hash of some consecutive words
-    in it, so equal windows have equal ones, and neighbours mostly share theirs.
+    Equal windows have equal minimisers, and neighbours mostly share theirs.
     Words in ``texts`` are separated by one space each.
     """
-    part = min(MINIMISER, window)
     for block in word_blocks(pa.array(texts, pa.large_binary())):
-        hashes, n = block.hashes(), len(block.start) - window + 1
-        if n < 1:
+        first, least = runs_of_windows(block, window, crowded)
+        if not len(first):
             continue
-        marks = hashes[: len(hashes) - part + 1].copy()
-        for i in range(1, part):
-            marks = mixed(marks * np.uint64(3) + hashes[i : i + len(marks)])
-        span, least = 1, marks
-        while span < window - part + 1:
-            step = min(span, window - part + 1 - span)
-            least, span = np.minimum(least[:-step], least[step:]), span + step
-        whole = block.doc[:n] == block.doc[window - 1 :]
-        new = np.r_[True, (least[1:] != least[:-1]) | (block.doc[1:n] != block.doc[: n - 1])]
-        first = np.flatnonzero(new & whole)
         # The end of a run is the next start or the last whole window of the text.
-        last = np.minimum(np.r_[first[1:], n] - 1, block.bounds[block.doc[first] + 1] - window)
+        last = np.minimum(np.r_[first[1:], len(least)] - 1, block.bounds[block.doc[first] + 1] - window)
         data, left, right = block.data.tobytes(), block.start[first], block.end[last + window - 1]
         own = block.first + block.doc[first]
         place = first - block.bounds[block.doc[first]]
@@ -57,6 +91,30 @@ def windows_by_minimiser(texts: list[bytes], window: int) -> Iterator[tuple[int,
             yield text, at, mark, data[a:b]
 
 
+def crowded_minimisers(texts: DataFrame, window: int) -> np.ndarray:
+    """Which minimisers (modulo ``CELLS``) begin more than ``MOST_PASSAGES`` passages of all texts.
+
+    A task only reports the cells that have over twice its average. What it leaves out adds
+    little to any cell, so no cell far above the average is missed.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for block in word_blocks(batch["bytes"]):
+                first, least = runs_of_windows(block, window)
+                cells += np.bincount((least[first] % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+        full = np.flatnonzero(cells > 2 * cells.mean())
+        columns = [np.r_[full, CELLS], np.r_[cells[full], cells.sum()]]
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["cell", "n"])
+
+    counts = texts.select("bytes").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    found = np.zeros(CELLS + 1, np.int64)
+    for row in counts.where(F.col("n") > MOST_PASSAGES).collect():  # ``CELLS`` + 1 rows at most
+        found[row.cell] = row.n
+    return found[:CELLS] > max(MOST_PASSAGES, 6 * found[CELLS] / CELLS)
+
+
 def windows_of(passage: bytes, window: int) -> list[bytes]:
     """The windows of a passage, in order."""
     words = passage.split(b" ")
@@ -96,7 +154,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     one minimiser in a row) once to the minimiser's bucket, with the smallest
     and largest id that has it there, so a passage in a third of all documents
     is one entry per slot. Buckets sort the windows of each minimiser, find the
-    smallest id of each, and answer the slots for which that matters.
+    smallest id of each, and answer the slots for which that matters. Minimisers that
+    too many passages share are found first and avoided, so buckets stay of one size.
     """
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     slots = max(1, math.ceil(size / SLOT_CHARS))
@@ -106,16 +165,19 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         F.col("text").cast("binary").alias("bytes"),
     )
 
+    crowded = crowded_minimisers(rows, window)
+
     def send(key: tuple, table: pa.Table) -> pa.Table:
         ids, texts = ids_and_texts(table)
         found: dict[bytes, list[int]] = {}
-        for text, _, mark, passage in windows_by_minimiser(texts, window):
+        for text, _, mark, passage in windows_by_minimiser(texts, window, crowded):
             own = found.setdefault(passage, [mark, ids[text], ids[text]])
             own[1], own[2] = min(own[1], ids[text]), max(own[2], ids[text])
         buckets = defaultdict(list)
         for passage, (mark, low, high) in found.items():
             # Half of the minimiser is enough to group by: texts decide what is equal.
-            buckets[mark % slots].append((passage, mark >> 32, low, high - low))
+            # The difference wraps around where a row without id meets a negative one, and so does the sum.
+            buckets[mark % slots].append((passage, mark >> 32, low, (high - low + (1 << 63)) % (1 << 64) - (1 << 63)))
         packed = [squeezed(*map(list, zip(*entries))) for entries in buckets.values()]
         slot = pa.array([key[0].as_py()] * len(packed), pa.int64())
         return pa.Table.from_arrays(
@@ -164,7 +226,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 known[passage].append((at, low))
         ids, texts = ids_and_texts(table)
         repeated = defaultdict(list)
-        for text, first, _, passage in windows_by_minimiser(texts, window) if known else ():
+        for text, first, _, passage in windows_by_minimiser(texts, window, crowded) if known else ():
             repeated[text] += [first + at for at, low in known.get(passage, ()) if low < ids[text]]
         out = []
         for i, text in enumerate(texts):

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from reachplan.llm.tables import saved
 from reachplan.llm.text import PUNCTUATION, mixed, word_blocks
 
 # Items of one or two words are no evidence of a leak and are left out.
 LEAST_WORDS = 3
 # Words of benchmark text that one pass over the documents looks for.
 BLOCK_WORDS = 4_000_000
-# Most repetitions for one length; only copies of very long items edited to the limit would need more.
-MOST_REPETITIONS = 400
+# Most repetitions for one length. Where copies edited to the limit would need more, as very long
+# ones do, every window that may hold one is compared exactly instead.
+MOST_REPETITIONS = 100
 
 
 def allowed_edits(n_words: int) -> int:
@@ -87,6 +91,7 @@ def repetitions(items: list[np.ndarray], recall: float, trials: int) -> int:
     """Repetitions that find a share ``recall`` of copies of ``items`` at the most edits allowed.
 
     They are tried on ``trials`` randomly edited copies, evenly drawn from all items.
+    0 if more than ``MOST_REPETITIONS`` would be needed.
     """
     draw, parts = np.random.default_rng(0), []
     for at in np.linspace(0, len(items) - 1, trials).astype(np.int64):
@@ -98,24 +103,27 @@ def repetitions(items: list[np.ndarray], recall: float, trials: int) -> int:
         found |= marks[::2] == marks[1::2]
         if found.mean() >= recall:
             return seed + 1
-    return MOST_REPETITIONS
+    return 0
 
 
 @dataclass
 class BenchmarkIndex:
-    """Benchmark items with a table of signatures per repetition.
+    """Benchmark items with their signatures in each repetition.
 
-    Item i is ``ids[i]`` and covers ``width[i]`` words from ``start[i]`` of ``words``.
-    Items of w words are in the first ``turns[w]`` tables.
+    Item i is ``ids[i]`` and covers ``width[i]`` words from ``start[i]`` of ``words``. It takes
+    part in the first ``turns[i]`` repetitions. ``known`` are word triples in order; triple j
+    leads to the items ``owner[bounds[j]:bounds[j + 1]]``.
     """
 
     ids: list[int]
     words: np.ndarray
     start: np.ndarray
     width: np.ndarray
+    turns: np.ndarray
     known: np.ndarray
-    turns: dict[int, int]
-    tables: list[dict[int, list[int]]]
+    bounds: np.ndarray
+    owner: np.ndarray
+    signatures: list[np.ndarray]
 
     @classmethod
     def build(cls, items: list[tuple[int, str]], recall: float = 0.98, trials: int = 400) -> BenchmarkIndex:
@@ -134,78 +142,101 @@ class BenchmarkIndex:
                     own.append(words)
         width = np.array([len(words) for words in own], np.int64)
         start, none = np.cumsum(width) - width, np.zeros(0, np.uint64)
-        known = np.unique(np.concatenate([none, *map(triples, own)]))
-        index = cls(ids, np.concatenate([none, *own]), start, width, known, {}, [])
-        if not own:
-            return index
+        known, owner = rare_triples(own)
+        known, first = np.unique(known, return_index=True)
+        index = cls(ids, np.concatenate([none, *own]), start, width, np.zeros(len(own), np.int64), known,
+                    np.r_[first, len(owner)], owner, [])
         bands = defaultdict(list)
-        for words in sorted(own, key=len):
-            bands[int(4 * math.log2(len(words)))].append(words)
+        for i, words in enumerate(own):
+            bands[int(4 * math.log2(len(words)))].append(i)
         for band in bands.values():
-            index.turns.update(dict.fromkeys(map(len, band), repetitions(band, recall, trials)))
-        turns = np.array([index.turns[n] for n in width.tolist()])
-        for seed in range(turns.max()):
-            table, mine = defaultdict(list), np.flatnonzero(turns > seed)
-            for i, mark in zip(mine.tolist(), embed(index.words, start[mine], width[mine], seed).tolist()):
-                table[mark].append(i)
-            index.tables.append(dict(table))
+            index.turns[band] = repetitions([own[i] for i in sorted(band, key=lambda i: width[i])], recall, trials)
+        for seed in range(index.turns.max(initial=0)):
+            mine, marks = index.turns > seed, np.zeros(len(own), np.uint64)
+            marks[mine] = embed(index.words, start[mine], width[mine], seed)
+            index.signatures.append(marks)
         return index
 
-    def least_hits(self) -> int:
-        """Fewest known word triples that a text with an edited copy of some item has."""
-        return min(width - 2 - 3 * allowed_edits(width) for width in set(self.width.tolist()))
+    def item(self, i: int) -> np.ndarray:
+        """The words of an item."""
+        return self.words[self.start[i] : self.start[i] + self.width[i]]
 
-    def search(self, docs: list[tuple[int, np.ndarray, np.ndarray]]) -> dict[int, dict[int, int]]:
-        """Items that occur in ``docs`` with at most the edits allowed: {doc: {item: edits}}.
+    def windows(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Items that a text may contain, with the starts of the windows where they may be.
 
-        A document is (number, words, hits); hits mark triples that some item has.
+        Each edit breaks at most three word triples of a copy, so one at the most edits
+        allowed still has a certain number of the item's own triples close together. Each
+        of them tells where the copy begins, but for the edits before it.
         """
+        marks = triples(words)
+        place = np.minimum(np.searchsorted(self.known, marks), len(self.known) - 1)
+        hits = np.unique(place[self.known[place] == marks])
+        for i in np.unique(np.concatenate([self.owner[:0], *(self.owner[self.bounds[j] : self.bounds[j + 1]] for j in hits)])):
+            own, width = triples(self.item(i)), int(self.width[i])
+            order = np.argsort(own, kind="stable")
+            rank = np.minimum(np.searchsorted(own[order], marks), len(own) - 1)
+            at = np.flatnonzero(own[order][rank] == marks)
+            need = len(own) - 3 * allowed_edits(width)
+            close = np.flatnonzero(at[need - 1 :] - at[: len(at) - need + 1] < len(own)) if len(at) >= need else at[:0]
+            if len(close):
+                inside = np.zeros(len(at) + 1, np.int64)
+                np.add.at(inside, close, 1)
+                np.add.at(inside, close + need, -1)
+                at = at[np.cumsum(inside)[:-1] > 0]
+                yield i, np.unique(np.maximum(at - order[rank[at]], 0))
+
+    def search(self, docs: list[tuple[int, np.ndarray]]) -> dict[int, dict[int, int]]:
+        """Items that occur in ``docs`` (number, words) with at most the edits allowed: {doc: {item: edits}}."""
         found: dict[int, dict[int, int]] = defaultdict(dict)
-        if not docs:
+        if not self.ids or not docs:
             return found
         # Blanks as long as the longest item keep windows inside their document.
         gap = int(self.width.max())
-        size = np.array([len(words) + gap for _, words, _ in docs])
+        size = np.array([len(words) + gap for _, words in docs])
         begin = np.cumsum(size) - size
-        words, hits = np.zeros(size.sum(), np.uint64), np.zeros(size.sum(), bool)
-        for at, (_, own, marks) in zip(begin, docs):
-            words[at : at + len(own)], hits[at : at + len(own)] = own, marks
-        windows = [(starts, width) for width in set(self.width.tolist()) for starts in [likely(hits, width)]]
-        start = np.concatenate([starts for starts, _ in windows])
-        width = np.concatenate([np.full(len(starts), width) for starts, width in windows])
-        turns = np.concatenate([np.full(len(starts), self.turns[width]) for starts, width in windows])
-        pairs = set()
-        for seed, table in enumerate(self.tables):
-            mine = np.flatnonzero(turns > seed)
-            for at, mark in zip(mine.tolist(), embed(words, start[mine], width[mine], seed).tolist()):
-                pairs.update((at, i) for i in table.get(mark, ()))
+        text = np.zeros(size.sum(), np.uint64)
+        windows = [np.zeros((0, 3), np.int64)]
+        for place, (_, words) in enumerate(docs):
+            text[begin[place] : begin[place] + len(words)] = words
+            for i, starts in self.windows(words):
+                windows.append(np.stack([np.full(len(starts), place), np.full(len(starts), i), begin[place] + starts], 1))
+        place, item, start = np.concatenate(windows).T
+        alike = self.turns[item] == 0
+        for seed, marks in enumerate(self.signatures):
+            mine = np.flatnonzero((self.turns[item] > seed) & ~alike)
+            alike[mine] = embed(text, start[mine], self.width[item[mine]], seed) == marks[item[mine]]
         # Where the last text compared with an item ends; a window well inside needs no second look.
         seen: dict[tuple[int, int], int] = {}
-        for at, i in sorted(pairs):
-            place = int(np.searchsorted(begin, start[at], "right")) - 1
-            doc, most = docs[place][0], allowed_edits(int(self.width[i]))
+        for own, i, at in zip(*(column[alike].tolist() for column in (place, item, start))):
+            width, doc = int(self.width[i]), docs[own][0]
+            most = allowed_edits(width)
             best = found[doc].get(self.ids[i], most + 1)
-            if best and start[at] + width[at] + most > seen.get((place, i), 0):
-                left = max(begin[place], start[at] - width[at] // 2)
-                seen[place, i] = start[at] + width[at] + width[at] // 2
-                near = words[left : seen[place, i]]
-                edits = edit_distance(self.words[self.start[i] : self.start[i] + self.width[i]], near)
+            if best and at + width + most > seen.get((own, i), 0):
+                seen[own, i] = at + width + width // 2
+                edits = edit_distance(self.item(i), text[max(begin[own], at - width // 2) : seen[own, i]])
                 if edits < best:
                     found[doc][self.ids[i]] = edits
         return found
 
 
-def likely(hits: np.ndarray, width: int) -> np.ndarray:
-    """Starts of the windows of ``width`` words that may hold an edited copy.
+def rare_triples(items: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Word triples that lead to items, and the item of each, in order of the triples.
 
-    Each edit breaks at most three word triples of a copy, so a window with
-    fewer ``hits`` than remain then holds none. All others are taken: the hits
-    may belong to any item, so they don't tell where a copy begins.
+    A copy at the most edits allowed keeps all but so many of its item's triples, so one more
+    than that many are enough to find it. Those that the fewest items have are taken.
     """
-    span = width - 2
-    sums = np.r_[0, np.cumsum(hits), np.full(span, hits.sum())]
-    starts = np.flatnonzero(sums[span:] - sums[:-span] >= span - 3 * allowed_edits(width))
-    return starts[starts < len(hits)]
+    none = np.zeros(0, np.uint64)
+    own = [np.unique(triples(words)) for words in items]
+    every, count = np.unique(np.concatenate([none, *own]), return_counts=True)
+    taken = []
+    for words, marks in zip(items, own):
+        # A triple that occurs twice in the item may be the only different one left.
+        lost = 3 * allowed_edits(len(words)) + 1
+        taken.append(marks[np.argsort(count[np.searchsorted(every, marks)], kind="stable")[:lost]])
+    known = np.concatenate([none, *taken])
+    owner = np.repeat(np.arange(len(items)), [len(marks) for marks in taken])
+    order = np.argsort(known, kind="stable")
+    return known[order], owner[order]
 
 
 LEAKS = "array<struct<item_id: long, edits: int>>"
@@ -224,16 +255,13 @@ def leak_column(index: BenchmarkIndex, session, text: str = "text") -> Column:
         # A small table of bits rules out most word triples before the exact look-up.
         bits = np.zeros(1 << 22, bool)
         bits[(index.known >> np.uint64(42)).astype(np.int64)] = True
-        least = index.least_hits()
         for block in word_blocks(texts, lower=True, apart=PUNCTUATION):
             hashes = block.hashes()
-            marks, hits = triples(hashes), np.zeros(len(hashes), bool)
+            marks = triples(hashes)
             maybe = np.flatnonzero(bits[(marks >> np.uint64(42)).astype(np.int64)])
             maybe = maybe[np.isin(marks[maybe], index.known)]
-            hits[maybe[block.doc[maybe] == block.doc[maybe + 2]]] = True
-            for doc in np.flatnonzero(np.bincount(block.doc[hits], minlength=block.n_docs) >= least):
-                own = slice(block.bounds[doc], block.bounds[doc + 1])
-                docs.append((block.first + int(doc), hashes[own].copy(), hits[own].copy()))
+            for doc in np.unique(block.doc[maybe[block.doc[maybe] == block.doc[maybe + 2]]]):
+                docs.append((block.first + int(doc), hashes[block.bounds[doc] : block.bounds[doc + 1]].copy()))
         found = index.search(docs)
         rows = [sorted(found.get(doc, {}).items()) for doc in range(len(texts))]
         return pa.array([[{"item_id": i, "edits": k} for i, k in row] for row in rows], LEAKS_ARROW)
@@ -241,23 +269,16 @@ def leak_column(index: BenchmarkIndex, session, text: str = "text") -> Column:
     return search(F.col(text).cast("binary"))
 
 
-def leaks_of(docs: DataFrame, benchmark: DataFrame, recall: float = 0.98) -> Column:
-    """A column for ``docs`` with all leaked items; the benchmark is read in blocks.
-
-    Each block holds about ``BLOCK_WORDS`` words of items, so what is sent to
-    the tasks is bounded however large the benchmark grows.
-    """
+def benchmark_blocks(benchmark: DataFrame, recall: float) -> Iterator[BenchmarkIndex]:
+    """Indexes of about ``BLOCK_WORDS`` words of items each, made one after the other."""
     items = benchmark.where("item_id is not null and text is not null").select(
         F.col("item_id").cast("long"), "text"
     )
     words = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(words / 5 / BLOCK_WORDS))
-    columns = []
     for block in range(blocks):
         mine = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect()
-        index = BenchmarkIndex.build(sorted((x.item_id, x.text) for x in mine), recall)
-        columns.append(leak_column(index, docs.sparkSession))
-    return F.concat(*columns) if len(columns) > 1 else columns[0]
+        yield BenchmarkIndex.build(sorted((x.item_id, x.text) for x in mine), recall)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, recall: float = 0.98) -> DataFrame:
@@ -265,13 +286,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, recall: float = 0.98) -> D
 
     An item counts as contained when some part of the text is at most one
     edited word in five away from it. Case and punctuation do not matter. Items of
-    fewer than three words, or without id or text, are never matched.
+    fewer than three words, or without id or text, are never matched; a null text contains none.
+    A large benchmark is searched for in blocks, one pass over the documents each, so that
+    what is sent to the tasks is bounded.
     """
-    found = docs.select("doc_id", leaks_of(docs, benchmark, recall).alias("_leaks"))
-    return found.select("doc_id", F.inline("_leaks"))
+    found = []
+    for index in benchmark_blocks(benchmark, recall):
+        if found:
+            found[-1] = saved(found[-1])
+        leaks = docs.select("doc_id", leak_column(index, docs.sparkSession).alias("leaks"))
+        found.append(leaks.select("doc_id", F.inline("leaks")))
+    return reduce(DataFrame.union, found)
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, recall: float = 0.98) -> DataFrame:
-    """``docs`` without the rows whose text contains a benchmark item."""
-    leaks = leaks_of(docs, benchmark, recall)
-    return docs.withColumn("_leaks", leaks).where(F.size("_leaks") == 0).drop("_leaks")
+    """``docs`` without the rows whose text contains a benchmark item; rows without text stay."""
+    for number, index in enumerate(benchmark_blocks(benchmark, recall)):
+        docs = saved(docs) if number else docs
+        docs = docs.where(F.size(leak_column(index, docs.sparkSession)) == 0)
+    return docs

@@ -53,6 +53,20 @@ def test_repeated_passages_go(texts, monkeypatch, slot_chars):
     assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept_text) for r in found) == sorted(want)
 
 
+def test_passages_around_a_common_line_are_dealt_apart(spark, monkeypatch):
+    line, copied = " ".join(prose(7, 15)), " ".join(prose(8, 20))
+    rows = [(i - 20, " ".join(prose(100 + i, 30)) + f" {line} " + (copied if i % 9 == 0 else f"own{i} " * 5)) for i in range(60)]
+    rows = spark.createDataFrame([*rows, (None, rows[3][1])], "doc_id long, text string")
+    monkeypatch.setattr(repeated_passages, "MOST_PASSAGES", 5)
+    monkeypatch.setattr(repeated_passages, "CELLS", 1 << 14)
+    monkeypatch.setattr(repeated_passages, "SLOT_CHARS", 3000)
+    crowded = repeated_passages.crowded_minimisers(rows.selectExpr("cast(text as binary) bytes"), 13)
+    assert 0 < crowded.sum() < 20
+    found = repeated_passages.remove_repeats(rows).collect()
+    want = without_repeats(rows.collect(), repeated_passages.WINDOW)
+    assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept_text) for r in found) == sorted(want)
+
+
 def test_edited_benchmark_items_are_found(spark):
     items = [(i, " ".join(prose(100 + i, 20 + i))) for i in range(30)]
     benchmark = spark.createDataFrame([*items, (40, None), (41, ""), (None, "x y z")], "item_id long, text string")
@@ -87,12 +101,37 @@ def test_edited_long_items_are_found_beside_short_ones():
     for i in range(400, 440):
         own = index.words[index.start[i] : index.start[i] + 200]
         words = np.r_[new(30), decontamination.edited(own, 36, draw), new(30)]
-        marks = np.isin(decontamination.triples(words), index.known)
-        docs.append((i, words, np.r_[marks, False, False]))
+        docs.append((i, words))
     found = index.search(docs)
     assert sum(i in found[i] for i in range(400, 440)) >= 37
 
 
+@pytest.mark.parametrize("width", [5, 12, 30, 80, 250, 700])
+def test_recall_at_the_most_edits_for_each_length(width):
+    draw = np.random.default_rng(width)
+    new = lambda n: draw.integers(1, 1 << 62, n).astype(np.uint64)
+    items = [" ".join(prose(1000 * width + i, width)) for i in range(60)]
+    index = decontamination.BenchmarkIndex.build(list(enumerate(items)))
+    docs, want = [], []
+    for i in range(60):
+        words = decontamination.edited(index.item(i), decontamination.allowed_edits(width), draw)
+        docs.append((i, np.r_[new(40), words, new(40)]))
+        want.append(decontamination.edit_distance(index.item(i), docs[-1][1]) <= decontamination.allowed_edits(width))
+    found = index.search(docs)
+    assert sum(i in found[i] for i in range(60)) >= 0.95 * sum(want)
+    assert all(set(own) <= {doc} for doc, own in found.items())
+
+
+def test_benchmark_in_many_blocks_gives_the_same(spark, monkeypatch):
+    items = [(i, " ".join(prose(100 + i, 20))) for i in range(12)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"so {text} on") for i, text in items[:8]] + [(50, None)], "doc_id long, text string")
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 80)
+    found = decontamination.find_leaks(docs, benchmark)
+    assert sorted(map(tuple, found.collect())) == [(i, i, 0) for i in range(8)]
+    assert [r.doc_id for r in decontamination.drop_leaks(docs, benchmark).collect()] == [50]
+
+
 def test_edit_distance_to_a_part():
     item, text = np.array([1, 2, 3, 4], np.uint64), np.array([9, 1, 2, 8, 4, 9], np.uint64)
     assert decontamination.edit_distance(item, text) == 1

@@ -190,8 +190,8 @@ class BenchmarkIndex:
         found: dict[int, dict[int, int]] = defaultdict(dict)
         if not self.ids or not docs:
             return found
-        # Blanks as long as the longest item keep windows inside their document.
-        gap = int(self.width.max())
+        # Blanks keep what is compared inside its document.
+        gap = 2 * int(self.width.max())
         size = np.array([len(words) + gap for _, words in docs])
         begin = np.cumsum(size) - size
         text = np.zeros(size.sum(), np.uint64)

@@ -6,12 +6,11 @@ are compared once, whatever their multiplicity:
 
 1. A distinct vector with six or more rows needs no search: each of its rows
    finds five neighbours at distance 0 inside its own group.
-2. The others are searched on a grid over the four numeric features with a
-   growing cell width ``w``. A vector meets the vectors of the 3**4 cells
-   around its own; every vector within distance ``w`` lies in them. When the
-   five nearest rows found lie within ``w`` the answer is exact; otherwise
-   the vector is searched again with ``4w``. Widths grow until one cell
-   spans the whole numeric range, so the last round always completes.
+2. The others are searched in a metric partition. Some vectors serve as pivots,
+   every vector belongs to the cell of its nearest pivot, and crowded cells get
+   more pivots. Numbers and categories both count, as in the distance itself.
+   The nearest rows in a vector's own cell give a radius that holds enough of
+   them; by the triangle inequality only few other cells can reach into it.
 3. Rows are then matched to the first six rows (by key) of each distinct
    vector within the radius found, and ranked by (distance, key).
 
@@ -22,12 +21,15 @@ and needs no driver-side random state.
 
 from __future__ import annotations
 
-import itertools
 import math
 import random
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from reachplan import config
 from reachplan.session import materialize
@@ -103,50 +105,97 @@ def _top_rows_per_vector(rows: DataFrame, k: int, salts: int = 256) -> DataFrame
     )
 
 
-def _cells(key: Column, width: int) -> Column:
-    return F.array(*[F.floor(key[f"n{i}"] / F.lit(float(width))).cast("long") for i in range(_NUMERIC)])
+# Distinct vectors in a cell on average, the size from which a cell is crowded, and the most pivots.
+# Pivots are sent to every task, about 60 bytes each.
+CELL_VECTORS, CROWDED_CELL, MOST_PIVOTS = 64, 512, 20_000
 
 
-_OFFSETS = [list(o) for o in itertools.product((-1, 0, 1), repeat=_NUMERIC)]
+def _points(*columns: pa.Array) -> np.ndarray:
+    """Compact keys as rows of seven numbers."""
+    return np.stack([np.asarray(column.to_numpy(zero_copy_only=False), float) for column in columns], axis=1)
 
 
-def _probes(vectors: DataFrame, width: int) -> DataFrame:
-    """Each vector once per cell of the 3**4 block around its own cell."""
-    offsets = F.array(*[F.array(*[F.lit(x) for x in o]) for o in _OFFSETS])
-    return vectors.withColumn("off", F.explode(offsets)).withColumn(
-        "cell", F.zip_with(_cells(F.col("key"), width), F.col("off"), lambda c, o: c + o)
-    ).drop("off")
+def _gaps(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Distances from each point to each pivot."""
+    numbers = (points[:, None, :_NUMERIC] - pivots[None, :, :_NUMERIC]) ** 2
+    a, b = points[:, None, _NUMERIC:], pivots[None, :, _NUMERIC:]
+    blocks = np.where(a == b, 0, np.where((a == 0) | (b == 0), 1, 2))
+    return np.sqrt(numbers.sum(axis=2) + blocks.sum(axis=2))
 
 
-def grid_widths(groups: DataFrame) -> list[int]:
-    """Cell widths 1, 4, 16, ... up to one that spans every numeric feature.
+def _in_slices(n: int, width: int) -> Iterator[slice]:
+    """Slices of n rows that keep a table of rows by pivots small."""
+    step = max(1, 500_000 // max(1, width))
+    return (slice(at, at + step) for at in range(0, n, step))
 
-    The indicator part adds at most sqrt(6) < 3 to any distance, so a width
-    of the numeric range plus 3 makes every vector meet every other one.
-    """
-    stats = groups.agg(
-        *[F.max(F.col(f"key.n{i}")) - F.min(F.col(f"key.n{i}")) for i in range(_NUMERIC)]
-    ).first()
-    span = max([float(v) for v in stats if v is not None] or [0.0]) + 3.0
-    widths = [1]
-    while widths[-1] < span:
-        widths.append(widths[-1] * 4)
-    return widths
 
+def _in_cells(groups: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Each vector with its cell (the number of the nearest pivot) and the distance to that pivot."""
+
+    def nearest(*columns: pa.Array) -> pa.Array:
+        points = _points(*columns)
+        cell, gap = np.zeros(len(points), np.int32), np.zeros(len(points))
+        for own in _in_slices(len(points), len(pivots)):
+            gaps = _gaps(points[own], pivots)
+            cell[own] = gaps.argmin(axis=1)
+            gap[own] = gaps.min(axis=1)
+        return pa.StructArray.from_arrays([pa.array(cell), pa.array(gap)], ["cell", "gap"])
+
+    found = arrow_udf(nearest, "struct<cell: int, gap: double>")(*[F.col(f"key.{name}") for name in _KEY_FIELDS])
+    return materialize(groups.select("key", "cnt", found.alias("own")).select("key", "cnt", "own.cell", "own.gap"))
 
-def _search_round(pending: DataFrame, groups: DataFrame, width: int, k: int, last: bool) -> DataFrame:
-    """One grid round: the radius of each vector whose k nearest rows lie within ``width``.
 
-    In the last round every vector meets all others, so any distance counts.
+def metric_partition(groups: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """The distinct vectors dealt into cells around pivots, and the pivots.
+
+    Pivots are drawn by a hash of the vectors. A cell with too many vectors gets pivots of
+    its own, so dense parts of the space are cut finer than empty ones.
     """
-    probes = _probes(pending, width)
-    targets = groups.select(
-        F.col("key").alias("nb"), F.col("cnt").alias("nb_cnt"), _cells(F.col("key"), width).alias("cell")
-    )
-    pairs = probes.join(targets, "cell").where(F.col("key") != F.col("nb"))
-    pairs = pairs.withColumn("d", _key_distance("key", "nb"))
-    if not last:
-        pairs = pairs.where(F.col("d") <= F.lit(float(width)))
+    fields = [F.col(f"key.{name}") for name in _KEY_FIELDS]
+    draw = F.pmod(F.xxhash64(F.lit(1), *fields), F.lit(1 << 32)) / float(1 << 32)
+    n = groups.count()
+    drawn = groups.where(draw < min(MOST_PIVOTS, n / CELL_VECTORS) / max(1, n)).select(*fields).collect()
+    pivots = np.array(drawn or groups.select(*fields).limit(1).collect(), float).reshape(-1, len(_KEY_FIELDS))
+    while True:
+        cells = _in_cells(groups, pivots)
+        crowded = cells.groupBy("cell").count().where(F.col("count") > CROWDED_CELL)
+        fresh = cells.where(F.col("gap") > 0).join(crowded, "cell").where(draw < CELL_VECTORS / F.col("count"))
+        more = [] if len(pivots) >= MOST_PIVOTS else fresh.select(*fields).limit(MOST_PIVOTS - len(pivots)).collect()
+        if not more:
+            return cells, pivots
+        pivots = np.concatenate([pivots, np.array(more, float)])
+
+
+def _within_reach(cells: DataFrame, pivots: np.ndarray, k: int) -> Callable[..., pa.Array]:
+    """A function that lists the cells which may hold one of a vector's k nearest rows.
+
+    It takes the vector and a radius known to hold k other rows, or none.
+    """
+    sizes = cells.groupBy("cell").agg(F.max("gap"), F.sum("cnt")).collect()  # one row a pivot at most
+    radius, rows = np.full(len(pivots), -np.inf), np.zeros(len(pivots), np.int64)
+    for cell, reach, count in sizes:
+        radius[cell], rows[cell] = reach, count
+
+    def visit(*columns: pa.Array) -> pa.Array:
+        *columns, known = columns
+        points, known = _points(*columns), known.fill_null(np.inf).to_numpy()
+        found = []
+        for own in _in_slices(len(points), len(pivots)):
+            gaps = _gaps(points[own], pivots)
+            # All rows of a cell lie within its far side; enough cells hold k rows besides the vector's own.
+            far = np.where(rows > 0, gaps + radius, np.inf)
+            order = np.argsort(far, axis=1)
+            enough = (np.cumsum(rows[order], axis=1) > k).argmax(axis=1)
+            bound = np.minimum(known[own], np.take_along_axis(far, order, 1)[np.arange(len(far)), enough]) + 1e-9
+            near = (gaps - radius <= bound[:, None]) & (gaps - gaps.min(axis=1)[:, None] <= 2 * bound[:, None])
+            found += [np.flatnonzero(row).astype(np.int32) for row in near & (rows > 0)]
+        return pa.array(found, pa.list_(pa.int32()))
+
+    return visit
+
+
+def _within_k(pairs: DataFrame, k: int) -> DataFrame:
+    """(key, radius): how far each vector's k nearest rows lie, from pairs (key, cnt, nb_cnt, d)."""
     by_distance = pairs.groupBy("key", "cnt", "d").agg(F.sum("nb_cnt").alias("n"))
     cumulative = by_distance.withColumn(
         "cum", F.col("cnt") - 1 + F.sum("n").over(Window.partitionBy("key").orderBy("d"))
@@ -154,6 +203,33 @@ def _search_round(pending: DataFrame, groups: DataFrame, width: int, k: int, las
     return cumulative.where(F.col("cum") >= k).groupBy("key").agg(F.min("d").alias("radius"))
 
 
+def near_pairs(groups: DataFrame, k: int) -> DataFrame:
+    """(key, nb, distance) of all vectors near enough to hold one of the k nearest rows of another.
+
+    ``groups`` are distinct vectors (key) with their rows (cnt). Vectors with more than k
+    rows of their own only meet themselves.
+    """
+    cells, pivots = metric_partition(groups)
+    targets = cells.select("cell", F.col("key").alias("nb"), F.col("cnt").alias("nb_cnt"))
+    pending = cells.where(F.col("cnt") <= k)
+
+    def met(vectors: DataFrame) -> DataFrame:
+        pairs = vectors.join(targets, "cell").where(F.col("key") != F.col("nb"))
+        return pairs.withColumn("d", _key_distance("key", "nb"))
+
+    first = _within_k(met(pending.select("key", "cnt", "cell")), k)
+    fields = [F.col(f"key.{name}") for name in _KEY_FIELDS]
+    visit = arrow_udf(_within_reach(cells, pivots, k), "array<int>")
+    visits = pending.select("key", "cnt").join(first, "key", "left").select(
+        "key", "cnt", "radius", F.explode(visit(*fields, "radius")).alias("cell")
+    )
+    known = F.coalesce("radius", F.lit(float("inf")))
+    pairs = materialize(met(visits).where(F.col("d") <= known).drop("radius", "cell"))
+    near = pairs.join(_within_k(pairs, k), "key").where(F.col("d") <= F.col("radius"))
+    itself = groups.select("key", F.col("key").alias("nb"), F.lit(0.0).alias("distance"))
+    return itself.unionByName(near.select("key", "nb", F.col("d").alias("distance")))
+
+
 def nearest_minority_neighbours(vectors: DataFrame, k: int = config.DEFAULT_MODEL.smote_neighbours) -> DataFrame:
     """For each row of the rarer label, its k nearest rows of that label.
 
@@ -174,26 +250,7 @@ def nearest_minority_neighbours(vectors: DataFrame, k: int = config.DEFAULT_MODE
 def _neighbours_of(rows: DataFrame, k: int) -> DataFrame:
     rows = materialize(rows.select("person_id", "call_year", compact_key(F.col("features")).alias("key")))
     groups = materialize(rows.groupBy("key").agg(F.count(F.lit(1)).alias("cnt")))
-    own = groups.where(F.col("cnt") > k).select("key", F.lit(0.0).alias("radius"))
-    pending = groups.where(F.col("cnt") <= k)
-    widths = grid_widths(groups)
-    radii = [own]
-    # Each round reads the previous round's leftovers; materializing them
-    # keeps the plan of a later round from repeating every earlier one.
-    pending = materialize(pending)
-    for width in widths:
-        if pending.isEmpty():
-            break
-        radius = materialize(_search_round(pending, groups, width, k, last=width == widths[-1]))
-        radii.append(radius)
-        pending = materialize(pending.join(radius, "key", "left_anti"))
-    radius = radii[0]
-    for r in radii[1:]:
-        radius = radius.unionByName(r)
-    # A vector with enough rows of its own meets no other.
-    alone = own.select("key", F.col("key").alias("nb"), F.col("radius").alias("distance"))
-    searched = radius.where(F.col("radius") > 0)
-    return _rank_neighbours(rows, alone.unionByName(_pairs_within(searched, groups, widths)), k)
+    return _rank_neighbours(rows, near_pairs(groups, k), k)
 
 
 def _rank_neighbours(rows: DataFrame, near: DataFrame, k: int) -> DataFrame:
@@ -228,28 +285,6 @@ def _rank_neighbours(rows: DataFrame, near: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _pairs_within(radius: DataFrame, groups: DataFrame, widths: list[int]) -> DataFrame:
-    """(vector, neighbour vector, distance) for neighbours within the vector's radius.
-
-    Re-runs the grid join with the smallest width that covers each radius,
-    so each vector meets only the cells its radius can reach.
-    """
-    width_of = F.lit(widths[-1])
-    for w in reversed(widths):
-        width_of = F.when(F.col("radius") <= w, F.lit(w)).otherwise(width_of)
-    tagged = radius.withColumn("w", width_of)
-    parts = []
-    for w in widths:
-        probes = _probes(tagged.where(F.col("w") == w), w)
-        targets = groups.select(F.col("key").alias("nb"), _cells(F.col("key"), w).alias("cell"))
-        parts.append(probes.join(targets, "cell").drop("cell"))
-    pairs = parts[0]
-    for p in parts[1:]:
-        pairs = pairs.unionByName(p)
-    pairs = pairs.withColumn("distance", _key_distance("key", "nb"))
-    return pairs.where(F.col("distance") <= F.col("radius")).select("key", "nb", "distance")
-
-
 def _indexed(rows: DataFrame, seed: int, n: int) -> DataFrame:
     """Number the n rows 0..n-1 in a seeded pseudo-random order, without a global sort.
 

@@ -69,6 +69,35 @@ def test_exact_neighbours_match_brute_force(vectors):
         assert [x[1:] for x in sorted(ranked)] == expected[key]
 
 
+def test_cells_hold_every_vector_and_pairs_stay_few(spark, monkeypatch):
+    """Made-up vectors, a third of them crowded together: exact for some, and few comparisons for all."""
+    monkeypatch.setattr(sampling, "CELL_VECTORS", 8)
+    monkeypatch.setattr(sampling, "CROWDED_CELL", 40)
+    rng = random.Random(3)
+    rows = {tuple(_vector(*([rng.gauss(60, 0.4)] if i % 3 else [rng.uniform(0, 999)]), rng.randint(0, 6),
+                          rng.choice([0, 1]), rng.randint(0, 5), rng.randint(1, VOCAB), rng.choice(EDU), rng.choice(ECO)))
+            for i in range(3000)}
+    rows = [(list(v), 1 + i % 7) for i, v in enumerate(sorted(rows))]
+    table = spark.createDataFrame(rows, "features array<double>, cnt long")
+    groups = table.select(sampling.compact_key(F.col("features")).alias("key"), "cnt")
+    cells, pivots = sampling.metric_partition(groups)
+    assert cells.count() == len(rows) and len(pivots) > len(rows) / 40
+    assert cells.groupBy("cell").count().agg(F.max("count")).first()[0] <= 40
+    found = {}
+    for key, nb, distance in sampling.near_pairs(groups, 5).collect():
+        found.setdefault(key, []).append(distance)
+    keys = table.select(sampling.compact_key(F.col("features")).alias("key"), "features", "cnt").collect()
+    for row in keys[::150]:
+        near = sorted((math.dist(row.features, other.features), other.cnt - (other is row)) for other in keys)
+        rows_near, radius = 0, 0.0
+        for distance, count in near:
+            if rows_near >= 5:
+                break
+            rows_near, radius = rows_near + count, distance
+        want = [d for d, _ in near if d <= radius + 1e-9] if row.cnt <= 5 else [0.0]
+        assert sorted(found[row.key]) == pytest.approx(want)
+
+
 def test_too_few_minority_rows_fail(spark):
     rows = [(f"P{i}", 100, 1 if i < 5 else 0, _vector(50 + i, 1, 0, 1, 1, 1, 1)) for i in range(12)]
     df = spark.createDataFrame(rows, "person_id string, call_year int, label int, features array<double>")

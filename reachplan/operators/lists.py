@@ -47,7 +47,7 @@ def assign_lists(
     named list, state or reason is called ``roster:list`` and so on here; the
     written lists carry its own name. Rows without a person stay out of the join.
     """
-    columns = [ROSTER + c if c in RESULT_COLUMNS else c for c in roster.columns]
+    columns = [ROSTER + c if c.lower() in RESULT_COLUMNS else c for c in roster.columns]
     roster = roster.toDF(*columns)
     routes = routed.select("person_id", F.struct("reason", "recent_state").alias("_route")).join(
         scores.select("person_id", F.col("prob").alias("_prob")), "person_id", "left"

@@ -140,3 +140,23 @@ def refused_candidates(routed: DataFrame) -> DataFrame:
 def unseen_district_candidates(routed: DataFrame) -> DataFrame:
     """Persons left for the model whose district the training rows never saw."""
     return routed.where(F.col("reason") == "unseen_district").select("person_id", "district")
+
+
+def reason_by_calls(state: Column, otherwise: Column) -> Column:
+    """The reason of a person whom no earlier rule takes: by the highest recent call code, else ``otherwise``."""
+    return (
+        F.when(state.isin(*config.UNREACHABLE_STATES), "unreachable")
+        .when(state.isin(*config.REFUSED_STATES), "refused")
+        .otherwise(otherwise)
+    )
+
+
+def watched_persons(
+    roster: DataFrame, person_features: DataFrame, latest_year: DataFrame, recent_state: DataFrame, vocabulary: DataFrame
+) -> DataFrame:
+    """Roster persons whose reason new calls can change: their call code so far, and the reason without any."""
+    no_calls = recent_state.where("false")
+    routed = route_candidates(roster, person_features, latest_year, no_calls, vocabulary)
+    return routed.where(F.col("reason").isin("unseen_district", "model")).select(
+        "person_id", F.col("reason").alias("otherwise")
+    ).join(recent_state.withColumnRenamed("recent_state", "state_before"), "person_id", "left")

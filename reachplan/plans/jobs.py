@@ -560,19 +560,31 @@ def refresh_outreach_routes(spark: SparkSession, folder: str, store: str | None
     """Take the folder's new rows into the summaries kept at ``store``, then route its roster from those.
 
     Call it for each folder of new rows with the same ``store``; earlier folders are not read again.
-    ``batch`` names the folder's rows (by default its path): sent again under that name, they count once.
+    ``batch`` names the folder's rows: sent again under that name, they count once. By default the
+    name changes with the folder's files, so new files in the same place count as new rows.
     """
     inputs = FolderInputs(spark, folder)
     history = upserts.StoredHistory(spark, store or scratch_folder(spark, "history"))
-    history.add_screenings(inputs.screenings, batch or folder)
-    history.add_socio(inputs.socio_status)
-    history.add_calls(inputs.invite_calls)
-    run = OutreachRun.from_summaries(
-        inputs.invite_roster, history.screenings.read(), history.socio.read(), history.calls.read()
-    )
+    name = lambda table: batch or f"{folder} {outputs.stamp(spark, f'{folder}/{table}.parquet')}"
+    history.add_screenings(inputs.screenings, name("screenings"))
+    history.add_socio(inputs.socio_status, name("socio_status"))
+    history.add_calls(inputs.invite_calls, name("invite_calls"))
+    return routes_from_history(history, inputs.invite_roster)
+
+
+def routes_from_history(history: upserts.StoredHistory, roster: DataFrame) -> DataFrame:
+    """Each roster person's reason by the kept summaries alone."""
+    run = OutreachRun.from_summaries(roster, history.screenings.read(), history.socio.read(), history.calls.read())
     return routing.route_roster(run.routed)
 
 
+def withdraw_delivery(spark: SparkSession, roster: DataFrame, store: str, name: str) -> DataFrame:
+    """Take the delivery called ``name`` out of the summaries at ``store`` and route the roster without it."""
+    history = upserts.StoredHistory(spark, store)
+    history.withdraw(name)
+    return routes_from_history(history, roster)
+
+
 def stream_call_years(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The call table read as a stream and merged into a stored per-person-year summary."""
     run = _run(spark, folder)
@@ -595,3 +607,20 @@ def stream_person_screening_features(spark: SparkSession, folder: str, store: st
     root = store or scratch_folder(spark, "stream-screenings")
     rows = streams.read_stream(spark, folder, "screenings", SCREENING_COLUMNS)
     return streams.stream_person_screening_features(rows, inputs.socio_status, f"{root}/store", f"{root}/checkpoint")
+
+
+def stream_route_changes(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Roster persons whom this round's calls, read as a stream, move to another list.
+
+    The calls of the latest screening year on arrive as a stream; everything else is there beforehand.
+    """
+    run = _round(spark, folder)
+    root = store or scratch_folder(spark, "stream-route-changes")
+    latest_year = materialize(run.latest_year)
+    earlier = features.with_scalar(run.recent_calls, latest_year).where("call_year < latest_year")
+    watched = materialize(routing.watched_persons(
+        run.inputs.invite_roster, run.person_features, latest_year,
+        features.top_recent_state_per_person(earlier), run.vocabulary,
+    ))
+    calls = streams.read_stream(spark, folder, "invite_calls", CALL_COLUMNS)
+    return streams.stream_route_changes(calls, watched, latest_year, f"{root}/store", f"{root}/checkpoint")

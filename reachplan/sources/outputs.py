@@ -60,9 +60,9 @@ def read_list(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
     return df.select(
         *[
-            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            F.when(F.col(quoted(f.name)) == _EMPTY_MARK, F.lit("")).otherwise(F.col(quoted(f.name))).alias(f.name)
             if f.dataType.simpleString() == "string"
-            else F.col(f.name)
+            else F.col(quoted(f.name))
             for f in schema.fields
         ]
     )
@@ -92,7 +92,7 @@ def list_rows(table: DataFrame, name: str) -> DataFrame:
     """
     columns = list_columns(table, name)
     own = [c.removeprefix(ROSTER) for c in columns]
-    if own.count("state") > 1:
+    if [c.lower() for c in own].count("state") > 1:
         own[-1] = "call_state"
     rows = table.where(F.col("list") == name)
     return rows.select(*[F.col(quoted(c)).alias(new) for c, new in zip(columns, own)])
@@ -126,13 +126,41 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(make(path))
 
 
+def file_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the files and folders in a folder; none when it isn't there."""
+    files, make = _files(spark, path)
+    return {status.getPath().getName() for status in files.listStatus(make(path))} if files.exists(make(path)) else set()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """A small file that appears whole: it is written under another name and then moved."""
+    files, make = _files(spark, path)
+    folder, name = path.rsplit("/", 1)
+    beside = f"{folder}/.{name}-{uuid.uuid4().hex[:12]}"
+    stream = files.create(make(beside))
+    stream.write(bytearray(text, "utf-8"))
+    stream.close()
+    if files.exists(make(path)) or not files.rename(make(beside), make(path)):
+        raise OSError(f"cannot move {beside} to {path}")
+
+
+def stamp(spark: SparkSession, path: str) -> str:
+    """What changes when the files at a path do: a digest of their names, sizes and times."""
+    files, make = _files(spark, path)
+    found, listed = [], files.listFiles(make(path), True)
+    while listed.hasNext():
+        status = listed.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
 def fingerprint(df: DataFrame) -> str:
     """A content fingerprint of a DataFrame's rows, independent of row order.
 
     Two sums of 31-bit row hashes plus the row count, so the same rows give
     the same value on any partitioning and repeated rows are counted.
     """
-    cols = [F.col(c) for c in df.columns]
+    cols = [F.col(quoted(c)) for c in df.columns]
     h1 = F.pmod(F.xxhash64(F.lit(1), *cols), F.lit(1 << 31))
     h2 = F.pmod(F.xxhash64(F.lit(2), *cols), F.lit(1 << 31))
     row = df.agg(F.count(F.lit(1)), F.sum(h1), F.sum(h2)).first()

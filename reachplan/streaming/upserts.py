@@ -39,6 +39,8 @@ CALL_STATE_SCHEMA = _schema(
     "blank_state int, blank_item int, blank_time string, first_year int, last_year int"
 )
 
+CALL_CODE_SCHEMA = _schema("person_id string, state int")
+
 
 def merge_call_years(summaries: DataFrame) -> DataFrame:
     """One row per person and call year: higher state and item, greatest (time, area)."""
@@ -73,6 +75,12 @@ def screening_table(spark: SparkSession, path: str) -> SummaryTable:
     )
 
 
+def call_code_table(spark: SparkSession, path: str) -> SummaryTable:
+    """Highest call code per person."""
+    return SummaryTable(spark, path, CALL_CODE_SCHEMA,
+                        lambda rows: rows.groupBy("person_id").agg(F.max("state").alias("state")))
+
+
 def upsert_socio(table: SummaryTable, batch: DataFrame) -> None:
     """Take a batch of raw socio rows into the stored socio table."""
     table.add(cleaning.socio_per_person(batch))
@@ -112,10 +120,19 @@ class StoredHistory:
         """Take in raw screening rows; a batch sent again under its token changes nothing."""
         upsert_screenings(self.screenings, batch, token)
 
-    def add_socio(self, batch: DataFrame) -> None:
+    def add_socio(self, batch: DataFrame, token: str | None = None) -> None:
         """Take in raw socio rows; repeats change nothing, as the greatest pair stays."""
-        upsert_socio(self.socio, batch)
+        self.socio.add(cleaning.socio_per_person(batch), token)
 
-    def add_calls(self, batch: DataFrame) -> None:
+    def add_calls(self, batch: DataFrame, token: str | None = None) -> None:
         """Take in raw call rows; repeats change nothing, as only maxima are kept."""
-        self.calls.add(cleaning.call_summary(batch))
+        self.calls.add(cleaning.call_summary(batch), token)
+
+    def withdraw(self, token: str) -> None:
+        """Take back all rows that came under a token, as if they had never come.
+
+        Stopped half-way, it is finished by calling it again. Rows that other batches hold
+        too still count, and a corrected batch may come under the same token afterwards.
+        """
+        for table in (self.screenings, self.socio, self.calls):
+            table.withdraw(token)

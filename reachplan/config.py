@@ -45,6 +45,15 @@ REASONS = (
 
 # The six outreach lists, and the list each routing reason feeds.
 LISTS = ("phone_first", "unprocessable", "sms", "unreachable", "phone_high", "phone_low")
+# The names under which the bureau keeps the lists.
+BUREAU_LIST_NAMES = {
+    "phone_first": "首篩_電訪名單",
+    "phone_high": "高潛力_電訪名單",
+    "phone_low": "低潛力_電訪名單",
+    "sms": "簡訊名單",
+    "unreachable": "電話錯誤、空號、死亡名單",
+    "unprocessable": "模型無法處理名單",
+}
 REASON_LIST = {
     "first_screen": "phone_first",
     "incomplete": "unprocessable",

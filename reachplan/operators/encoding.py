@@ -95,3 +95,24 @@ def stratified_folds(
     ranked = local.join(F.broadcast(offsets), ["label", "_bucket"])
     fold = F.pmod(F.col("_offset") + F.col("_local") - 1, F.lit(folds)).cast("int")
     return ranked.select("person_id", "call_year", "label", fold.alias("fold"))
+
+
+def person_folds(vectors: DataFrame, folds: int = config.DEFAULT_MODEL.folds,
+                 seed: int = config.DEFAULT_MODEL.seed) -> DataFrame:
+    """One of ``folds`` shuffled folds per person, so that all of a person's years share it.
+
+    Persons are put in order of how many rows of each label they have, shuffled among equals, and
+    dealt out in turn; so the folds differ by a few rows of each label at most. Ranks are taken
+    within hash buckets, as in :func:`stratified_folds`.
+    """
+    persons = vectors.groupBy("person_id").agg(
+        F.sum("label").alias("_willing"), F.count(F.lit(1)).alias("_rows")
+    ).withColumn("_draw", _draw(seed, "person_id"))
+    buckets = max(64, math.ceil(persons.count() / ROWS_PER_BUCKET))
+    kind = ["_willing", "_rows", "_bucket"]
+    keyed = persons.withColumn("_bucket", F.pmod("_draw", F.lit(buckets)))
+    place = F.row_number().over(Window.partitionBy(*kind).orderBy("_draw", "person_id"))
+    sizes = keyed.groupBy(*kind).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(*kind, (F.sum("_n").over(Window.orderBy(*kind)) - F.col("_n")).alias("_offset"))
+    ranked = keyed.withColumn("_place", place).join(offsets, kind)
+    return ranked.select("person_id", F.pmod(F.col("_offset") + F.col("_place") - 1, F.lit(folds)).cast("int").alias("fold"))

@@ -10,6 +10,7 @@ folder unless an output folder is given.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 
 from reachplan import config
 from reachplan.functions.columns import quoted
-from reachplan.operators import cleaning, encoding, features, lists, model, reports, routing, sampling
+from reachplan.operators import cleaning, encoding, features, lists, model, reports, routing, sampling, scores
 from reachplan.plans.outreach import OutreachRun
 from reachplan.session import broadcast_if_small, checkpoint_root, materialize, scratch_folder
-from reachplan.sources import outputs
+from reachplan.sources import bureau, outputs
 from reachplan.sources.inputs import (
     CALL_COLUMNS,
     SCREENING_COLUMNS,
@@ -396,6 +397,42 @@ def score_roster(spark: SparkSession, folder: str,
     return model.score(fitted, run.candidate_vectors, ["person_id"])
 
 
+def phone_list_within_capacity(spark: SparkSession, folder: str, capacity: int | None = None,
+                               settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
+    """The high-potential phone list filled with the ``capacity`` most promising persons.
+
+    Without ``capacity``, a fifth of the persons scored can be called.
+    """
+    scored = materialize(score_roster(spark, folder, settings))
+    return scores.phone_list_within_capacity(scored, scored.count() // 5 if capacity is None else capacity)
+
+
+def calibrated_willing_scores(spark: SparkSession, folder: str, model_dir: str | None = None,
+                              settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
+    """Training rows with true chances of a willing answer, a fifth of the persons unseen by the model.
+
+    The model is kept at ``model_dir`` with its district vocabulary and correction.
+    """
+    run = _round(spark, folder)
+    calibrated, rows = scores.calibrated_scores(materialize(run.training_vectors), run.vocabulary, settings)
+    calibrated.save(model_dir or scratch_folder(spark, "calibrated-model"))
+    return rows
+
+
+def explain_roster_scores(spark: SparkSession, folder: str,
+                          settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
+    """For each scored roster person, how each feature raises or lowers the score."""
+    run = _round(spark, folder)
+    fitted, _, _ = _fit_last_fold(run, settings)
+    return scores.explain_scores(fitted, run.routed, run.candidate_vectors)
+
+
+def kept_model_fit_to_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feature, how far the persons to score differ from the rows a model learned from."""
+    run = _round(spark, folder)
+    return scores.feature_drift(run.training, run.routed.where(F.col("reason").isin("model", "unseen_district")))
+
+
 def outreach_model_feature_importance(spark: SparkSession, folder: str,
                                       settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
     """Importance of each named feature in the outreach model, to explain the phone split."""
@@ -408,8 +445,8 @@ def triage_round(run: OutreachRun, out_dir: str,
                  settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
     """Fit, score the model-routed persons, write the six lists and return every row with its reason."""
     fitted, _, _ = _fit_last_fold(run, settings)
-    scores = model.score(fitted, run.candidate_vectors, ["person_id"])
-    assigned = materialize(run.assigned(scores))
+    prob = model.score(fitted, run.candidate_vectors, ["person_id"])
+    assigned = materialize(run.assigned(prob))
     outputs.publish_lists(assigned, out_dir)
     return assigned
 
@@ -442,6 +479,22 @@ def triage_csv_files(spark: SparkSession, screenings: str, socio_status: str, in
     return reduce(DataFrame.unionByName, read)
 
 
+def deliver_bureau_lists(spark: SparkSession, screenings: str, socio_status: str, invite_calls: str,
+                         invite_roster: str, out_dir: str,
+                         settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
+    """A whole round from four CSV files to lists with the bureau's names and the roster's own headers.
+
+    Returns every delivered row, read back: file, header and values.
+    """
+    inputs = read_inputs(spark, screenings, socio_status, invite_calls, invite_roster, fmt="csv")
+    roster, header = bureau.read_roster(spark, invite_roster)
+    run = OutreachRun(replace(inputs, invite_roster=roster)).summarised()
+    fitted, _, _ = _fit_last_fold(run, settings)
+    prob = model.score(fitted, run.candidate_vectors, ["person_id"])
+    bureau.write_named_lists(materialize(run.assigned(prob)), header, out_dir)
+    return bureau.read_named_lists(spark, out_dir)
+
+
 def triage_with_kept_model(spark: SparkSession, folder: str, model_dir: str | None = None,
                            settings: config.ModelSettings = config.DEFAULT_MODEL) -> DataFrame:
     """Triage the roster with the model kept at ``model_dir``; fit and keep one there first if none is.
@@ -456,8 +509,8 @@ def triage_with_kept_model(spark: SparkSession, folder: str, model_dir: str | No
     routed = materialize(routing.route_candidates(
         run.inputs.invite_roster, run.person_features, run.latest_year, run.recent_state, kept.vocabulary
     ))
-    scores = model.score(kept, encoding.candidate_feature_vectors(routed, kept.vocabulary), ["person_id"])
-    return lists.person_lists(routed, scores)
+    prob = model.score(kept, encoding.candidate_feature_vectors(routed, kept.vocabulary), ["person_id"])
+    return lists.person_lists(routed, prob)
 
 
 def list_changes_between_rounds(spark: SparkSession, folder: str,
@@ -465,9 +518,9 @@ def list_changes_between_rounds(spark: SparkSession, folder: str,
     """Roster persons whose list differs from that of the latest earlier round, with the reason."""
     run = _round(spark, folder)
     fitted, _, _ = _fit_last_fold(run, settings)
-    scores = model.score(fitted, run.candidate_vectors, ["person_id"])
+    prob = model.score(fitted, run.candidate_vectors, ["person_id"])
     past = spark.read.parquet(f"{folder}/past_lists.parquet")
-    return reports.list_changes(past, lists.person_lists(run.routed, scores))
+    return reports.list_changes(past, lists.person_lists(run.routed, prob))
 
 
 def score_bands_by_district(spark: SparkSession, folder: str, cut: float = config.HIGH_POTENTIAL_CUT,
@@ -475,8 +528,8 @@ def score_bands_by_district(spark: SparkSession, folder: str, cut: float = confi
     """High and low calling-potential persons per district, to plan phone capacity by area."""
     run = _round(spark, folder)
     fitted, _, _ = _fit_last_fold(run, settings)
-    scores = model.score(fitted, run.candidate_vectors, ["person_id"])
-    return reports.score_bands_by_district(run.routed, lists.band_scores(scores, cut))
+    prob = model.score(fitted, run.candidate_vectors, ["person_id"])
+    return reports.score_bands_by_district(run.routed, lists.band_scores(prob, cut))
 
 
 def backtest_outreach_model(spark: SparkSession, folder: str,

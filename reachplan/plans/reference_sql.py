@@ -468,3 +468,28 @@ SELECT person_id, call_year, CAST(rank AS INTEGER) AS rank, neighbour_person_id,
   FROM pairs)
 WHERE rank <= 5
 """
+
+_FEATURE_VALUES = """[
+    {'feature': 'age', 'value': age::VARCHAR}, {'feature': 'exam_count', 'value': exam_count::VARCHAR},
+    {'feature': 'latest_result', 'value': latest_result::VARCHAR}, {'feature': 'threshold', 'value': threshold::VARCHAR},
+    {'feature': 'district', 'value': district}, {'feature': 'edu', 'value': edu::VARCHAR},
+    {'feature': 'eco', 'value': eco::VARCHAR}]"""
+
+KEPT_MODEL_FIT_TO_ROSTER = _ALL + f""",
+sides AS (
+    SELECT unnest({_FEATURE_VALUES}) AS f, 1 AS old, 0 AS new FROM training
+    UNION ALL
+    SELECT unnest({_FEATURE_VALUES}), 0, 1 FROM routed
+    WHERE reason IN ('model', 'unseen_district')
+),
+counts AS (
+    SELECT f.feature AS feature, f.value AS value, sum(old) AS n_old, sum(new) AS n_new FROM sides GROUP BY 1, 2
+),
+shares AS (
+    SELECT feature, n_old / sum(n_old) OVER (PARTITION BY feature) AS old,
+           n_new / sum(n_new) OVER (PARTITION BY feature) AS new
+    FROM counts
+)
+SELECT feature, sum(abs(old - new)) / 2 AS drift, sum(CASE WHEN old = 0 THEN new ELSE 0 END) AS new_share
+FROM shares GROUP BY feature
+"""

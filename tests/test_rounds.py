@@ -1,5 +1,6 @@
 """New inputs in the same folder, only the tables a job needs, CSV headers, and kept models."""
 
+import csv
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from reachplan import config
 from reachplan.operators import model
 from reachplan.plans import jobs
+from reachplan.sources import bureau
 from reachplan.sources.inputs import conform_table
 from tests.conftest import data_dir
 
@@ -78,3 +80,37 @@ def test_csv_round_gives_every_roster_row_one_list(spark, folder):
                                        for c in ("person_id", "first_flag", "note", "list"))))
     assert order(found) == order(want)
     assert set(found["reason"]) == {"as it was"} and set(os.listdir(f"{folder}/lists")) == set(config.LISTS)
+
+
+def test_bureau_lists_keep_any_header(spark, folder):
+    """Made-up roster headers that differ in case only, repeat, are empty or need quotes."""
+    source = os.path.join(data_dir(), "sf0.001")
+    for name in TABLES[:3]:
+        spark.read.parquet(f"{source}/{name}.parquet").write.csv(f"{folder}/{name}.csv", header=True, escape='"')
+    roster = spark.read.parquet(f"{source}/invite_roster.parquet").collect()
+    header = ["note", "care.team", "ID", "State", "state", "未篩含首篩名單", "list", "LIST", "", "a`b", 'x,"y"', "note"]
+    place = lambda r: [r.note, r.village, r.person_id, "1", "2", r.first_flag, "3", "4", "5", "6", "7", None]
+    with open(f"{folder}/roster.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator="\n").writerows([header, *map(place, roster)])
+    paths = [*(f"{folder}/{name}.csv" for name in TABLES[:3]), f"{folder}/roster.csv"]
+    found = jobs.deliver_bureau_lists(spark, *paths, f"{folder}/lists", SMALL).collect()
+    assert set(os.listdir(f"{folder}/lists")) == set(config.BUREAU_LIST_NAMES.values())
+    wrong_numbers = config.BUREAU_LIST_NAMES["unreachable"]
+    assert all(r.header == header + ["state"] * (r.file == wrong_numbers) for r in found)
+    text = lambda values: tuple(value or "" for value in values)
+    assert sorted(text(r["values"][:12]) for r in found) == sorted(text(place(r)) for r in roster)
+    assert {r["values"][12] for r in found if r.file == wrong_numbers} <= {"1", "10", "12"}
+    for title in config.BUREAU_LIST_NAMES.values():
+        assert bureau.read_header(spark, f"{folder}/lists/{title}")[:12] == header
+
+
+def test_roster_columns_of_any_name_reach_the_lists(spark, folder):
+    save(spark, folder, lambda name, table: table.withColumns(
+        {"care.team": F.lit("a"), "State": F.lit("b"), "LIST": F.lit("c"), "x`y": F.lit("d")}
+    ) if name == "invite_roster" else table)
+    jobs.resume_outreach_lists(spark, folder, f"{folder}/lists")
+    jobs.triage_outreach(spark, folder, f"{folder}/triage", SMALL)
+    for place in ("lists", "triage"):
+        rows = spark.read.csv(f"{folder}/{place}/unreachable", header=True, multiLine=True, escape='"')
+        assert rows.columns[-5:] == ["care.team", "State", "LIST", "x`y", "call_state"]
+        assert {tuple(r)[-5:-1] for r in rows.collect()} == {("a", "b", "c", "d")}

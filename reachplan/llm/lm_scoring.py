@@ -18,6 +18,10 @@ BLOCK_BYTES, RANGE_BYTES = 16 << 20, 8 << 20
 LEAST_PARTS = 256
 # Target ids that are sent to all tasks, about 40 MB. More are joined by a shuffle of the texts.
 SENT_IDS = 1 << 20
+# Occurrences in the target from which a word belongs to the vocabulary.
+LEAST_TARGET = 2
+# Words of the vocabulary, all words of both models, and those outside the vocabulary.
+TOTALS = ("vocabulary", "target_words", "corpus_words", "target_others", "corpus_others")
 # Weight of the single words when a pair is judged.
 BACK_OFF = 4.0
 
@@ -60,17 +64,25 @@ def unpacked(rows: pa.ChunkedArray) -> list[np.ndarray]:
     return [np.ascontiguousarray(row.T).view(np.uint64)[:, 0] for row in planes]
 
 
-def losses(words: np.ndarray, pairs: np.ndarray, first: np.ndarray, total: float) -> np.ndarray:
+def own_counts(row: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """How often the text of each n-gram occurrence has that n-gram itself."""
+    if not len(place):
+        return place
+    _, at, count = np.unique(row * (int(place.max()) + 1) + place, return_inverse=True, return_counts=True)
+    return count[at]
+
+
+def losses(words: np.ndarray, pairs: np.ndarray, known: np.ndarray, other: float, first: np.ndarray,
+           total: float) -> np.ndarray:
     """Negative log-probability of each word after the one before it.
 
-    ``words`` and ``pairs`` say how often the model's texts have each word and
-    each pair. A pair is counted less one, so that a text is not judged by its
-    own rare pairs.
+    ``words`` and ``pairs`` say how often the model's texts have each word and each pair,
+    ``other`` how many words they have outside the vocabulary: those count as one and the same.
     """
-    alone = (words + 1.0) / total
-    history = np.where(first, 0, np.r_[0, words[:-1]][: len(words)])
-    seen = np.where(first, 0, np.maximum(pairs - 1.0, 0))
-    return -np.log((np.minimum(seen, history) + BACK_OFF * alone) / (history + BACK_OFF))
+    alone = (np.where(known, words, other) + 1.0) / total
+    history = np.where(first, 0, np.r_[0, np.where(known, words, 0)[:-1]][: len(words)])
+    seen = np.where(first | ~known, 0, np.minimum(pairs, history))
+    return -np.log((seen + BACK_OFF * alone) / (history + BACK_OFF))
 
 
 def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -78,11 +90,16 @@ def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
 
     ``docs`` are (doc_id, text), ``target`` the ids (doc_id) of model texts
     among them. Both models are word-pair models with a count of its own for
-    every word and pair of the corpus. No task holds a whole model: each block
-    of texts asks for the counts of the n-grams it has, once each however
-    often they occur, from the ranges of n-grams that sum them over all blocks.
+    every word and pair of the corpus. They are matched: the corpus counts are scaled down to as
+    many words as the target has, and both share one vocabulary, the words that occur at least
+    twice in the target. A word outside it costs what such words cost in each model, so
+    gibberish, which the corpus has more of than the target, is far from the target. A text is
+    judged without its own words in the counts.
+
+    No task holds a whole model: each block of texts asks for the counts of the n-grams it has,
+    once each however often they occur, from the ranges of n-grams that sum them over all blocks.
     Returns doc_id, n_words, target_loss, background_loss (mean per word) and
-    score, their difference: the lower, the closer to the target. A text without words has losses and score 0.
+    score, their difference: the lower, the closer to the target. A null or empty text has losses and score 0.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(LEAST_PARTS, math.ceil(size / BLOCK_BYTES))
@@ -109,25 +126,33 @@ def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
         found, place = np.unique(np.concatenate(own), return_inverse=True)
         single = found % np.uint64(2) == 0
         edges = np.r_[0, np.cumsum([len(x) for x in own])]
-        columns, totals = [], [int(single.sum())]
+        columns, sums = [], []
         for name in ("target", "corpus"):
-            sums = np.bincount(place, np.concatenate(unpacked(asked[name])), len(found))
-            columns.append(packed(sums[place], edges))
-            totals.append(int(sums[single].sum()))
+            sums.append(np.bincount(place, np.concatenate(unpacked(asked[name])), len(found)))
+            columns.append(packed(sums[-1][place], edges))
+        outside = single & (sums[0] < LEAST_TARGET)
+        totals = [int((single & ~outside).sum())]
+        totals += [int(own[marked].sum()) for marked in (single, outside) for own in sums]
         columns += [pa.array(np.full(len(asked), total)) for total in totals]
-        names = ["target", "corpus", "vocabulary", "target_words", "corpus_words"]
+        names = ["target", "corpus", *TOTALS]
         return pa.table([asked["block"], asked["part"], *columns], ["block", "part", *names])
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("part")
         _, place, row = ngrams(texts["text"])
+        vocabulary, target_words, corpus_words, *others = (sum(answers[name].to_pylist()) for name in TOTALS)
         first = np.r_[True, row[1:] != row[:-1]][: len(row)]
         n_words, means = np.bincount(row, minlength=len(texts)), []
-        for name in ("target", "corpus"):
-            words, pairs = np.split(np.concatenate(unpacked(answers[name])).astype(np.float64)[place], 2)
-            total = sum(answers["vocabulary"].to_pylist()) + sum(answers[f"{name}_words"].to_pylist())
-            sums = np.bincount(row, losses(words, pairs, first, total), len(texts))
-            means.append(pa.array(sums / np.maximum(1, n_words)))
+        own = own_counts(np.tile(row, 2), place)
+        inside = np.tile(texts["wanted"].to_numpy()[row], 2)
+        target = np.concatenate(unpacked(answers["target"])).astype(np.float64)[place] - own * inside
+        corpus = np.concatenate(unpacked(answers["corpus"])).astype(np.float64)[place] - own
+        known = np.split(target, 2)[0] >= LEAST_TARGET
+        scales = (1.0, target_words / max(1, corpus_words))
+        for counts, other, scale in zip((target, corpus), others, scales):
+            words, pairs = np.split(counts * scale, 2)
+            own_loss = losses(words, pairs, known, other * scale, first, target_words + vocabulary + 1)
+            means.append(pa.array(np.bincount(row, own_loss, len(texts)) / np.maximum(1, n_words)))
         names = ["doc_id", "n_words", "target_loss", "background_loss"]
         return pa.table([texts["doc_id"], pa.array(n_words), *means], names)
 
@@ -140,7 +165,7 @@ def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
     )
     counts = "block long, part long, {0} target binary, corpus binary {1}"
     asked = texts.groupBy("block").applyInArrow(ask, counts.format("ngrams binary,", ""))
-    totals = ", vocabulary long, target_words long, corpus_words long"
+    totals = "".join(f", {name} long" for name in TOTALS)
     answers = asked.groupBy("part").applyInArrow(answer, counts.format("", totals))
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(

@@ -63,6 +63,9 @@ def letters(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     script = RANGE_SCRIPTS[np.searchsorted(RANGE_STARTS, point, "right") - 1]
     return features, starts, kept, script
 
+# Share of its words that a text has in its main language, at least, to be kept.
+LEAST_TEXT_SHARE = 0.6
+
 
 @dataclass
 class LanguageModel:
@@ -227,12 +230,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
     )
 
 
-def known_language_only(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the rows whose text is in no language, such as bare numbers or nothing.
+def keep_languages(docs: DataFrame, model: LanguageModel, languages: list[str] | None = None,
+                   least_share: float = LEAST_TEXT_SHARE) -> DataFrame:
+    """``docs`` whose text is mainly in one of ``languages``, by default all that the model knows.
 
+    A text goes if another language has most of its words, or if fewer than ``least_share`` of
+    them are in its main language. Null texts and those without letters go too.
     If the model knows no language, all texts with letters stay.
     """
     if not model.languages:
         return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
-    found = language_column(model, docs.sparkSession)
-    return docs.withColumn("_found", found["lang"]).where(F.col("_found") != UNKNOWN).drop("_found")
+    wanted = model.languages if languages is None else languages
+    found = F.array(language_column(model, docs.sparkSession))
+    return docs.where(F.exists(found, lambda own: own["lang"].isin(wanted) & (own["score"] >= least_share)))

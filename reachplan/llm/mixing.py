@@ -135,7 +135,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 0) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as the mix takes it, columns unchanged."""
     taken = mix_sources(docs, weights, seed).where("copies > 0")
-    taken = taken.groupBy(F.col("row_key").alias("_row_key")).agg(F.sum("copies").alias("_copies"))
-    once = docs.withColumn("_row_key", row_key()).join(taken, "_row_key").dropDuplicates(["_row_key"])
-    turns = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
-    return once.withColumn("_turn", turns).drop("_row_key", "_copies", "_turn")
+    taken = taken.groupBy("row_key").agg(F.sum("copies").cast("int").alias("copies"))
+    keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
+    once = keyed.join(taken, "row_key").dropDuplicates(["row_key"])
+    return once.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

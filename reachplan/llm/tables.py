@@ -39,9 +39,8 @@ def keep_rows(docs: DataFrame, keep: DataFrame) -> DataFrame:
 
     All columns pass through. Rows that repeat in id and text are merged to one.
     """
-    keyed = docs.withColumn("_row_key", row_key())
-    wanted = keep.select(F.col("row_key").alias("_row_key"))
-    return keyed.join(wanted, "_row_key").dropDuplicates(["_row_key"]).drop("_row_key")
+    keyed = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
+    return keyed.join(keep.select("row_key"), "row_key").dropDuplicates(["row_key"]).select("row.*")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

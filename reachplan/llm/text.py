@@ -12,7 +12,8 @@ SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
-# An odd factor and its inverse modulo 2 ** 64, for hashes of byte strings.
+# Bytes hashed at a time; an odd factor and its inverse modulo 2 ** 64, for hashes of byte strings.
+SLICE = 2 << 20
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
 
@@ -40,10 +41,21 @@ class Words:
         return len(self.edges) - 1
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word; equal words have equal hashes."""
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * powers(FACTOR, len(self.data)), out=sums[1:])
-        return mixed((sums[self.end] - sums[self.start]) * powers(INVERSE, len(self.data) + 1)[self.start])
+        """A 64-bit hash of each word; equal words have equal hashes.
+
+        Computed slice by slice, as it needs many times the bytes it reads.
+        """
+        found = np.empty(len(self.start), np.uint64)
+        cuts = np.searchsorted(self.start, np.arange(0, len(self.data) + SLICE, SLICE))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if a < b:
+                first, start = self.start[a], self.start[a:b] - self.start[a]
+                data = self.data[first : self.end[b - 1]].astype(np.uint64) + np.uint64(1)
+                sums = np.zeros(len(data) + 1, np.uint64)
+                np.cumsum(data * powers(FACTOR, len(data)), out=sums[1:])
+                sums = sums[self.end[a:b] - first] - sums[start]
+                found[a:b] = mixed(sums * powers(INVERSE, len(data) + 1)[start])
+        return found
 
 
 _POWERS: dict[int, np.ndarray] = {}

@@ -1,5 +1,8 @@
 """Passages, leaks, languages, quality, language-model scores and mixing on small made-up texts."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -172,10 +175,22 @@ def test_rare_language_is_found_beside_a_large_one(spark):
 
 def test_texts_stay_when_no_language_is_known(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "12", None), (3, None, None)], "doc_id int, text string, lang string")
-    kept = language.known_language_only(docs, language.fit_language_model(docs)).collect()
+    kept = language.keep_languages(docs, language.fit_language_model(docs)).collect()
     assert [r.doc_id for r in kept] == [1]
 
 
+def test_mixed_and_foreign_texts_go(spark):
+    rows = [(i, " ".join(prose(i, 50, LETTERS[lang])), lang) for i in range(20) for lang in LETTERS]
+    model = language.fit_language_model(spark.createDataFrame(rows, "id int, text string, lang string"))
+    part = lambda seed, lang, n=40: " ".join(prose(seed, n, LETTERS[lang]))
+    new = [(1, part(70, "aa"), "x"), (2, part(71, "bb"), "y"), (3, part(72, "aa") + " " + part(73, "bb"), None), (4, None, None),
+           (5, part(74, "aa", 80) + " " + part(75, "bb", 20), "z"), (6, "12 - 7", None)]
+    docs = spark.createDataFrame(new, "doc_id int, text string, _found string")
+    kept = lambda **how: sorted((r.doc_id, r._found) for r in language.keep_languages(docs, model, **how).collect())
+    assert kept() == [(1, "x"), (2, "y"), (5, "z")]
+    assert kept(languages=["aa"]) == [(1, "x"), (5, "z")] and kept(least_share=0.9) == [(1, "x"), (2, "y")]
+
+
 def test_quality_is_learned(spark):
     good = [(i, " ".join(prose(i, 60)) + ".", 1) for i in range(150)]
     bad = [(i, " ".join(word + "!!" for word in prose(i, 60)), 0) for i in range(150, 300)]
@@ -197,6 +212,56 @@ def test_target_like_texts_score_lower(spark):
     assert score[200] == score[201] == 0
 
 
+def plain_losses(rows, target):
+    """Both losses of each text from counts in dictionaries, made again for every text without it."""
+    texts = {key: (text or "").lower().split() for key, text in rows}
+    pairs_of = lambda words: zip(words, words[1:])
+    count = lambda keys, of: Counter(gram for key in keys for gram in of(texts[key]))
+    singles, whole = lambda words: words, {True: [k for k in texts if k in target], False: list(texts)}
+    twice = [w for w, n in count(whole[True], singles).items() if n >= 2]
+    size = {side: sum(len(texts[k]) for k in keys) for side, keys in whole.items()}
+    for key, words in texts.items():
+        means = []
+        seen = count([k for k in whole[True] if k != key], singles)
+        for side, keys in whole.items():
+            scale = size[True] / size[side]
+            single, pair = (count([k for k in keys if k != key], of) for of in (singles, pairs_of))
+            other = sum(n for w, n in count(keys, singles).items() if w not in twice)
+            loss, before = 0.0, None
+            for word in words:
+                known = seen[word] >= 2
+                alone = ((single[word] if known else other) * scale + 1) / (size[True] + len(twice) + 1)
+                history = single[before] * scale if before is not None and seen[before] >= 2 else 0
+                both = min(pair[before, word] * scale, history) if known else 0
+                loss, before = loss - math.log((both + 4 * alone) / (history + 4)), word
+            means.append(loss / max(1, len(words)))
+        yield key, len(words), *means
+
+
+def test_losses_are_those_of_plain_models(spark):
+    draw = np.random.default_rng(1)
+    vocabulary = prose(1, 30)
+    rows = [(i, " ".join(draw.choice(vocabulary, draw.integers(0, 40)))) for i in range(40)] + [(50, None), (51, "Once only")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = lm_scoring.score_texts(docs, docs.where("doc_id < 15").select("doc_id")).collect()
+    want = {key: own for key, *own in plain_losses(rows, set(range(15)))}
+    assert len(found) == len(want)
+    for row in found:
+        assert [row.n_words, row.target_loss, row.background_loss] == pytest.approx(want[row.doc_id])
+
+
+def test_gibberish_is_far_from_the_target(spark):
+    draw = np.random.default_rng(2)
+    common, plain = prose(3, 400), prose(4, 400)
+    text = lambda words: " ".join(draw.choice(words, 100))
+    rows = [(i, text(common)) for i in range(60)] + [(i, text(common + plain)) for i in range(60, 180)]
+    rows += [(i, " ".join(prose(1000 + i, 100, "abcdefghijklmnopqrstuvwxyz"))) for i in range(180, 190)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = lm_scoring.score_texts(docs, docs.where("doc_id < 50").select("doc_id")).orderBy("score").collect()
+    assert {r.doc_id for r in found[-19:]} >= set(range(180, 190))
+    assert {r.doc_id for r in found[:60]} == set(range(60))
+
+
 def test_rare_pairs_count_in_a_corpus_with_millions_of_others(spark):
     word = "concat('w', pmod(xxhash64(id, i), 3000))"
     other = spark.range(1000, 1400).selectExpr(

@@ -14,8 +14,8 @@ from reachplan.session import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in some language; those without a word of any are dropped."""
-    return language.known_language_only(docs, language.fit_language_model(docs))
+    """Documents mainly in one of the labelled languages; mixed texts and those without words are dropped."""
+    return language.keep_languages(docs, language.fit_language_model(docs))
 
 
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

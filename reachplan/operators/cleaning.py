@@ -376,12 +376,13 @@ def collapsed_calls(summary: DataFrame, districts: DataFrame) -> DataFrame:
     with a blank area count if ``districts`` has the person.
     """
     joined = summary.where(F.col("person_id").isNotNull()).join(districts, "person_id", "left")
-    filled = F.col("blank_time").isNotNull() & F.col("latest_district").isNotNull()
+    # Codes tell which kinds of rows there are: jobs that need no area then leave its text out.
+    filled = F.col("blank_state").isNotNull() & F.col("latest_district").isNotNull()
     key = F.greatest(
         F.when(F.col("area_time").isNotNull(), F.struct(F.col("area_time").alias("t"), F.col("area").alias("a"))),
         F.when(filled, F.struct(F.col("blank_time").alias("t"), F.col("latest_district").alias("a"))),
     )
-    return joined.where(F.col("area_time").isNotNull() | filled).select(
+    return joined.where(F.col("state").isNotNull() | filled).select(
         "person_id",
         "call_year",
         F.greatest("state", F.when(filled, F.col("blank_state"))).alias("state"),

@@ -63,8 +63,8 @@ def letters(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     script = RANGE_SCRIPTS[np.searchsorted(RANGE_STARTS, point, "right") - 1]
     return features, starts, kept, script
 
-# Share of its words that a text has in its main language, at least, to be kept.
-LEAST_TEXT_SHARE = 0.6
+# A text is kept if more than this share of its words is in its main language.
+LEAST_TEXT_SHARE = 0.5
 
 
 @dataclass
@@ -234,7 +234,7 @@ def keep_languages(docs: DataFrame, model: LanguageModel, languages: list[str] |
                    least_share: float = LEAST_TEXT_SHARE) -> DataFrame:
     """``docs`` whose text is mainly in one of ``languages``, by default all that the model knows.
 
-    A text goes if another language has most of its words, or if fewer than ``least_share`` of
+    A text goes if another language has most of its words, or if no more than ``least_share`` of
     them are in its main language. Null texts and those without letters go too.
     If the model knows no language, all texts with letters stay.
     """
@@ -242,4 +242,4 @@ def keep_languages(docs: DataFrame, model: LanguageModel, languages: list[str] |
         return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
     wanted = model.languages if languages is None else languages
     found = F.array(language_column(model, docs.sparkSession))
-    return docs.where(F.exists(found, lambda own: own["lang"].isin(wanted) & (own["score"] >= least_share)))
+    return docs.where(F.exists(found, lambda own: own["lang"].isin(wanted) & (own["score"] > least_share)))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 # A turn is HEAD, role, line break, text, TAIL. Inside roles and texts a backslash
 # stands before every backslash and between the two signs that open a control string.
 HEAD, TAIL = "<|im_start|>", "<|im_end|>\n"
-TURN = re.compile(r"<\|im_start\|>((?:\\.|[^\\\n])*)\n((?:\\.|[^\\<]|<(?!\|))*)<\|im_end\|>\n", re.S)
+# No step is ever taken back (``*+``), so a long text needs no memory beyond its own.
+TURN = re.compile(r"<\|im_start\|>((?:[^\\\n]++|\\.)*+)\n((?:[^\\<]++|\\.|<(?!\|))*+)<\|im_end\|>\n", re.S)
 LEARNED_ROLE = "assistant"
 # Characters and conversations of one packed sequence, a little more at most.
 SEQUENCE_CHARS = 1_000_000
@@ -128,7 +129,8 @@ def read_conversations(packed: DataFrame) -> DataFrame:
             own = {"start": row["start"], "stop": row["start"] + len(row["text"])}
             spans = [(x["start"], x["stop"]) for x in [*row["attends"], own]]
             text = "".join(sequence[a:b] for a, b in spans)
-            turns = "".join(f"{unescape(role)}\n{unescape(said)}\n" for role, said in TURN.findall(text))
+            found = TURN.findall(text)
+            turns = "".join(f"{unescape(role)}\n{unescape(said)}\n" for role, said in found)
             learned = []
             for a, b in spans:
                 at = bisect_left(starts, a)
@@ -136,8 +138,7 @@ def read_conversations(packed: DataFrame) -> DataFrame:
                     learned.append(unescape(sequence[starts[at] : loss[starts[at]]]))
                     at += 1
             learned = "".join(learned)
-            n_turns = len(TURN.findall(text))
-            out.append((row["conv_id"], n_turns, digest(turns), len(learned), digest(learned), len(text)))
+            out.append((row["conv_id"], len(found), digest(turns), len(learned), digest(learned), len(text)))
         kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
         names = [part.split()[0] for part in READ.split(", ")]
         return pa.Table.from_arrays([pa.array(x, k) for x, k in zip(zip(*out), kinds)], names)

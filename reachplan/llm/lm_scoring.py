@@ -110,16 +110,15 @@ def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
         wanted = np.tile(texts["wanted"].to_numpy()[row], 2)
         corpus = np.bincount(place, minlength=len(found))
         chosen = np.bincount(place[wanted], minlength=len(found))
-        # Ranges without an n-gram of the block are asked too, for their totals.
-        parts = np.arange(1 << bits)
-        edges = np.r_[np.searchsorted(found, parts.astype(np.uint64) << np.uint64(64 - bits)), len(found)]
+        # Only ranges that hold an n-gram of the block are asked, so there are no more rows than n-grams.
+        parts, heads = np.unique(found >> np.uint64(64 - bits), return_index=True)
+        edges = np.r_[heads, len(found)]
         # Each n-gram is sent as its distance from the one before it, or from the start of the range.
         steps = np.diff(found, prepend=np.uint64(0))
-        heads = edges[:-1][np.diff(edges) > 0]
         steps[heads] = found[heads] & np.uint64((1 << 64 - bits) - 1)
         columns = [packed(values, edges) for values in (steps, chosen, corpus)]
         block = pa.array(np.full(len(parts), texts["block"][0].as_py()))
-        return pa.table([block, pa.array(parts), *columns], ["block", "part", "ngrams", "target", "corpus"])
+        return pa.table([block, pa.array(parts.astype(np.int64)), *columns], ["block", "part", "ngrams", "target", "corpus"])
 
     def answer(asked: pa.Table) -> pa.Table:
         own = [np.cumsum(steps, dtype=np.uint64) for steps in unpacked(asked["ngrams"])]
@@ -133,20 +132,23 @@ def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
         outside = single & (sums[0] < LEAST_TARGET)
         totals = [int((single & ~outside).sum())]
         totals += [int(own[marked].sum()) for marked in (single, outside) for own in sums]
-        columns += [pa.array(np.full(len(asked), total)) for total in totals]
+        # The first row of a range carries its share of the totals.
+        columns += [pa.array(np.where(np.arange(len(asked)), 0, total)) for total in totals]
         names = ["target", "corpus", *TOTALS]
         return pa.table([asked["block"], asked["part"], *columns], ["block", "part", *names])
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("part")
         _, place, row = ngrams(texts["text"])
-        vocabulary, target_words, corpus_words, *others = (sum(answers[name].to_pylist()) for name in TOTALS)
+        vocabulary, target_words, corpus_words, *others = (
+            answers[name][0].as_py() if len(answers) else 0 for name in TOTALS
+        )
         first = np.r_[True, row[1:] != row[:-1]][: len(row)]
         n_words, means = np.bincount(row, minlength=len(texts)), []
         own = own_counts(np.tile(row, 2), place)
         inside = np.tile(texts["wanted"].to_numpy()[row], 2)
-        target = np.concatenate(unpacked(answers["target"])).astype(np.float64)[place] - own * inside
-        corpus = np.concatenate(unpacked(answers["corpus"])).astype(np.float64)[place] - own
+        target, corpus = (np.concatenate([np.zeros(0), *unpacked(answers[name])])[place] for name in ("target", "corpus"))
+        target, corpus = target - own * inside, corpus - own
         known = np.split(target, 2)[0] >= LEAST_TARGET
         scales = (1.0, target_words / max(1, corpus_words))
         for counts, other, scale in zip((target, corpus), others, scales):
@@ -167,6 +169,8 @@ def score_texts(docs: DataFrame, target: DataFrame) -> DataFrame:
     asked = texts.groupBy("block").applyInArrow(ask, counts.format("ngrams binary,", ""))
     totals = "".join(f", {name} long" for name in TOTALS)
     answers = asked.groupBy("part").applyInArrow(answer, counts.format("", totals))
+    sums = answers.agg(*[F.sum(name).alias(name) for name in TOTALS])
+    answers = answers.drop(*TOTALS).crossJoin(F.broadcast(sums))  # a single row
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, f"doc_id {kind}, n_words long, target_loss double, background_loss double"

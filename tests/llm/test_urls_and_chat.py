@@ -1,6 +1,7 @@
 """URL rules with aliases, and conversations that come back exactly from packed sequences."""
 
 import hashlib
+import tracemalloc
 
 import pytest
 
@@ -58,3 +59,12 @@ def test_shared_turns_are_written_once(spark):
     packed = chat.pack_conversations(turns).toPandas()
     assert packed.text.str.contains("the same question").sum() == packed.sequence.nunique()
     assert chat.pack_conversations(turns.where("false")).count() == 0
+
+
+def test_reading_a_long_turn_takes_little_memory():
+    text = chat.format_turn("user", "a < b\\\n" * 500_000)[0]
+    tracemalloc.start()
+    turns = chat.TURN.findall(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(turns) == 1 and peak < 3 * len(text)

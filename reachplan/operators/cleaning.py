@@ -12,7 +12,7 @@ treated like any key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachplan import config
@@ -118,14 +118,33 @@ def merge_screenings(summaries: DataFrame, *keys: str) -> DataFrame:
     lowest; ``max`` over that ordering is a partial aggregate, so persons with
     many rows never gather them into one task.
     """
+    totals = [total.alias(name) for name, total in _merged_summary().items()]
+    return _summary_columns(summaries.groupBy(*keys).agg(*totals), *keys)
+
+
+def screenings_so_far(summaries: DataFrame, year: str, *more: str) -> DataFrame:
+    """For each row, the screening summaries of the person's earlier years merged, in one sorted pass.
+
+    Rows of the same ``year`` don't count for each other. Without any before it a row's summary is null.
+    """
+    before = Window.partitionBy("person_id").orderBy(year).rangeBetween(Window.unboundedPreceding, -1)
+    totals = [total.over(before).alias(name) for name, total in _merged_summary().items()]
+    return _summary_columns(summaries.select("person_id", year, *more, *totals), "person_id", year, *more)
+
+
+def _merged_summary() -> dict[str, Column]:
+    """The aggregates that merge screening summaries; ``k`` is the latest screening."""
     latest = _ordered(F.col("latest_exam_date"), F.col("district"), F.col("latest_result"))
-    merged = summaries.groupBy(*keys).agg(
-        F.sum("exam_count").alias("exam_count"),
-        F.max("age").alias("age"),
-        F.max(latest).alias("k"),
-        F.min("first_exam_year").alias("first_exam_year"),
-        F.max("last_exam_year").alias("last_exam_year"),
-    )
+    return {
+        "exam_count": F.sum("exam_count"),
+        "age": F.max("age"),
+        "k": F.max(latest),
+        "first_exam_year": F.min("first_exam_year"),
+        "last_exam_year": F.max("last_exam_year"),
+    }
+
+
+def _summary_columns(merged: DataFrame, *keys: str) -> DataFrame:
     return merged.select(
         *keys, "exam_count", "age",
         F.col("k.v0").alias("latest_exam_date"),

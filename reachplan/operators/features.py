@@ -18,7 +18,7 @@ from reachplan.functions.columns import (
     outcome_label as label_of,
     regularity_threshold,
 )
-from reachplan.operators.cleaning import merge_screenings, screening_rows
+from reachplan.operators.cleaning import merge_screenings, screening_rows, screenings_so_far
 
 
 def latest_exam_year(screenings: DataFrame) -> DataFrame:
@@ -62,13 +62,14 @@ def person_year_features(collapsed: DataFrame, known: DataFrame, *keys: str) ->
 def screenings_before_calls(collapsed: DataFrame, screenings: DataFrame) -> DataFrame:
     """Screening summary per person and call year, from the screenings of earlier years only.
 
-    Screenings are merged per person and year first, so a person's call years
-    meet at most one row per earlier year. Undated screenings do not count.
+    An as-of merge: both tables have one row per person and year, lie sorted by these, and each
+    call year takes what the years before it add up to. Undated screenings do not count.
     """
     dated = screening_rows(screenings).where("person_id is not null and first_exam_year is not null")
-    yearly = merge_screenings(dated.withColumn("exam_year", F.col("first_exam_year")), "person_id", "exam_year")
-    earlier = collapsed.select("person_id", "call_year").join(yearly, "person_id")
-    return merge_screenings(earlier.where("exam_year < call_year"), "person_id", "call_year")
+    yearly = merge_screenings(dated.withColumn("call_year", F.col("first_exam_year")), "person_id", "call_year")
+    calls = collapsed.select("person_id", "call_year", F.lit(True).alias("called"))
+    merged = screenings_so_far(yearly.unionByName(calls, allowMissingColumns=True), "call_year", "called")
+    return merged.where("called and exam_count is not null").drop("called")
 
 
 def outcome_label(person_years: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -136,6 +136,25 @@ def spread_out(packed: bytes) -> tuple[list[bytes], np.ndarray]:
     return data[16 + 8 * n * columns :].split(b"\n"), numbers
 
 
+def named_once(passage: bytes, windows: dict[int, int]) -> list[tuple[bytes, int, int]]:
+    """A row (passage, place, smallest id) for each window of a passage; only the first row holds the text.
+
+    A run of the same few words is one passage with thousands of windows.
+    """
+    return [(b"" if n else passage, *window) for n, window in enumerate(windows.items())]
+
+
+def known_windows(answers: Iterable[bytes]) -> dict[bytes, list[tuple[int, int]]]:
+    """The places and smallest ids of each passage, from squeezed rows of :func:`named_once`."""
+    known: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
+    for packed in answers:
+        passages, (places, least) = spread_out(packed)
+        for passage, at, low in zip(passages, places.tolist(), least.tolist()):
+            own = known[passage] if passage else own
+            own.append((at, low))
+    return known
+
+
 def ids_and_texts(table: pa.Table) -> tuple[list[int], list[bytes]]:
     """Document ids and texts with one space between words."""
     ids = [NO_ID if x is None else x for x in table["doc_id"].to_pylist()]
@@ -210,8 +229,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     before, first = text, least
                 smallest[i][at] = first
             for i, own in smallest.items():
-                if min(own.values()) < high[i]:
-                    answers[int(origin[i])] += [(passages[i], at, least) for at, least in own.items() if least < high[i]]
+                earlier = {at: least for at, least in own.items() if least < high[i]}
+                if earlier:
+                    answers[int(origin[i])] += named_once(passages[i], earlier)
         packed = [squeezed(*map(list, zip(*entries))) for entries in answers.values()]
         bucket = pa.array([key[0].as_py()] * len(packed), pa.int64())
         return pa.Table.from_arrays(
@@ -219,11 +239,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         )
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
-        known: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        for packed in answers["passages"]:
-            passages, (places, least) = spread_out(packed.as_py())
-            for passage, at, low in zip(passages, places.tolist(), least.tolist()):
-                known[passage].append((at, low))
+        known = known_windows(packed.as_py() for packed in answers["passages"])
         ids, texts = ids_and_texts(table)
         repeated = defaultdict(list)
         for text, first, _, passage in windows_by_minimiser(texts, window, crowded) if known else ():

@@ -56,6 +56,16 @@ def test_repeated_passages_go(texts, monkeypatch, slot_chars):
     assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept_text) for r in found) == sorted(want)
 
 
+def test_a_long_passage_is_sent_once():
+    """A made-up line of 5,000 equal words: what is sent about its windows grows with it, not with its square."""
+    passage = b" ".join([b"again"] * 5000)
+    windows = {at: 7 for at in range(5000 - repeated_passages.WINDOW + 1)}
+    rows = repeated_passages.named_once(passage, windows) + repeated_passages.named_once(b"other words", {3: 1})
+    assert sum(len(text) for text, _, _ in rows) == len(passage) + len(b"other words")
+    packed = repeated_passages.squeezed(*map(list, zip(*rows)))
+    assert repeated_passages.known_windows([packed]) == {passage: list(windows.items()), b"other words": [(3, 1)]}
+
+
 def test_passages_around_a_common_line_are_dealt_apart(spark, monkeypatch):
     line, copied = " ".join(prose(7, 15)), " ".join(prose(8, 20))
     rows = [(i - 20, " ".join(prose(100 + i, 30)) + f" {line} " + (copied if i % 9 == 0 else f"own{i} " * 5)) for i in range(60)]

@@ -98,6 +98,16 @@ def test_cells_hold_every_vector_and_pairs_stay_few(spark, monkeypatch):
         assert sorted(found[row.key]) == pytest.approx(want)
 
 
+def test_few_pairs_leave_a_crowded_cell(spark):
+    """Made-up vectors in a single cell: each keeps the pairs that may hold its five nearest rows, not all."""
+    rows = [(_vector(40 + i * i / 100, 1, 0, 2, 1, 1, 1), 1) for i in range(400)]
+    table = spark.createDataFrame(rows, "features array<double>, cnt long")
+    cells = table.select(sampling.compact_key(F.col("features")).alias("key"), "cnt", F.lit(0).alias("cell"))
+    pairs = sampling._met(cells.withColumn("radius", F.lit(float("inf"))), cells, 5)
+    assert 5 * 400 <= pairs.count() < 5.1 * 400  # ties stay
+    assert pairs.where(F.abs(F.col("d") - F.abs(F.col("key.n0") - F.col("nb.n0"))) > 1e-9).isEmpty()
+
+
 def test_too_few_minority_rows_fail(spark):
     rows = [(f"P{i}", 100, 1 if i < 5 else 0, _vector(50 + i, 1, 0, 1, 1, 1, 1)) for i in range(12)]
     df = spark.createDataFrame(rows, "person_id string, call_year int, label int, features array<double>")

@@ -108,6 +108,17 @@ def test_few_pairs_leave_a_crowded_cell(spark):
     assert pairs.where(F.abs(F.col("d") - F.abs(F.col("key.n0") - F.col("nb.n0"))) > 1e-9).isEmpty()
 
 
+def test_neighbours_of_vectors_without_nulls(spark):
+    """Made-up vectors whose elements can't be null, as those that a job computes itself."""
+    features = F.array(*[F.lit(x) for x in _vector(60, 1, 0, 2, 1, 1, 1)[1:]])
+    rows = spark.range(30).select(
+        F.col("id").cast("string").alias("person_id"), F.lit(110).alias("call_year"), (F.col("id") % 2).cast("int").alias("label"),
+        F.concat(F.array(F.col("id").cast("double")), features).alias("features"),
+    )
+    found = sampling.nearest_minority_neighbours(rows)
+    assert {r.neighbour_person_id for r in found.where("person_id = '1'").collect()} == {"3", "5", "7", "9", "11"}
+
+
 def test_too_few_minority_rows_fail(spark):
     rows = [(f"P{i}", 100, 1 if i < 5 else 0, _vector(50 + i, 1, 0, 1, 1, 1, 1)) for i in range(12)]
     df = spark.createDataFrame(rows, "person_id string, call_year int, label int, features array<double>")

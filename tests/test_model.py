@@ -1,9 +1,12 @@
 """The outreach model on the sf0.01 tables: valid probabilities and better than chance."""
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
+from reachplan import config
+from reachplan.operators import model
 from reachplan.plans import jobs
 from tests.conftest import data_dir
 
@@ -56,3 +59,24 @@ def test_cross_validation_reports_each_fold(spark):
     assert [r["fold"] for r in table] == [0, 1, 2, 3, 4]
     for r in table:
         assert 0.0 <= r["train_accuracy"] <= 1.0 and 0.0 <= r["valid_accuracy"] <= 1.0
+
+
+def test_equal_rows_are_learned_from_once_with_their_weight(spark, monkeypatch):
+    """Made-up rows of four kinds: trees see four rows, and a leaf needs 100 of the rows behind them."""
+    seen, classifier = [], model.GBTClassifier
+
+    class Watched(classifier):
+        def fit(self, data):
+            seen.append(data.count())
+            return super().fit(data)
+
+    monkeypatch.setattr(model, "GBTClassifier", Watched)
+    kinds = [([0.0], 0, 300), ([1.0], 1, 100), ([2.0], 0, 99), ([0.0], 1, 1)]
+    rows = [(vector, label) for vector, label, number in kinds for _ in range(number)]
+    settings = replace(config.DEFAULT_MODEL, trees=1, feature_share=1.0)
+    fitted = model.fit_gbt(spark.createDataFrame(rows, "features array<double>, label int"), settings)
+    assert seen == [4] and fitted.training_rows == 500
+    scored = model.score(fitted, spark.createDataFrame([([float(i)],) for i in range(3)], "features array<double>"),
+                         ["features"])
+    prob = {row.features[0]: row.prob for row in scored.collect()}
+    assert prob[0.0] < prob[1.0] == prob[2.0]

@@ -69,6 +69,22 @@ def test_exact_neighbours_match_brute_force(vectors):
         assert [x[1:] for x in sorted(ranked)] == expected[key]
 
 
+@pytest.mark.parametrize("seed", [7, 8])
+def test_rows_that_share_their_numbers_are_searched_by_levels(spark, monkeypatch, seed):
+    """Made-up rows with few different numbers: the same neighbours as by brute force, without cells of vectors."""
+    monkeypatch.setattr(sampling, "near_pairs", None)
+    rng = random.Random(seed)
+    rows = [(f"P{i:05d}", 100 + i % 3, int(i % 3 == 0),
+             _vector(rng.choice([60, 62, 63]), rng.choice([1, 1, 4]), 0, 2, rng.randint(0, VOCAB), rng.choice([None, *EDU]),
+                     rng.choice([None, *ECO]))) for i in range(700)]
+    table = spark.createDataFrame(rows, "person_id string, call_year int, label int, features array<double>")
+    got = {}
+    for r in sampling.nearest_minority_neighbours(table).orderBy("rank").collect():
+        got.setdefault((r.person_id, r.call_year), []).append(
+            (r.neighbour_person_id, r.neighbour_call_year, round(r.distance, 9)))
+    assert got == _brute_force(rows, minority=1)
+
+
 def test_cells_hold_every_vector_and_pairs_stay_few(spark, monkeypatch):
     """Made-up vectors, a third of them crowded together: exact for some, and few comparisons for all."""
     monkeypatch.setattr(sampling, "CELL_VECTORS", 8)

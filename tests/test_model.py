@@ -1,6 +1,7 @@
 """The outreach model on the sf0.01 tables: valid probabilities and better than chance."""
 
 import os
+import random
 from dataclasses import replace
 
 from pyspark.sql import functions as F
@@ -80,3 +81,31 @@ def test_equal_rows_are_learned_from_once_with_their_weight(spark, monkeypatch):
                          ["features"])
     prob = {row.features[0]: row.prob for row in scored.collect()}
     assert prob[0.0] < prob[1.0] == prob[2.0]
+
+
+def test_close_values_of_large_tables_are_learned_from_as_one(spark, monkeypatch):
+    """Made-up rows with ages and indicators of any size: trees see few rows, which they score as the rows themselves."""
+    monkeypatch.setattr(model, "MANY_ROWS", 0)
+    seen, classifier = [], model.GBTClassifier
+
+    class Watched(classifier):
+        def fit(self, data):
+            seen.append(data.agg(F.count("weight"), F.sum("weight")).first())
+            return super().fit(data)
+
+    monkeypatch.setattr(model, "GBTClassifier", Watched)
+    rng = random.Random(5)
+    rows = []
+    for _ in range(3000):
+        age, share = rng.uniform(40, 80), rng.random()
+        district = [share, 1 - share]
+        rows.append(([age, 1.0, 0.0, 2.0, *district, *[0.0] * 7, 1.0, 1.0, *[0.0] * 4], int(age + 20 * share > 70)))
+    table = spark.createDataFrame(rows, "features array<double>, label int")
+    settings = replace(config.DEFAULT_MODEL, trees=5, feature_share=1.0)
+    fitted = model.fit_gbt(table, settings)
+    assert seen[0][0] <= 32 * 2 * 2 and seen[0][1] == fitted.training_rows == 3000
+    levels = model.in_levels(table, settings.max_bins)
+    weighed = model.score(fitted, levels, ["weight"]).agg(F.sum(F.col("prob") * F.col("weight"))).first()[0]
+    scored = model.score(fitted, table, ["label"])
+    assert abs(scored.agg(F.sum("prob")).first()[0] - weighed) < 1e-6
+    assert scored.agg(model.accuracy(scored)).first()[0] > 0.8
